@@ -5,9 +5,9 @@ message, anywhere; the denominator counts distinct users with at least one satel
 whose event is exactly ``'add'`` (leaving later does not remove them).  So the ratio can
 exceed 1.  Groups missing either count vanish from the result.
 
-Plan shape: the cohort (at most ``k`` rows) is broadcast; the satellite is filtered to
-``'add'`` rows and reduced to distinct link keys before it meets the link, and message
-authors are reduced to distinct users before the semi join, so no message fans out over
+Plan shape: the cohort (at most ``k`` rows) restricts the link first (broadcast); the
+satellite's ``'add'`` rows meet only that restricted link, and message authors are
+reduced to distinct users before the semi join, so no message fans out over
 memberships.  Every distinct count runs as a two-phase (map-side partial) aggregate.
 """
 
@@ -47,11 +47,14 @@ def restrict_to_cohort(df: DataFrame, cohort: DataFrame, key: str = "hk_group_id
 
 
 def added_users_per_group(satellite: DataFrame, link: DataFrame) -> DataFrame:
-    """Distinct users with at least one exact ``'add'`` satellite row, per group."""
-    added_links = filter_event(satellite, "add").select("hk_l_user_group_activity").distinct()
-    pairs = added_links.join(link.select("hk_l_user_group_activity", "hk_user_id", "hk_group_id"),
-                             on="hk_l_user_group_activity", how="inner")
-    # each link key is one (user, group) pair, so counting distinct users per group is exact
+    """Distinct users with at least one exact ``'add'`` satellite row, per group.
+
+    The satellite meets the (possibly cohort-restricted) link first, so only relevant rows
+    reach the aggregate, whose map side already collapses repeats of a (group, user).
+    """
+    added = filter_event(satellite, "add").select("hk_l_user_group_activity")
+    pairs = added.join(link.select("hk_l_user_group_activity", "hk_user_id", "hk_group_id"),
+                       on="hk_l_user_group_activity", how="inner")
     return pairs.groupBy("hk_group_id").agg(F.count_distinct("hk_user_id").alias("cnt_added_users"))
 
 
@@ -75,12 +78,17 @@ def combine_metrics(cohort: DataFrame, *metrics: DataFrame, key: str = "hk_group
 
 
 def group_conversion(link: DataFrame, satellite: DataFrame, user_message: DataFrame,
-                     cohort: DataFrame, bounded_cohort: bool = False) -> DataFrame:
-    """Both counts and their ratio for the cohort groups that have both (unordered)."""
-    cohort_link = restrict_to_cohort(link, cohort, bounded=bounded_cohort)
+                     cohort: DataFrame | None = None, bounded_cohort: bool = False) -> DataFrame:
+    """Both counts and their ratio for the cohort groups that have both (unordered).
+
+    Without ``cohort`` the link is taken as already restricted to the groups of interest.
+    Both counts come from the restricted link, so joining them keeps exactly the cohort
+    groups that have both.
+    """
+    cohort_link = link if cohort is None else restrict_to_cohort(link, cohort, bounded=bounded_cohort)
     added = added_users_per_group(satellite, cohort_link)
     messaging = messaging_users_per_group(members_with_messages(cohort_link, user_message))
-    out = combine_metrics(cohort, added, messaging)
+    out = combine_metrics(added, messaging)
     return out.withColumn("group_conversion",
                           conversion_ratio("cnt_users_in_group_with_messages", "cnt_added_users"))
 

@@ -37,18 +37,30 @@ class Vault:
     user_message: DataFrame
 
 
+def known_ids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Business ids of registered users and groups, shaped like the hubs' key columns.
+
+    Resolution only needs membership of an id, which a semi join decides without
+    deduplicating its build side, so the raw id columns serve (no extra aggregate).
+    """
+    users = src.chat_users(spark, tables_dir).select(F.col("id").alias("user_id"))
+    groups = src.chat_groups(spark, tables_dir).select(F.col("id").alias("group_id"))
+    return users, groups
+
+
 def build_vault(spark: SparkSession, tables_dir: str, load_dt=DEFAULT_LOAD_DT,
                 group_log: DataFrame | None = None) -> Vault:
     """Hubs, links and satellite as lazy DataFrames (nothing is written)."""
     events = group_log if group_log is not None else src.group_log(spark, tables_dir)
     h_users = vault.load_hub_users(src.chat_users(spark, tables_dir), load_dt)
     h_groups = vault.load_hub_groups(src.chat_groups(spark, tables_dir), load_dt)
+    users, groups = known_ids(spark, tables_dir)
     return Vault(
         h_users=h_users,
         h_groups=h_groups,
-        link=vault.load_link_user_group_activity(events, h_users, h_groups, load_dt),
-        satellite=vault.load_satellite_auth_history(events, h_users, h_groups, load_dt),
-        user_message=vault.load_link_user_message(src.dialogs(spark, tables_dir), h_users, load_dt),
+        link=vault.load_link_user_group_activity(events, users, groups, load_dt),
+        satellite=vault.load_satellite_auth_history(events, users, groups, load_dt),
+        user_message=vault.load_link_user_message(src.dialogs(spark, tables_dir), users, load_dt),
     )
 
 
@@ -151,9 +163,21 @@ def oldest_groups(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 
 
 def group_conversion_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Conversion of the ``k`` oldest groups, highest first (the flagship report)."""
+    """Conversion of the ``k`` oldest groups, highest first (the flagship report).
+
+    The cohort is at most ``k`` ids, so it is fetched first and pushed into the log scan
+    as an ``IN`` filter (Parquet row groups outside it are skipped); link and satellite
+    are then derived for the cohort's groups only.  Hash keys would otherwise hide the
+    group from the optimizer.
+    """
     v = build_vault(spark, tables_dir)
-    return conv.group_conversion_report(v.h_groups, v.link, v.satellite, v.user_message, k)
+    cohort_ids = [r.group_id for r in conv.oldest_groups(v.h_groups, k).select("group_id").collect()]
+    events = src.group_log(spark, tables_dir).filter(F.col("group_id").isin(cohort_ids))
+    users, groups = known_ids(spark, tables_dir)
+    link = vault.load_link_user_group_activity(events, users, groups, DEFAULT_LOAD_DT)
+    satellite = vault.load_satellite_auth_history(events, users, groups, DEFAULT_LOAD_DT)
+    report = conv.group_conversion(link, satellite, v.user_message)
+    return conv.order_by_conversion(report.select(*conv.REPORT_COLUMNS))
 
 
 def group_conversion_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
