@@ -20,3 +20,33 @@ CASES = [
 def test_job_matches_sql(spark, data_root, scale, job, sql):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_raw_files_parse_like_fixture(spark, scratch):
+    """Made-up delivery file with one bad line per rule (dirty on purpose for the test)."""
+    from pyspark.sql import functions as F
+    from vaultflow.sources import delivery
+    text = ("group_id,user_id,user_id_from,event,datetime\n"
+            "10,1,,add,2024-01-01 10:00:00\n"
+            "10,2,1,add,2024-01-01 10:00:00.123456\n"
+            "10,3,,kick,2024-01-02 00:00:00\n"
+            "x,1,,add,2024-01-01 10:00:00\n"
+            "10,,,add,2024-01-01 10:00:00\n"
+            "10,1,abc,add,2024-01-01 10:00:00\n"
+            "10,1,,add,2024-02-30 00:00:00\n"
+            "10,1,,add\n"
+            "10,1,,add,2024-01-01 10:00:00,extra\n"
+            "10,1,,aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa,2024-01-01 10:00:00\n")
+    path = f"{scratch}/dt=2024-01-03/part.csv"
+    import os
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as f:
+        f.write(text)
+    lines = delivery.read_delivered_lines(spark, f"{scratch}/dt=*/*.csv")
+    parsed = delivery.parse_lines(lines)
+    reasons = {r.line_no: r.reason for r in parsed.collect()}
+    assert reasons == {1: "malformed", 2: None, 3: None, 4: None, 5: "malformed", 6: "null_required",
+                       7: "malformed", 8: "malformed", 9: "malformed", 10: "malformed", 11: "too_long"}
+    prof = delivery.profile_raw_files(spark, f"{scratch}/dt=*/*.csv").first()
+    assert (prof.line_count, prof.byte_size) == (11, 371)
+    assert parsed.filter(F.col("line_no") == 3).first().datetime.microsecond == 123456

@@ -85,14 +85,26 @@ def delivery_date(file_name: Column | str = "file_name") -> Column:
     return F.when(text != "", text.try_cast("date"))
 
 
-def read_delivered_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Raw delivered files as ``(file_name, line)`` rows, read directly by the executors.
-
-    Works with any Hadoop file system URI.  Physical line positions are not kept by a text
-    scan; the pre-split ``group_log_lines`` table carries them.
+def split_file_lines(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """``(file_name, line_no, line)`` from whole files: split at LF, the empty piece after
+    a final LF is not a line."""
+    text = F.decode(F.col(content_col), "UTF-8")
+    parts = files.select(F.col(path_col).alias("file_name"), F.split(text, "\n", -1).alias("parts"),
+                         text.endswith("\n").alias("ends_lf"))
+    numbered = parts.select("file_name", "ends_lf", F.size("parts").alias("n"),
+                            F.posexplode("parts").alias("pos", "line"))
+    kept = numbered.filter(~(F.col("ends_lf") & (F.col("pos") == F.col("n") - 1)))
+    return kept.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_delivered_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """Raw delivered files (any Hadoop URI or glob) as ``(file_name, line_no, line)``.
+
+    Executors read the files directly; each file is one record (delivery files are one
+    producer-day each), which keeps physical line numbers for the reject table.  The
+    result feeds :func:`parse_lines` exactly like the pre-split line table.
     """
-    return (spark.read.text(uri)
-            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
+    return split_file_lines(spark.read.format("binaryFile").load(uri))
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
@@ -106,12 +118,15 @@ def profile_files(lines: DataFrame) -> DataFrame:
 
 
 def profile_raw_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The same profile straight from raw files: line count and size on storage."""
-    return (spark.read.text(uri)
-            .groupBy(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_size").alias("byte_size"))
-            .agg(F.count("*").alias("line_count"))
-            .select("file_name", "line_count", "byte_size"))
+    """The same profile straight from raw files: physical lines and size on storage.
+
+    Empty files have no line and therefore no row.
+    """
+    lines = read_delivered_lines(spark, uri)
+    sizes = spark.read.format("binaryFile").load(uri).select(
+        F.col("path").alias("file_name"), F.col("length").alias("byte_size"))
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count")) \
+        .join(sizes, "file_name").select("file_name", "line_count", "byte_size")
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:

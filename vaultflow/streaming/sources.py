@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultflow.sources.delivery import split_file_lines
+
 
 # The fixed layout of Spark's binary file source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -50,12 +52,4 @@ def delivered_file_stream(spark: SparkSession, landing: str, max_files: int | No
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    text = F.decode(F.col("content"), "UTF-8")
-    files = reader.load(landing).select(
-        F.col("path").alias("file_name"),
-        F.split(text, "\n", -1).alias("parts"),
-        text.endswith("\n").alias("ends_lf"))
-    numbered = files.select("file_name", "ends_lf", F.size("parts").alias("n"),
-                            F.posexplode("parts").alias("pos", "line"))
-    kept = numbered.filter(~(F.col("ends_lf") & (F.col("pos") == F.col("n") - 1)))
-    return kept.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return split_file_lines(reader.load(landing))
