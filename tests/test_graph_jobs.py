@@ -1,5 +1,4 @@
 """Graph jobs are checked against small brute-force versions computed in plain Python."""
-import datetime as dt
 import random
 
 import numpy as np

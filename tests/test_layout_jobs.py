@@ -36,7 +36,6 @@ def test_one_partition_per_date_and_sorted_files(spark, data_root, scratch):
 
 def test_calendar_tier_fixture(spark):
     import datetime as dt
-    from pyspark.sql import functions as F
     from vaultflow.functions.calendar import calendar_bucket, calendar_tier
     rows = [(dt.date(2024, 3, 5),), (dt.date(2023, 12, 2),), (dt.date(2023, 11, 30),),
             (dt.date(2023, 1, 20),), (dt.date(2022, 12, 31),)]

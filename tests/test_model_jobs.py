@@ -1,7 +1,6 @@
 """Model jobs are checked by their laws: a k-means fixed point, the likelihood optimum of
 the logistic model (against a small Newton solver), and well-formed recommendations/topics."""
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from vaultflow.plans import model_jobs as mj
@@ -65,3 +64,11 @@ def test_topics_cover_every_message(spark, data_root):
     assert len(labelled) >= 0.9 * len(rows)
     assert all(0 <= r.topic < mj.TOPICS and 0 < r.topic_weight <= 1 and r.top_terms for r in labelled)
     assert all(r.topic_weight == 0 for r in rows if r.topic is None)
+
+
+def test_dense_index_is_consecutive(spark):
+    from vaultflow.operators.models import dense_index
+    df = spark.range(0, 5000).selectExpr("id * 7919 + 4100000000 AS v").union(
+        spark.range(0, 100).selectExpr("id * 7919 + 4100000000 AS v"))
+    idx = [r.i for r in dense_index(df, "v", "i", buckets=64).collect()]
+    assert sorted(idx) == list(range(5000))

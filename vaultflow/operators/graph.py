@@ -125,7 +125,7 @@ def chain_roots(parents: DataFrame, keys: list[str], node: str, parent: str) ->
     followed until the root is first reached.
 
     Pointer doubling: after round ``k`` each node points ``2^k`` links ahead (or at its
-    root), so ``ceil(log2(n)) + 1`` rounds suffice.  Nodes still pointing at a node with
+    root), so ``ceil(log2(n + 1))`` rounds suffice for scopes of ``n`` nodes.  Nodes still pointing at a node with
     a parent after that lie on or lead into a cycle; for them the cycle's smallest node is
     found from the doubled minima, its link is cut, and the doubling reruns on those
     nodes only.
@@ -133,7 +133,8 @@ def chain_roots(parents: DataFrame, keys: list[str], node: str, parent: str) ->
     base = parents.select(*keys, F.col(node).alias("node"), F.col(parent).alias("ptr"))
     start = base.select(*keys, "node", "ptr", F.lit(1).alias("depth"), F.col("ptr").alias("low"))
     biggest = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    bound = int(math.ceil(math.log2(biggest + 1))) + 1
+    # a chain's tail plus its cycle holds at most the scope's nodes with a parent
+    bound = max(1, int(math.ceil(math.log2(biggest + 1))))
     has_parent = base.select(*keys, F.col("node").alias("ptr")).withColumn("open", F.lit(True))
 
     def run(table: DataFrame) -> DataFrame:

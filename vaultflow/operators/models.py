@@ -16,7 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vaultflow.session import cut_lineage
 
@@ -69,12 +68,23 @@ def logistic_fit_score(train: DataFrame, score: DataFrame, features: list[str],
                                                                           "probability", "prediction")
 
 
-def dense_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
-    """Consecutive integer index for distinct values, assigned in a distributed pass."""
-    distinct = values.select(col).distinct()
-    schema = T.StructType([T.StructField(col, distinct.schema[col].dataType),
-                           T.StructField(index_col, T.LongType())])
-    return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])).toDF(schema)
+INDEX_BUCKETS = 4096
+
+
+def dense_index(values: DataFrame, col: str, index_col: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """Consecutive integer index (from 0) for the distinct values of ``col``.
+
+    Values are spread over ``buckets`` hash buckets and numbered inside each bucket; each
+    bucket's offset is the running total of the bucket sizes before it, computed over the
+    bounded table of bucket counts.  Everything stays in built-in expressions.
+    """
+    distinct = values.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(col)))
+    counts = distinct.groupBy("_b").agg(F.count("*").alias("_n"))
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(upto), F.lit(0))).select("_b", "_off")
+    return numbered.join(F.broadcast(offsets), "_b").select(
+        col, (F.col("_off") + F.col("_rn") - 1).cast("long").alias(index_col))
 
 
 def als_recommend(pairs: DataFrame, user: str, item: str, k: int, rank: int = 16,

@@ -6,7 +6,6 @@ delivered twice as identical rows; counts of messages are always distinct messag
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -43,8 +43,8 @@ def refresh_staging(lines: DataFrame, staging_path: str, rejects_path: str) -> t
     parsed.write.mode("overwrite").parquet(parsed_path)
     done = spark.read.parquet(parsed_path)
     staged = sinks.write_date_partitioned(delivery.accepted_rows(done), staging_path,
-                                          part_col=STAGING_PARTITION)
-    rejects = sinks.full_refresh(delivery.rejected_lines(done), rejects_path)
+                                          part_col=STAGING_PARTITION, precomputed=True)
+    rejects = sinks.full_refresh(delivery.rejected_lines(done), rejects_path, precomputed=True)
     sinks.remove_own_folder(spark, parsed_path)
     return staged, rejects
 

@@ -6,7 +6,6 @@ the checked rule holds.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from vaultflow.functions.keys import hash_key_sql as _h
 from vaultflow.functions.scalars import whole_seconds_between
 from vaultflow.operators import quality
-from vaultflow.operators import vault
 from vaultflow.plans.vault_jobs import build_vault
 from vaultflow.sources import tables as src
 from vaultflow.sources.delivery import EVENT_MAX_CHARS

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -43,5 +44,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder (survives executor loss).
+
+    The frame is persisted while the checkpoint is written: the eager checkpoint runs one
+    job to compute the rows and another to write them, and without the cache the second
+    job would compute the whole plan again.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

@@ -60,17 +60,19 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 sort_within: list[str] | None = None) -> DataFrame:
+                 sort_within: list[str] | None = None, precomputed: bool = False) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table read back.
 
     The rows are first written in full to a staged folder; only then is the table
     overwritten (static partition overwrite, so no stale partition survives) from that
-    copy.  The staged folder is removed afterwards.
+    copy.  The staged folder is removed afterwards.  ``precomputed=True`` states that
+    ``df`` already reads a fully written result, so no second copy is staged.
     """
     spark = df.sparkSession
-    staged = _staging_path(path)
-    df.write.mode("errorifexists").parquet(staged)
-    fresh = spark.read.parquet(staged)
+    staged = None if precomputed else _staging_path(path)
+    if staged:
+        df.write.mode("errorifexists").parquet(staged)
+    fresh = spark.read.parquet(staged) if staged else df
     if partition_by:
         # cluster rows by storage partition so each task writes few files; the rebalance
         # hint lets adaptive execution split a partition value that holds many rows
@@ -81,7 +83,8 @@ def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    remove_own_folder(spark, staged)
+    if staged:
+        remove_own_folder(spark, staged)
     return spark.read.parquet(path)
 
 
@@ -91,13 +94,15 @@ def append_rows(df: DataFrame, path: str, columns: list[str] | tuple[str, ...])
 
 
 def write_date_partitioned(df: DataFrame, path: str, ts_col: str = "datetime",
-                           part_col: str = "event_date", sort_within: list[str] | None = None) -> DataFrame:
+                           part_col: str = "event_date", sort_within: list[str] | None = None,
+                           precomputed: bool = False) -> DataFrame:
     """One storage partition per calendar date of ``ts_col``; replaces the whole table.
 
     Rows are clustered by the partition column first, so each task writes few files.
     """
     dated = df.withColumn(part_col, F.col(ts_col).cast("date"))
-    return full_refresh(dated, path, partition_by=[part_col], sort_within=sort_within or [])
+    return full_refresh(dated, path, partition_by=[part_col], sort_within=sort_within or [],
+                        precomputed=precomputed)
 
 
 def write_calendar_tiered(df: DataFrame, path: str, as_of, ts_col: str = "datetime",
