@@ -50,3 +50,17 @@ def test_raw_files_parse_like_fixture(spark, scratch):
     prof = delivery.profile_raw_files(spark, f"{scratch}/dt=*/*.csv").first()
     assert (prof.line_count, prof.byte_size) == (11, 371)
     assert parsed.filter(F.col("line_no") == 3).first().datetime.microsecond == 123456
+
+
+def test_refresh_twice_gives_identical_tables(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    first = sorted(tuple(r) for r in ij.refresh_vault(spark, folder, warehouse=scratch).collect())
+    tables = {n: sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{n}").collect())
+              for n in ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")}
+    second = sorted(tuple(r) for r in ij.refresh_vault(spark, folder, warehouse=scratch).collect())
+    assert first == second
+    lines = spark.read.parquet(f"{folder}/group_log_lines.parquet").count()
+    counts = dict(first)
+    assert counts["group_log"] + counts["group_log_rej"] == lines
+    for n, rows in tables.items():
+        assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{n}").collect()) == rows

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultflow.functions.scalars import conversion_ratio
-from vaultflow.operators.vault import filter_event
+from vaultflow.operators.vault import filter_event, link_history
 
 REPORT_COLUMNS = ("hk_group_id", "cnt_added_users", "cnt_users_in_group_with_messages",
                   "group_conversion")
@@ -53,8 +53,7 @@ def added_users_per_group(satellite: DataFrame, link: DataFrame) -> DataFrame:
     reach the aggregate, whose map side already collapses repeats of a (group, user).
     """
     added = filter_event(satellite, "add").select("hk_l_user_group_activity")
-    pairs = added.join(link.select("hk_l_user_group_activity", "hk_user_id", "hk_group_id"),
-                       on="hk_l_user_group_activity", how="inner")
+    pairs = link_history(added, link)
     return pairs.groupBy("hk_group_id").agg(F.count_distinct("hk_user_id").alias("cnt_added_users"))
 
 

@@ -62,20 +62,30 @@ def filter_event(df: DataFrame, event: str, column: str = "event") -> DataFrame:
 
 # ---------------------------------------------------------------- hubs
 
+def load_hub(df: DataFrame, business_key: str, hub_key: str, attrs: dict | None = None,
+             load_dt=None, source_key: str = "id") -> DataFrame:
+    """A hub: one hash-keyed row per distinct non-NULL business id.
+
+    ``attrs`` maps output column -> aggregate Column for descriptive attributes kept per
+    id (for example the earliest registration time).
+    """
+    keyed = df.filter(F.col(source_key).isNotNull()).withColumnRenamed(source_key, business_key)
+    if attrs:
+        per_id = keyed.groupBy(business_key).agg(*[agg.alias(name) for name, agg in attrs.items()])
+    else:
+        per_id = keyed.select(business_key).distinct()
+    return stamp_load(per_id.withColumn(hub_key, hash_key(business_key)), load_dt)
+
+
 def load_hub_users(users: DataFrame, load_dt=None) -> DataFrame:
     """User hub: one hash-keyed row per distinct non-NULL ``id``."""
-    ids = users.select(F.col("id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
-    return stamp_load(ids.withColumn("hk_user_id", hash_key("user_id")), load_dt) \
-        .select(*H_USERS_COLUMNS)
+    return load_hub(users, "user_id", "hk_user_id", load_dt=load_dt).select(*H_USERS_COLUMNS)
 
 
 def load_hub_groups(groups: DataFrame, load_dt=None) -> DataFrame:
     """Group hub: one hash-keyed row per distinct non-NULL ``id`` with its registration time."""
-    per_id = (groups.filter(F.col("id").isNotNull())
-              .groupBy(F.col("id").alias("group_id"))
-              .agg(F.min("registration_dt").alias("registration_dt")))
-    return stamp_load(per_id.withColumn("hk_group_id", hash_key("group_id")), load_dt) \
-        .select(*H_GROUPS_COLUMNS)
+    return load_hub(groups, "group_id", "hk_group_id", {"registration_dt": F.min("registration_dt")},
+                    load_dt).select(*H_GROUPS_COLUMNS)
 
 
 def new_keys_only(df: DataFrame, target: DataFrame, key: str | list[str]) -> DataFrame:
@@ -152,6 +162,12 @@ def load_satellite_auth_history(group_log: DataFrame, h_users: DataFrame, h_grou
     return stamp_load(payload, load_dt).select(*SATELLITE_COLUMNS)
 
 
+def link_history(satellite: DataFrame, link: DataFrame) -> DataFrame:
+    """Satellite rows with the user and group keys of their link."""
+    return satellite.join(link.select("hk_l_user_group_activity", "hk_user_id", "hk_group_id"),
+                          on="hk_l_user_group_activity", how="inner")
+
+
 def resolve_link_key(df: DataFrame, link: DataFrame) -> DataFrame:
     """Attach ``hk_l_user_group_activity`` through the link's (hk_user_id, hk_group_id)."""
     return df.join(link.select("hk_l_user_group_activity", "hk_user_id", "hk_group_id"),

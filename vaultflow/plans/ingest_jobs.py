@@ -108,27 +108,28 @@ def overwrite_staging_day(spark: SparkSession, tables_dir: str, warehouse: str |
     return table.select(*GROUP_LOG_COLUMNS)
 
 
-def refresh_vault(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                  load_dt=DEFAULT_LOAD_DT) -> DataFrame:
-    """Rebuild staging, rejects, link and satellite from the delivered lines in one run.
-
-    Order: create missing tables; parse and replace staging and rejects; rebuild the link
-    from the new staging rows, then the satellite.  Every step replaces its table from a
-    fully computed result, so rerunning after a stop at any point ends with the same
-    tables.  Returns the row count of each written table.
+def refresh_vault_tables(lines: DataFrame, users: DataFrame, groups: DataFrame, warehouse: str,
+                         load_dt=DEFAULT_LOAD_DT) -> DataFrame:
+    """Rebuild staging, rejects, link and satellite in ``warehouse`` from delivered ``lines``.
+
+    ``lines`` is ``(file_name, line_no, line)`` from the line table or from raw files
+    (:func:`vaultflow.sources.delivery.read_delivered_lines`); ``users`` and ``groups``
+    are the registries with an ``id`` column.  Order: create missing tables; parse and
+    replace staging and rejects; rebuild the link from the new staging rows, then the
+    satellite.  Every step replaces its table from a fully computed result, so rerunning
+    after a stop at any point ends with the same tables.  Returns each table's row count.
     """
-    wh = _warehouse(spark, warehouse)
-    paths = {name: f"{wh}/{name}" for name in
+    spark = lines.sparkSession
+    paths = {name: f"{warehouse}/{name}" for name in
              ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")}
     create_vault_tables(spark, paths)
-    staged, _ = refresh_staging(src.group_log_lines(spark, tables_dir), paths["group_log"],
-                                paths["group_log_rej"])
-    h_users = vault.load_hub_users(src.chat_users(spark, tables_dir), load_dt)
-    h_groups = vault.load_hub_groups(src.chat_groups(spark, tables_dir), load_dt)
+    staged, _ = refresh_staging(lines, paths["group_log"], paths["group_log_rej"])
+    known_users = users.select(F.col("id").alias("user_id"))
+    known_groups = groups.select(F.col("id").alias("group_id"))
     events = staged.select(*GROUP_LOG_COLUMNS)
-    sinks.full_refresh(vault.load_link_user_group_activity(events, h_users, h_groups, load_dt),
+    sinks.full_refresh(vault.load_link_user_group_activity(events, known_users, known_groups, load_dt),
                        paths["l_user_group_activity"])
-    sinks.full_refresh(vault.load_satellite_auth_history(events, h_users, h_groups, load_dt),
+    sinks.full_refresh(vault.load_satellite_auth_history(events, known_users, known_groups, load_dt),
                        paths["s_auth_history"])
     counts = [spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("table_name"),
                                                              F.col("count").alias("row_count"))
@@ -139,6 +140,13 @@ def refresh_vault(spark: SparkSession, tables_dir: str, warehouse: str | None =
     return out
 
 
+def refresh_vault(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                  load_dt=DEFAULT_LOAD_DT) -> DataFrame:
+    """One-run vault refresh from the delivered line table of ``tables_dir``."""
+    return refresh_vault_tables(src.group_log_lines(spark, tables_dir), src.chat_users(spark, tables_dir),
+                                src.chat_groups(spark, tables_dir), _warehouse(spark, warehouse), load_dt)
+
+
 def create_vault_tables(spark: SparkSession, paths: dict[str, str]) -> list[str]:
     """Create each missing table of the refresh with its declared schema; idempotent."""
     ts, s, b = T.TimestampNTZType(), T.StringType(), T.LongType()

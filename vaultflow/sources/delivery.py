@@ -107,6 +107,16 @@ def read_delivered_lines(spark: SparkSession, uri: str) -> DataFrame:
     return split_file_lines(spark.read.format("binaryFile").load(uri))
 
 
+def stage_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """Typed staging rows of every accepted line of the delivered files at ``uri``."""
+    return accepted_rows(parse_lines(read_delivered_lines(spark, uri)))
+
+
+def quarantine_rejects(spark: SparkSession, uri: str) -> DataFrame:
+    """Reject rows (file, line number, raw line, first reason) of the files at ``uri``."""
+    return rejected_lines(parse_lines(read_delivered_lines(spark, uri)))
+
+
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file: physical lines (header, broken and repeated lines included) and bytes.
 
