@@ -55,7 +55,7 @@ def test_raw_files_parse_like_fixture(spark, scratch):
 def test_refresh_twice_gives_identical_tables(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     first = sorted(tuple(r) for r in ij.refresh_vault(spark, folder, warehouse=scratch).collect())
-    tables = {n: sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{n}").collect())
+    tables = {n: sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/{n}").collect()), key=repr)
               for n in ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")}
     second = sorted(tuple(r) for r in ij.refresh_vault(spark, folder, warehouse=scratch).collect())
     assert first == second
@@ -63,4 +63,4 @@ def test_refresh_twice_gives_identical_tables(spark, data_root, scratch):
     counts = dict(first)
     assert counts["group_log"] + counts["group_log_rej"] == lines
     for n, rows in tables.items():
-        assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{n}").collect()) == rows
+        assert sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/{n}").collect()), key=repr) == rows
