@@ -28,3 +28,12 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a timestamp or date."""
     return F.trunc(_col(ts).cast("date"), "month")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The zone-free timestamp at the start of the calendar hour of ``ts``.
+
+    Built from the timestamp's own fields, so no session time zone shifts the hour.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultflow.functions.keys import hash_key
+from vaultflow.functions.scalars import hour_start
 from vaultflow.operators import vault
 from vaultflow.operators.quality import ENTER_EVENTS, LEAVE_EVENT
 from vaultflow.session import work_dir
@@ -59,8 +60,8 @@ def start_stage_lines(lines: DataFrame, staging: str, rejects: str, checkpoint:
 def start_hourly_event_counts(events: DataFrame, sink: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Running row counts per event-time hour and exact event text; late rows update."""
-    counts = events.groupBy(F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("window_start"),
-                            "event").agg(F.count("*").alias("rows"))
+    counts = events.groupBy(hour_start("datetime").alias("window_start"), "event") \
+        .agg(F.count("*").alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch.withColumn(sinks.OP_COL, F.lit(sinks.UPSERT)), sink, batch_id)
