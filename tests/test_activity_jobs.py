@@ -1,7 +1,7 @@
 import pytest
 
 from vaultflow.plans import activity_jobs as aj
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 NAMES = ["daily_event_counts", "group_message_activity", "dialog_pair_counts",
          "messages_by_country_month", "inactive_groups", "user_activity_summary",

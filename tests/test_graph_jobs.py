@@ -6,7 +6,7 @@ import pytest
 
 from vaultflow.operators import graph
 from vaultflow.plans import graph_jobs as gj
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 
 def union_find_components(edges):

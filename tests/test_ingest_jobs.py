@@ -1,7 +1,7 @@
 import pytest
 
 from vaultflow.plans import ingest_jobs as ij
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 CASES = [
     (ij.stage_group_log, ij.STAGE_GROUP_LOG_SQL),

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vaultflow.plans import layout_jobs as lj
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 NAMES = ["write_staging_by_event_date", "calendar_bucket_of_event_dates",
          "write_staging_calendar_tiered", "write_sorted_staging", "write_link_satellite_bucketed"]

@@ -5,7 +5,7 @@ import pytest
 
 from vaultflow.operators import membership as ms
 from vaultflow.plans import membership_jobs as mj
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 NAMES = ["membership_spells", "current_group_membership", "group_member_counts_daily",
          "rejoin_counts", "user_group_counts", "group_retention_cohorts",

@@ -1,7 +1,7 @@
 import pytest
 
 from vaultflow.plans import quality_jobs as qj
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 NAMES = ["check_group_log_columns", "audit_group_log_foreign_keys", "audit_satellite_inviters",
          "audit_hub_keys", "audit_link_keys", "audit_dialog_foreign_keys", "audit_group_admins",

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from vaultflow.plans import sketch_jobs as sj
-from tests.oracle import duck
+from tests.sql_compare import duck
 
 SCALES = ["sf0.01", "odd"]
 

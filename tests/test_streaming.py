@@ -6,7 +6,7 @@ from vaultflow.plans import ingest_jobs, membership_jobs, vault_jobs
 from vaultflow.streaming import jobs as sj
 from vaultflow.streaming import sinks
 from vaultflow.streaming.sources import delivered_file_stream, folder_stream
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 CASES = [
     (sj.stream_stage_group_log, ingest_jobs.STAGE_GROUP_LOG_SQL),

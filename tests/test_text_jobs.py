@@ -4,7 +4,7 @@ import re
 import pytest
 
 from vaultflow.plans import text_jobs as tj
-from tests.oracle import duck
+from tests.sql_compare import duck
 
 WORD = re.compile(r"[^\W_]+")
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key
 from vaultflow.plans import vault_jobs as vj
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 CASES = [
     (vj.load_hub_users, vj.LOAD_HUB_USERS_SQL, False),

@@ -147,7 +147,7 @@ def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        F.count("*").alias("messages"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _UNIQUE_MESSAGES = "(SELECT DISTINCT * FROM dialogs)"
 

@@ -67,7 +67,7 @@ def similar_groups(spark: SparkSession, tables_dir: str,
                         "shared", F.col("jaccard").cast("double").alias("jaccard"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 SIMILAR_GROUPS_SQL = f"""
 WITH m AS (SELECT DISTINCT group_id, user_id FROM group_log WHERE event IN ('add', 'create')),

@@ -171,7 +171,7 @@ def create_vault_tables(spark: SparkSession, paths: dict[str, str]) -> list[str]
     return created
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of the same results over the source tables, used by the tests.
 
 _PARSED_CTE = r"""

@@ -100,7 +100,7 @@ def joined_bucketed(spark: SparkSession, link_table: str, sat_table: str) -> Dat
         LINK_KEY, "hk_user_id", "hk_group_id", "user_id_from", "event", "event_dt", "load_dt", "load_src")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _BUCKET_SQL = f"""CASE
   WHEN year(DATE '{TIER_AS_OF}') - year(d) >= {TIER_YEARS} THEN CAST(date_trunc('year', d) AS DATE)

@@ -100,7 +100,7 @@ def first_message_after_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.withColumn("latency_seconds", whole_seconds_between("join_dt", "first_message_ts"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _SPELLS_CTE = """
 ev AS (SELECT group_id, user_id, datetime, CASE WHEN event = 'leave' THEN 1 ELSE 0 END AS kind,

@@ -141,7 +141,7 @@ def vault_integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         message_links.select("count").scalar().cast("bigint").alias("message_links"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 CHECK_GROUP_LOG_COLUMNS_SQL = """
 SELECT group_id, user_id, user_id_from, event, datetime,

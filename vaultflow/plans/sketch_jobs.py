@@ -60,7 +60,7 @@ def sample_group_log_by_group(spark: SparkSession, tables_dir: str, fraction: fl
     return sk.bernoulli_sample(src.group_log(spark, tables_dir), fraction, seed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Only the heavy-hitter job returns exact values; the other jobs are estimates or samples
 # and are checked against exact answers with their error bounds instead.
 

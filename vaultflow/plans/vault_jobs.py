@@ -207,7 +207,7 @@ def export_group_conversion_csv(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Independent statements of what the jobs above return, in DuckDB SQL over the source
 # tables registered as views under their own names.  The tests compare each job with them.
 

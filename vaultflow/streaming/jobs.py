@@ -227,7 +227,7 @@ def stream_user_message_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_appended(spark, sink, vault.USER_MESSAGE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Final results after every row has arrived.  The two link streams stamp the batch time as
 # load_dt, so their rows are compared without it in the tests.
 
