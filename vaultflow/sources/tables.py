@@ -28,14 +28,53 @@ GROUP_LOG_SCHEMA = T.StructType([
 ])
 GROUP_LOG_COLUMNS = tuple(f.name for f in GROUP_LOG_SCHEMA.fields)
 
+CHAT_USERS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("chat_name", T.StringType()),
+    T.StructField("registration_dt", T.TimestampNTZType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+])
+CHAT_GROUPS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("admin_id", T.LongType()),
+    T.StructField("group_name", T.StringType()),
+    T.StructField("registration_dt", T.TimestampNTZType()),
+    T.StructField("is_private", T.BooleanType()),
+])
+GROUP_LOG_LINES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+DIALOGS_SCHEMA = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("message_ts", T.TimestampNTZType()),
+    T.StructField("message_from", T.LongType()),
+    T.StructField("message_to", T.LongType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("message_group", T.LongType()),
+])
+
+# Declared layouts: reading with them skips schema inference and pins the types.
+SCHEMAS = {
+    CHAT_USERS: CHAT_USERS_SCHEMA,
+    CHAT_GROUPS: CHAT_GROUPS_SCHEMA,
+    GROUP_LOG: GROUP_LOG_SCHEMA,
+    GROUP_LOG_LINES: GROUP_LOG_LINES_SCHEMA,
+    DIALOGS: DIALOGS_SCHEMA,
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table ``name`` of ``folder``, read with its declared schema if it has one."""
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def chat_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vaultflow.sources.delivery import split_file_lines
+from vaultflow.sources.tables import SCHEMAS
 
 
 # The fixed layout of Spark's binary file source.
@@ -26,7 +27,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if schema is None:
-        schema = spark.read.parquet(path).schema
+        schema = SCHEMAS.get(name) or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
