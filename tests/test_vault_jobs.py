@@ -51,3 +51,23 @@ def test_incremental_link_rerun_appends_nothing(spark, data_root, scratch):
     h_g = vault.load_hub_groups(src.chat_groups(spark, folder))
     again = vault.load_link_user_group_activity(src.group_log(spark, folder), h_u, h_g, existing=table)
     assert again.count() == 0
+
+
+def test_hash_key_agrees_with_duckdb_form(spark):
+    import random
+
+    import duckdb
+
+    from vaultflow.functions.keys import hash_key_sql
+    rng = random.Random(5)
+    values = [rng.randint(-2**63, 2**63 - 1) for _ in range(300)] + [0, -1, 2**63 - 1, -2**63, None]
+    pairs = [(a, b) for a, b in zip(values, reversed(values))]
+    df = spark.createDataFrame(pairs, "a bigint, b bigint")
+    got = [(r.a, r.b, r.k1, r.k2) for r in df.select(
+        "a", "b", hash_key("a").alias("k1"), hash_key("a", "b").alias("k2")).collect()]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (a BIGINT, b BIGINT)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", pairs)
+    want = con.sql(f"SELECT a, b, {hash_key_sql('a')}, {hash_key_sql('a', 'b')} FROM t").fetchall()
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert all(0 <= k < 2**60 for _, _, k1, k2 in got for k in (k1, k2))

@@ -21,6 +21,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """A session builder with the settings the jobs are tuned for (adaptive execution with
+    skew splitting and coalescing, static partition overwrite, no web UI)."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names; raises when none is set."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
