@@ -116,6 +116,26 @@ def _double(ptr: DataFrame, keys: list[str]) -> DataFrame:
                     F.when(hop, F.least("low", "n_low")).otherwise(F.col("low")).alias("low"))
 
 
+def _settle(table: DataFrame, has_parent: DataFrame, keys: list[str], bound: int,
+            stop_on_cycles: bool) -> DataFrame:
+    """Double pointers until none targets a node with a parent (every chain has reached its
+    root), at most ``bound`` rounds.
+
+    With ``stop_on_cycles`` the loop also ends once the targets of the unsettled nodes stop
+    shrinking: that target set can only shrink, and when a round maps it onto itself every
+    target lies on a cycle, so nothing more is learned by doubling the whole table.
+    """
+    table = cut_lineage(table)
+    previous = None
+    for _ in range(bound):
+        table = cut_lineage(_double(table, keys))
+        targets = table.join(has_parent, [*keys, "ptr"], "left_semi").select(*keys, "ptr").distinct().count()
+        if targets == 0 or (stop_on_cycles and targets == previous):
+            break
+        previous = targets
+    return table
+
+
 def chain_roots(parents: DataFrame, keys: list[str], node: str, parent: str) -> DataFrame:
     """Root and depth of every node of a parent-pointer forest that may contain cycles.
 
@@ -125,41 +145,42 @@ def chain_roots(parents: DataFrame, keys: list[str], node: str, parent: str) ->
     followed until the root is first reached.
 
     Pointer doubling: after round ``k`` each node points ``2^k`` links ahead (or at its
-    root), so ``ceil(log2(n + 1))`` rounds suffice for scopes of ``n`` nodes.  Nodes still pointing at a node with
-    a parent after that lie on or lead into a cycle; for them the cycle's smallest node is
-    found from the doubled minima, its link is cut, and the doubling reruns on those
-    nodes only.
+    root), so chains settle in ``log2`` of their length.  Nodes that never settle lead into
+    a cycle; once their targets stop changing those targets are exactly the cycle nodes.
+    Doubling over the cycle nodes alone gives each cycle's smallest node; its link is cut,
+    and a last doubling over the nodes of cyclic chains gives their roots and depths.
     """
-    base = parents.select(*keys, F.col(node).alias("node"), F.col(parent).alias("ptr"))
-    start = base.select(*keys, "node", "ptr", F.lit(1).alias("depth"), F.col("ptr").alias("low"))
+    base = cut_lineage(parents.select(*keys, F.col(node).alias("node"), F.col(parent).alias("ptr")))
     biggest = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    # a chain's tail plus its cycle holds at most the scope's nodes with a parent
     bound = max(1, int(math.ceil(math.log2(biggest + 1))))
-    has_parent = base.select(*keys, F.col("node").alias("ptr")).withColumn("open", F.lit(True))
 
-    def run(table: DataFrame) -> DataFrame:
-        table = cut_lineage(table)
-        for _ in range(bound):
-            table = cut_lineage(_double(table, keys))
-            if table.join(has_parent, [*keys, "ptr"], "left_semi").limit(1).count() == 0:
-                break
-        return table
+    def start(edges: DataFrame) -> DataFrame:
+        return edges.select(*keys, "node", "ptr", F.lit(1).alias("depth"), F.col("ptr").alias("low"))
+
+    def parent_set(edges: DataFrame) -> DataFrame:
+        return edges.select(*keys, F.col("node").alias("ptr"))
 
-    first = run(start)
+    first = _settle(start(base), parent_set(base), keys, bound, stop_on_cycles=True)
+    has_parent = parent_set(base)
     looping = first.join(has_parent, [*keys, "ptr"], "left_semi")
     settled = first.join(has_parent, [*keys, "ptr"], "left_anti") \
         .select(*keys, "node", F.col("ptr").alias("root"), "depth")
-    # the node each looping chain has reached is on its cycle; its doubled minimum covers
-    # the whole cycle, and that minimum becomes the root
-    lows = first.select(*keys, F.col("node").alias("ptr"), F.col("low").alias("cycle_min"))
-    cyc = looping.join(lows, [*keys, "ptr"]).select(*keys, "node", "cycle_min")
+    # the targets of looping chains are the cycle nodes; doubling over them alone covers
+    # each whole cycle, so every cycle node learns its cycle's smallest node
+    cycle_nodes = looping.select(*keys, F.col("ptr").alias("node")).distinct()
+    cycle_edges = base.join(cycle_nodes, [*keys, "node"], "left_semi")
+    biggest_cycle = cycle_edges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    lows = start(cycle_edges)
+    for _ in range(max(1, int(math.ceil(math.log2(biggest_cycle + 1))))):
+        lows = cut_lineage(_double(lows, keys))
+    cycle_min = lows.select(*keys, F.col("node").alias("ptr"), F.col("low").alias("cycle_min"))
+    cyc = looping.join(cycle_min, [*keys, "ptr"]).select(*keys, "node", "cycle_min")
     sub = base.join(cyc, [*keys, "node"])
-    cut = sub.filter(F.col("node") != F.col("cycle_min"))
+    cut = sub.filter(F.col("node") != F.col("cycle_min")).select(*keys, "node", "ptr")
     heads = sub.filter(F.col("node") == F.col("cycle_min")) \
         .select(*keys, "node", F.col("node").alias("root"), F.lit(0).alias("depth"))
-    cut_start = cut.select(*keys, "node", "ptr", F.lit(1).alias("depth"), F.col("ptr").alias("low"))
-    has_parent = cut.select(*keys, F.col("node").alias("ptr")).withColumn("open", F.lit(True))
-    second = run(cut_start).select(*keys, "node", F.col("ptr").alias("root"), "depth")
+    second = _settle(start(cut), parent_set(cut), keys, bound + 1, stop_on_cycles=False) \
+        .select(*keys, "node", F.col("ptr").alias("root"), "depth")
     return settled.unionByName(second).unionByName(heads)
 
 
