@@ -72,3 +72,13 @@ def test_dense_index_is_consecutive(spark):
         spark.range(0, 100).selectExpr("id * 7919 + 4100000000 AS v"))
     idx = [r.i for r in dense_index(df, "v", "i", buckets=64).collect()]
     assert sorted(idx) == list(range(5000))
+
+
+def test_recommendations_fill_k_for_heavy_users(spark):
+    from vaultflow.operators.models import als_recommend
+    # made-up memberships: user 1 is in 30 of 40 groups, others in a few
+    rows = [(1, g) for g in range(30)] + [(u, g) for u in range(2, 40) for g in range(25 + u % 12, 28 + u % 12)]
+    pairs = spark.createDataFrame(rows, "user_id bigint, group_id bigint")
+    recs = als_recommend(pairs, "user_id", "group_id", 5)
+    heavy = [r.group_id for r in recs.filter("user_id = 1").collect()]
+    assert len(heavy) == 5 and not set(heavy) & set(range(30))

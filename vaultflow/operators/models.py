@@ -91,8 +91,10 @@ def als_recommend(pairs: DataFrame, user: str, item: str, k: int, rank: int = 16
                   seed: int = 1) -> DataFrame:
     """Top ``k`` unseen items per user from implicit-feedback ALS on (user, item) pairs.
 
-    The model proposes ``3 * k`` items per user; items the user already has are removed
-    and the best ``k`` of the rest are kept, ranked by score.
+    A user with ``j`` items needs the model's best ``k + j`` to be sure of ``k`` unseen
+    ones.  Every user gets the best ``3 * k``; users with more than ``2 * k`` items get a
+    second, larger request sized by the largest ``j`` among them.  Items the user already
+    has are then removed and the best ``k`` of the rest are kept, ranked by score.
     """
     seen = pairs.select(user, item).distinct()
     u_idx = dense_index(seen, user, "_u")
@@ -102,7 +104,15 @@ def als_recommend(pairs: DataFrame, user: str, item: str, k: int, rank: int = 16
                                   F.lit(1.0).alias("r")))
     als = ALS(userCol="_u", itemCol="_i", ratingCol="r", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    recs = als.fit(ratings).recommendForAllUsers(3 * k)
+    model = als.fit(ratings)
+    light_n = 3 * k
+    held = ratings.groupBy("_u").agg(F.count("*").alias("held"))
+    heavy = cut_lineage(held.filter(F.col("held") > light_n - k).select("_u", "held"))
+    heavy_need = heavy.agg(F.max("held")).first()[0]
+    recs = model.recommendForAllUsers(light_n)
+    if heavy_need:
+        more = model.recommendForUserSubset(heavy.select("_u"), k + int(heavy_need))
+        recs = recs.join(heavy.select("_u"), "_u", "left_anti").unionByName(more)
     flat = recs.select("_u", F.explode("recommendations").alias("rec")).select(
         "_u", F.col("rec._i").alias("_i"), F.col("rec.rating").alias("score"))
     unseen = flat.join(ratings.select("_u", "_i"), ["_u", "_i"], "left_anti")
@@ -113,14 +123,15 @@ def als_recommend(pairs: DataFrame, user: str, item: str, k: int, rank: int = 16
             .select(user, item, F.col("score").cast("double").alias("score"), "rank"))
 
 
-def lda_topics(docs: DataFrame, id_col: str, tokens_col: str, k: int, vocab_size: int = 5000,
+def lda_topics(docs: DataFrame, id_col: str, tokens_col: str, k: int, vocab_size: int = 1 << 18,
                min_df: int = 2, seed: int = 1, terms: int = 8) -> DataFrame:
     """Main topic of each document: ``(id, topic, topic_weight, top_terms)``.
 
     ``topic`` is NULL for a document with no word in the vocabulary.
 
-    The vocabulary is capped at ``vocab_size`` terms (a model size, not a data sample);
-    every document is scored.
+    The vocabulary holds the words found in at least ``min_df`` documents, up to
+    ``vocab_size`` of the most frequent (Spark's default model size); every document is
+    scored on all of its words.
     """
     cv = CountVectorizer(inputCol=tokens_col, outputCol="_tf", vocabSize=vocab_size, minDF=min_df).fit(docs)
     tf = cut_lineage(cv.transform(docs).select(id_col, "_tf"))
