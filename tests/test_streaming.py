@@ -97,3 +97,37 @@ def test_delivered_files_stream_keeps_line_numbers(spark, scratch):
     rows = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in spark.table("landed").collect())
     assert [(f, n) for f, n, _ in rows] == [("dt=2024-05-02_a.csv", 1), ("dt=2024-05-02_a.csv", 2),
                                             ("dt=2024-05-02_a.csv", 3), ("dt=2024-05-03_b.csv", 1)]
+
+
+def test_landing_files_stream_into_staging_and_rejects(spark, scratch):
+    import os
+    from vaultflow.sources import delivery
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    # made-up delivery files, with a header and broken lines on purpose
+    files = {
+        "dt=2024-05-02/a.csv": "group_id,user_id,user_id_from,event,datetime\n"
+                               "10,1,,add,2024-05-01 10:00:00\n10,x,,add,2024-05-01 10:00:00\n",
+        "dt=2024-05-03/b.csv": "11,2,1,add,2024-05-02 10:00:00.5\n11,2,1,add,2024-05-02 10:00:00.5\n",
+        "dt=2024-05-04/c.csv": "12,3,,leave,2024-05-03 09:00:00\n12,,,add,2024-05-03 09:00:00\n",
+    }
+    names = sorted(files)
+    for name in names[:2]:
+        os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+        with open(f"{landing}/{name}", "w") as f:
+            f.write(files[name])
+    staging, rejects, ck = f"{scratch}/staging", f"{scratch}/rejects", f"{scratch}/ck"
+    from vaultflow.streaming.sources import delivered_file_stream
+    sj.start_stage_lines(delivered_file_stream(spark, f"{landing}/*/*.csv", max_files=1),
+                         staging, rejects, ck).awaitTermination()
+    os.makedirs(os.path.dirname(f"{landing}/{names[2]}"), exist_ok=True)
+    with open(f"{landing}/{names[2]}", "w") as f:
+        f.write(files[names[2]])
+    sj.start_stage_lines(delivered_file_stream(spark, f"{landing}/*/*.csv", max_files=1),
+                         staging, rejects, ck).awaitTermination()
+    batch = delivery.parse_lines(delivery.read_delivered_lines(spark, f"{landing}/*/*.csv"))
+    got = sorted(map(repr, sinks.read_appended(spark, staging, delivery.GROUP_LOG_COLUMNS).collect()))
+    assert got == sorted(map(repr, delivery.accepted_rows(batch).collect()))
+    got_rej = sorted((r.line_no, r.reason) for r in spark.read.parquet(rejects).collect())
+    assert got_rej == [(1, "malformed"), (2, "null_required"), (3, "malformed")]
+    assert len(sinks.batch_ids(spark, staging)) == 3
