@@ -53,3 +53,18 @@ def test_bucketed_join_has_no_exchange(spark, data_root, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan, plan
     assert df.count() > 0
+
+
+def test_overwrite_partition_replaces_an_emptied_day(spark, scratch):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from vaultflow.sources import sinks
+    rows = [(1, dt.date(2024, 6, 14)), (2, dt.date(2024, 6, 15)), (3, dt.date(2024, 6, 15))]
+    df = spark.createDataFrame(rows, "v bigint, d date")
+    path = f"{scratch}/t"
+    df.write.partitionBy("d").parquet(path)
+    out = sinks.overwrite_partition(df.filter(F.col("v") < 0), path, "d", dt.date(2024, 6, 15))
+    assert sorted(r.v for r in out.collect()) == [1]
+    out = sinks.overwrite_partition(spark.createDataFrame([(9, dt.date(2024, 6, 14))], "v bigint, d date"),
+                                    path, "d", dt.date(2024, 6, 14))
+    assert sorted(r.v for r in out.collect()) == [9]

@@ -135,13 +135,20 @@ def overwrite_partition(df: DataFrame, path: str, part_col: str, value) -> DataF
     """Replace only the partition ``part_col = value`` of a partitioned table.
 
     Uses dynamic partition overwrite, which rewrites exactly the partitions present in
-    ``df``; ``df`` is filtered to the one value so no other partition is touched.
+    ``df``; ``df`` is filtered to the one value so no other partition is touched.  When
+    no row has that value, the partition's directory is overwritten with an empty part.
     """
     spark = df.sparkSession
     rows = df.filter(F.col(part_col) == F.lit(value))
     staged = _staging_path(path)
     rows.write.mode("errorifexists").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+    fresh = spark.read.parquet(staged)
+    if fresh.limit(1).count() == 0:
+        # nothing arrived for the day: overwrite its directory with an empty part so the
+        # old rows of that day do not survive
+        fresh.drop(part_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part_col}={value}")
+    else:
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part_col).parquet(path))
     remove_own_folder(spark, staged)
     return spark.read.parquet(path)
