@@ -18,11 +18,17 @@ TIER_YEAR = "year"
 
 
 def _as_date(value: Column | str | dt.date) -> Column:
+    """A date Column from a Column, a date, an ISO date text or a column name."""
     if isinstance(value, Column):
         return value.cast("date")
+    if isinstance(value, dt.datetime):
+        return F.lit(value.date())
     if isinstance(value, dt.date):
         return F.lit(value)
-    return F.to_date(F.lit(value)) if "-" in value else F.col(value).cast("date")
+    try:
+        return F.lit(dt.date.fromisoformat(value))
+    except ValueError:
+        return F.col(value).cast("date")
 
 
 def calendar_tier(d: Column | str, as_of: Column | str | dt.date, months: int = 3,
