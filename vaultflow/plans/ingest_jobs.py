@@ -38,8 +38,11 @@ def refresh_staging(lines: DataFrame, staging_path: str, rejects_path: str) -> t
     """
     spark = lines.sparkSession
     parsed_path = f"{staging_path.rstrip('/')}__parsed"
-    parsed = delivery.parse_lines(lines).select(
-        "file_name", "line_no", "line", "reason", *GROUP_LOG_COLUMNS)
+    parsed = delivery.parse_lines(lines)
+    # the raw text is kept only where it is needed: on rejected lines
+    parsed = parsed.select("file_name", "line_no",
+                           F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+                           "reason", *GROUP_LOG_COLUMNS)
     parsed.write.mode("overwrite").parquet(parsed_path)
     done = spark.read.parquet(parsed_path)
     staged = sinks.write_date_partitioned(delivery.accepted_rows(done), staging_path,
