@@ -118,3 +118,18 @@ def test_invite_roots_match_brute_force(spark, data_root, scale):
 def test_similar_groups_matches_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(gj.similar_groups(spark, folder), duck(folder), gj.SIMILAR_GROUPS_SQL)
+
+
+def test_rank_within_spreads_a_large_group(spark):
+    from pyspark.sql import functions as F
+    # made-up rows: one group holds most of them, as a hot group would
+    df = spark.range(0, 20000).select((F.when(F.col("id") < 15000, 1).otherwise(F.col("id") % 7 + 2)).alias("g"),
+                                      (F.col("id") * 7919 % 100003).alias("v"))
+    got = graph.rank_within(df.repartition(8), "g", ["v"])
+    rows = got.collect()
+    by_group = {}
+    for r in rows:
+        by_group.setdefault(r.g, []).append((r.v, r.pos))
+    for items in by_group.values():
+        items.sort()
+        assert [p for _, p in items] == list(range(1, len(items) + 1))

@@ -184,6 +184,25 @@ def chain_roots(parents: DataFrame, keys: list[str], node: str, parent: str) ->
     return settled.unionByName(second).unionByName(heads)
 
 
+def rank_within(df: DataFrame, key: str, order: list[str], rank_col: str = "pos") -> DataFrame:
+    """1-based position of each row within its ``key`` group, by ``order`` (a total order).
+
+    A plain window would put a whole group in one task.  Here rows are range-partitioned
+    by ``(key, *order)``, so a very large group spans several partitions; rows are
+    numbered within each (partition, group) piece, and each piece's offset is the running
+    total of the earlier pieces of its group, taken over the small table of piece counts
+    (at most one row per partition per group).
+    """
+    ranged = df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
+    pieces = ranged.groupBy(key, "_pid").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(key, "_pid", "_off")
+    return local.join(offsets, [key, "_pid"]).withColumn(
+        rank_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
+
+
 def similar_sets(members: DataFrame, set_col: str, item_col: str, threshold: float,
                  min_size: int = 1) -> DataFrame:
     """All pairs of sets with Jaccard >= ``threshold``: ``(set_a, set_b, shared, jaccard)``.
@@ -193,14 +212,14 @@ def similar_sets(members: DataFrame, set_col: str, item_col: str, threshold: flo
     items of each.  Candidates are pairs of sets sharing such a prefix item and passing
     the size filter ``t*|a| <= |b| <= |a|/t``; their overlap is then counted exactly.
     Common items sit at the end of every order, so the most widely shared items never
-    generate candidate pairs.
+    generate candidate pairs.  Positions inside a set come from :func:`rank_within`, so a
+    set with very many items is spread over several tasks.
     """
     m = members.select(F.col(set_col).alias("s"), F.col(item_col).alias("i")).distinct()
     sizes = m.groupBy("s").agg(F.count("*").alias("size")).filter(F.col("size") >= min_size)
     m = cut_lineage(m.join(sizes, "s"))
     freq = m.groupBy("i").agg(F.count("*").alias("freq"))
-    ranked = m.join(freq, "i").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("s").orderBy("freq", "i")))
+    ranked = rank_within(m.join(freq, "i"), "s", ["freq", "i"])
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
     prefix = ranked.filter(F.col("pos") <= prefix_len).select("s", "i", "size")
     a = prefix.select(F.col("s").alias("set_a"), "i", F.col("size").alias("size_a"))
