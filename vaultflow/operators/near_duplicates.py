@@ -11,6 +11,8 @@ pipeline, all in built-in expressions:
 3. Inside a bucket, texts are chained in a per-band pseudo-random order (each text is
    paired with the next one), which keeps candidate edges linear in the bucket size;
    different bands give different orders, so similar texts meet through several chains.
+   Positions come from a distributed rank, so a bucket holding very many texts is spread
+   over several tasks, and the chain is a join on (bucket, position).
 4. Every candidate edge is verified with the exact Jaccard of the two shingle sets, and
    clusters are the connected components of the verified edges.
 
@@ -21,11 +23,11 @@ ever links two texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultflow.functions.text import words
-from vaultflow.operators.graph import min_label_components
+from vaultflow.operators.graph import min_label_components, rank_within
 from vaultflow.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -71,8 +73,11 @@ def near_duplicate_clusters(texts: DataFrame, id_col: str, text_col: str, thresh
     banded = sig.select(id_col, F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    order = Window.partitionBy("band", "bucket").orderBy(F.xxhash64(F.col(id_col), F.col("band")), id_col)
-    chained = banded.withColumn("next", F.lead(id_col).over(order)).filter(F.col("next").isNotNull())
+    bucketed = banded.select(id_col, F.xxhash64("band", "bucket").alias("bk"),
+                             F.xxhash64(F.col(id_col), F.col("band")).alias("shuffle_key"))
+    placed = rank_within(bucketed, "bk", ["shuffle_key", id_col])
+    nxt = placed.select("bk", (F.col("pos") - 1).alias("pos"), F.col(id_col).alias("next"))
+    chained = placed.join(nxt, ["bk", "pos"])
     cand = chained.select(F.least(id_col, "next").alias("src"), F.greatest(id_col, "next").alias("dst")) \
         .distinct()
     a = rep_sets.select(F.col(id_col).alias("src"), F.col("hashes").alias("ha"))
