@@ -13,7 +13,7 @@ state checkpoints this gives exactly-once tables without a transactional table f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
@@ -38,8 +38,10 @@ def read_latest(spark: SparkSession, path: str, keys: list[str],
                 columns: list[str] | tuple[str, ...]) -> DataFrame:
     """The current rows of a changelog table: latest change per key, deletes removed."""
     log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL))
-    latest = log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
+    # the newest change per key wins; max_by aggregates partially on the map side
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_last"))
+    latest = latest.select(*keys, "_last.*")
     if OP_COL in log.columns:
         latest = latest.filter(F.col(OP_COL) == UPSERT)
     return latest.select(*columns)
