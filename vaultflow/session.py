@@ -51,6 +51,34 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/vaultflow/{job}/{uuid.uuid4().hex}"
 
 
+class WorkTables:
+    """Intermediate Parquet tables of one run, in a fresh folder under the shared
+    checkpoint folder.
+
+    A saved table cuts the lineage: executors that are lost later cost a reread, not a
+    recomputation.  :meth:`drop` deletes a table that this run wrote and no longer needs.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = work_dir(spark, job)
+        self._saved: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once and return it read back."""
+        path = f"{self.folder}/{len(self._saved)}"
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._saved.append((out, path))
+        return out
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete a table returned by :meth:`save`; nothing may read it afterwards."""
+        saved = next(path for frame, path in self._saved if frame is table)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(saved)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss).
 
