@@ -5,8 +5,9 @@ checkpoint (in the shared ``spark.checkpoint.dir``), so a lost executor recomput
 round, not the whole history.  The driver only sees per-round counts to decide when to
 stop.
 
-* :func:`bipartite_components` -- min-label propagation between users and groups.
-* :func:`min_label_components` -- the same for an undirected graph of one node kind.
+* :func:`min_label_components` -- connected components of an undirected graph by alternating
+  star operations.
+* :func:`bipartite_components` -- the same for users and groups.
 * :func:`pagerank` -- damped PageRank with dangling mass spread uniformly.
 * :func:`chain_roots` -- follow parent pointers to a root by pointer doubling, with cycles
   resolved to their smallest node.
@@ -22,52 +23,53 @@ from pyspark.sql import functions as F
 
 from vaultflow.session import cut_lineage
 
-MAX_ROUNDS = 10_000
-
-
 def bipartite_components(edges: DataFrame, left: str = "user_id", right: str = "group_id") -> DataFrame:
     """Component of every node of a bipartite graph, named by its smallest ``right`` id.
 
     Returns ``(kind, node_id, component_id)`` with kind ``left`` or ``right`` column name.
-    Each round moves labels right -> left -> right; the number of rounds is bounded by the
-    graph's diameter.  Edge rows are deduplicated first, and each label update is a
-    partial aggregate, so a group with very many members costs one row per task.
+    Every left node ties its right neighbours to the smallest of them, so the components
+    are found among the right nodes alone.
     """
     e = cut_lineage(edges.select(left, right).distinct())
-    labels = cut_lineage(e.select(right).distinct().withColumn("label", F.col(right)))
-    for _ in range(MAX_ROUNDS):
-        left_labels = e.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        pulled = e.join(left_labels, left).groupBy(right).agg(F.min("label").alias("pulled"))
-        new = (labels.join(pulled, right, "left")
-               .select(right, F.least("label", F.coalesce("pulled", "label")).alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), right) \
-            .filter(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    left_labels = e.join(labels, right).groupBy(left).agg(F.min("label").alias("component_id"))
-    return (left_labels.select(F.lit(left).alias("kind"), F.col(left).alias("node_id"), "component_id")
-            .unionByName(labels.select(F.lit(right).alias("kind"), F.col(right).alias("node_id"),
-                                       F.col("label").alias("component_id"))))
+    lowest = cut_lineage(e.groupBy(left).agg(F.min(right).alias("low")))
+    ties = e.join(lowest, left).select(F.col("low").alias("src"), F.col(right).alias("dst"))
+    labels = min_label_components(ties)
+    left_labels = lowest.join(labels, F.col("low") == F.col("node")).select(left, "component")
+    return (left_labels.select(F.lit(left).alias("kind"), F.col(left).alias("node_id"),
+                               F.col("component").alias("component_id"))
+            .unionByName(labels.select(F.lit(right).alias("kind"), F.col("node").alias("node_id"),
+                                       F.col("component").alias("component_id"))))
 
 
 def min_label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(node, component)`` for an undirected graph: the smallest node id reachable."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")))
-    for _ in range(MAX_ROUNDS):
-        pulled = (both.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "nl"), "b")
-                  .groupBy("a").agg(F.min("nl").alias("pulled")))
-        new = cut_lineage(labels.join(pulled, "a", "left").select(
-            "a", F.least("label", F.coalesce("pulled", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a") \
-            .filter(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+    """``(node, component)`` for an undirected graph: the smallest node id reachable.
+
+    Alternates two star operations until nothing changes: every node first hands its
+    larger neighbours, then its smaller ones, to the smallest node it knows.  Both keep
+    components intact and halve distances, so the number of rounds grows with the
+    logarithm of the longest path.  No more edges appear than there were.
+    """
+    both = edges.select(F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high")).distinct()
+    loops = both.filter("low = high").select(F.col("low").alias("node"))
+    links = cut_lineage(both.filter("low < high"))
+    nodes = links.select(F.col("low").alias("node")).unionByName(links.select(F.col("high").alias("node")))
+    nodes = cut_lineage(nodes.unionByName(loops).distinct())
+    state = None
+    while True:
+        ends = links.unionByName(links.select(F.col("high").alias("low"), F.col("low").alias("high")))
+        least = ends.groupBy("low").agg(F.least("low", F.min("high")).alias("m"))
+        large = cut_lineage(links.join(least, "low").filter("m < high")
+                            .select(F.col("m").alias("low"), "high").distinct())
+        least = large.groupBy("high").agg(F.min("low").alias("m"))
+        small = large.join(least, "high")
+        links = cut_lineage(small.filter("low > m").select(F.col("m").alias("low"), F.col("low").alias("high"))
+                            .unionByName(least.select(F.col("m").alias("low"), "high")).distinct())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
+        state = now
+    return (nodes.join(links, F.col("node") == F.col("high"), "left")
+            .select("node", F.coalesce("low", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
