@@ -24,10 +24,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultflow.llm.texts import packed, unpack
 from vaultflow.llm.windows import anchored_runs, pair_names, stretch_names, window_names
 from vaultflow.session import WorkTables
 
@@ -35,32 +35,12 @@ PLACES = "core long, whole long, doc_id long, first int, last int, anchor int, t
 _NAMES = ("core", "whole", "doc_id", "first", "last", "anchor", "times")
 _TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
 BATCH_ROWS = 50_000
+BATCH_UNITS = 500_000
 
 Units = Callable[[bytes], np.ndarray]
 Slice = Callable[[bytes, list[tuple[int, int]]], list[bytes]]
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, body)``: ids and texts as UTF-8 bytes, a missing text as an empty one."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
-
-
-def packed(texts: DataFrame) -> DataFrame:
-    """``texts`` with compressed bodies, for shuffles that carry whole texts."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
-            bodies = pa.array([squeeze(x.as_py()) for x in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), bodies], names=["doc_id", "body"])
-    return texts.mapInArrow(pack, "doc_id long, body binary")
-
-
-def unpack(body: bytes) -> bytes:
-    """The text of a body that :func:`packed` made."""
-    return zstandard.ZstdDecompressor().decompress(body)
-
-
 def _rows(found: list[tuple]) -> pa.RecordBatch:
     columns = [np.concatenate(c) for c in zip(*found)]
     return pa.RecordBatch.from_arrays(
@@ -80,12 +60,14 @@ def _batched(per_document: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield _rows(held)
 
 
-def _of_document(doc_id: int, core, whole, first, last, anchor) -> tuple:
-    """Rows of one document.  ``times`` is how often it has the stretch, at its first place,
-    and 0 at the others, which are repeats whatever the rest of the corpus holds."""
-    _, at, inverse, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+def _counted(doc_id: np.ndarray, core, whole, first, last, anchor) -> tuple:
+    """Rows of whole documents.  ``times`` is how often a document has the stretch, at its
+    first place, and 0 at the others, which are repeats whatever the rest of the corpus
+    holds."""
+    own = pair_names(whole, doc_id.astype(np.uint64))
+    _, at, inverse, count = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
     times = np.where(at[inverse] == np.arange(len(whole)), count[inverse], 0)
-    return core, whole, np.full(len(whole), doc_id), first, last, anchor, times
+    return core, whole, doc_id, first, last, anchor, times
 
 
 def _scan(texts: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
@@ -94,7 +76,8 @@ def _scan(texts: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
             for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 runs = list(anchored_runs(units(body.as_py()), window, gram))
                 if runs:
-                    yield _of_document(doc_id, *(np.concatenate(c) for c in zip(*runs)))
+                    found = [np.concatenate(c) for c in zip(*runs)]
+                    yield _counted(np.full(len(found[0]), doc_id), *found)
     return texts.mapInArrow(lambda batches: _batched(documents(batches)), PLACES)
 
 
@@ -110,7 +93,7 @@ def _settle(rows: DataFrame, keep_first: bool, tables: WorkTables) -> tuple[Data
     matched = tables.save(found.join(cores, "core", "left_semi"))
     wholes = tables.save(matched.groupBy("core", "whole")
                          .agg(F.sum("times").alias("n"), F.min("doc_id").alias("origin")))
-    branching = wholes.groupBy("core").agg(F.count("*").alias("branches")).filter("branches > 1")
+    branching = tables.save(wholes.groupBy("core").agg(F.count("*").alias("branches")).filter("branches > 1"))
     wholes = tables.save(wholes.join(branching, "core", "left")
                          .select("whole", "n", "origin", F.col("branches").isNotNull().alias("open")))
     repeated = F.col("doc_id") > F.col("origin") if keep_first else F.col("n") > 1
@@ -152,39 +135,54 @@ def _blocks(parts: DataFrame, units: Units, window: int, gram: int, size: int) -
     ``parts`` may carry ``places``, the blocks of the step before that are still open; then
     only their windows are split.
     """
-    def of_part(part, wanted):
-        body = units(part["body"])
-        names = window_names(body, window, gram)
-        cores = stretch_names(body, window - size + 1) if size > 1 else names
-        for low, high in wanted:
-            starts = np.arange(low - part["first"], high - part["first"] + 1)
-            block = (part["anchor"] - part["first"] - starts) // size
-            begin = np.flatnonzero(np.diff(block, prepend=block[0] + 1))
-            end = np.append(begin[1:], len(starts)) - 1
-            first, last = starts[begin], starts[end]
-            if size == 1:
-                core = whole = names[first]
-            else:
-                core = cores[part["anchor"] - part["first"] - block[begin] * size]
-                place = ((part["anchor"] - part["first"] - first) * window + last - first).astype(np.uint64)
-                whole = pair_names(pair_names(names[first], names[last]), place)
-            yield (core, whole, first + part["first"], last + part["first"],
-                   np.full(len(first), part["anchor"]))
-
-    def documents(batches):
+    def spans(batches):
+        """``(doc_id, body, first of the body, first, last, anchor)`` of each stretch to split."""
         for batch in batches:
             asked = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * batch.num_rows
             for doc_id, row, places in zip(batch.column(0).to_pylist(), batch.column(1), asked):
-                found = []
                 for part in row.as_py():
-                    wanted = [(part["first"], part["last"])] if places is None else [
-                        (p["first"], p["last"]) for p in places
-                        if p["anchor"] == part["anchor"] and part["first"] <= p["first"] <= part["last"]]
-                    found += of_part(part, wanted)
-                if found:
-                    columns = [np.concatenate(c) for c in zip(*found)]
-                    order = np.argsort(columns[2], kind="stable")
-                    yield _of_document(doc_id, *(c[order] for c in columns))
+                    own = (doc_id, part["body"], part["first"])
+                    if places is None:
+                        yield *own, part["first"], part["last"], part["anchor"]
+                    for p in places or ():
+                        if p["anchor"] == part["anchor"] and part["first"] <= p["first"] <= part["last"]:
+                            yield *own, p["first"], p["last"], p["anchor"]
+            yield None  # a document ends with its batch
+
+    def split(group: list[tuple]) -> tuple:
+        """Rows of many stretches at once; their texts are named as one sequence."""
+        doc_id, origin, low, high, anchor = (np.array([g[k] for g in group], np.int64) for k in (0, 2, 3, 4, 5))
+        bodies = [units(g[1]) for g in group]
+        offset = np.cumsum([0, *map(len, bodies)])[:-1] - origin
+        names_in = np.concatenate(bodies)
+        names = window_names(names_in, window, gram)
+        count = high - low + 1
+        of = np.repeat(np.arange(len(group)), count)
+        start = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count) + low[of]
+        block = (anchor[of] - start) // size
+        begin = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(block, prepend=0) != 0))
+        end = np.append(begin[1:], len(of)) - 1
+        of, first, last = of[begin], start[begin], start[end]
+        if size == 1:
+            core = whole = names[first + offset[of]]
+        else:
+            cores = stretch_names(names_in, window - size + 1)
+            core = cores[anchor[of] - block[begin] * size + offset[of]]
+            place = ((anchor[of] - first) * window + last - first).astype(np.uint64)
+            whole = pair_names(pair_names(names[first + offset[of]], names[last + offset[of]]), place)
+        order = np.lexsort((first, doc_id[of]))
+        of = of[order]
+        return _counted(doc_id[of], *(c[order] for c in (core, whole, first, last)), anchor[of])
+
+    def documents(batches):
+        group, held = [], 0
+        for span in spans(batches):
+            if span is not None and (held < BATCH_UNITS or span[0] == group[-1][0]):
+                group.append(span)
+                held += len(span[1])
+            elif group:
+                yield split(group)
+                group, held = ([span], len(span[1])) if span else ([], 0)
     return parts.mapInArrow(lambda batches: _batched(documents(batches)), PLACES)
 
 

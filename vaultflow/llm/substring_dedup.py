@@ -17,7 +17,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultflow.llm.repeats import covered, keyed_texts, packed, repeated_places, unpack
+from vaultflow.llm.repeats import covered, repeated_places
+from vaultflow.llm.texts import keyed_texts, packed, unpack
 from vaultflow.session import WorkTables
 
 WORDS = 20

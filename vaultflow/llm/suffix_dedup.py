@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultflow.llm.repeats import covered, keyed_texts, packed, repeated_places, unpack
+from vaultflow.llm.repeats import covered, repeated_places
+from vaultflow.llm.texts import keyed_texts, packed, unpack
 from vaultflow.llm.windows import BYTE_NAMES
 from vaultflow.session import WorkTables
 
