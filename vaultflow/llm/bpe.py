@@ -14,11 +14,13 @@ import base64
 import functools
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vaultflow.llm.texts import keyed_texts
 
@@ -27,6 +29,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 16_384
 FIRST_WINDOW = 64
+ROWS_AT_ONCE = 100
 
 
 @functools.lru_cache(maxsize=4)
@@ -90,6 +93,25 @@ class TreeCodec:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
+def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, leaf_chars: int, schema: str,
+             row: Callable[[list[int], bytes], tuple]) -> DataFrame:
+    """``doc_id`` and the values of ``row(token_ids, decoded)``, one batch of texts at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, under a megabyte
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = TreeCodec(shared.value, leaf_chars)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                tokens = (codec.encode(b.as_py().decode("utf-8", "replace")) for b in part.column(1))
+                values = zip(*(row(ids, codec.decode(ids)) for ids in tokens))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(v, f.type) for v, f in zip(values, list(kinds)[1:]))], schema=kinds)
+
+    return keyed_texts(docs, id_col, text_col).mapInArrow(encode, schema)
+
+
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
                      leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """``(doc_id, token_ids, decoded)``: the tokens of each text, and its bytes decoded again.
@@ -98,21 +120,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     text has no tokens.  Each row is treated on its own, so missing and repeated ids pass
     through.  Other columns of ``docs`` are not used.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, under a megabyte
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TreeCodec(shared.value, leaf_chars)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                tokens = [codec.encode(b.as_py().decode("utf-8", "replace")) for b in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(tokens, pa.list_(pa.int32())),
-                     pa.array(map(codec.decode, tokens), pa.binary())],
-                    names=["doc_id", "token_ids", "decoded"])
-
-    return keyed_texts(docs, id_col, text_col).mapInArrow(
-        encode, "doc_id long, token_ids array<int>, decoded binary")
+    return _encoded(docs, ranks, id_col, text_col, leaf_chars,
+                    "doc_id long, token_ids array<int>, decoded binary", lambda ids, decoded: (ids, decoded))
 
 
 def encoding_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,18 +129,12 @@ def encoding_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
 
     ``ids_sha256`` is taken over the decimal ids joined by commas.
     """
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
-            tokens = [t.as_py() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, tokens), pa.int64()),
-                 pa.array([sha(",".join(map(str, t)).encode()) for t in tokens]),
-                 pa.array([sha(d.as_py()) for d in batch.column(2)])],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encode_documents(docs, ranks, id_col, text_col).mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: list[int], decoded: bytes) -> tuple:
+        joined = ",".join(map(str, ids)).encode()
+        return len(ids), hashlib.sha256(joined).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+    return _encoded(docs, ranks, id_col, text_col, LEAF_CHARS,
+                    "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
 
 def encoding_report(spark: SparkSession, sf_dir: str) -> DataFrame:
