@@ -13,6 +13,7 @@ CASES = [
     (vj.load_link_user_group_activity_incremental, vj.LOAD_LINK_USER_GROUP_ACTIVITY_INCREMENTAL_SQL, False),
     (vj.load_satellite_auth_history, vj.LOAD_SATELLITE_AUTH_HISTORY_SQL, False),
     (vj.load_link_user_message, vj.LOAD_LINK_USER_MESSAGE_SQL, False),
+    (vj.satellite_end_dating, vj.SATELLITE_END_DATING_SQL, False),
     (vj.oldest_groups, vj.OLDEST_GROUPS_SQL, True),
     (vj.group_conversion_report, vj.GROUP_CONVERSION_REPORT_SQL, True),
     (vj.group_conversion_all_groups, vj.GROUP_CONVERSION_ALL_GROUPS_SQL, False),

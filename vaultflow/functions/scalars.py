@@ -21,8 +21,8 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     Works on zone-free timestamps in microseconds, so no session time zone or daylight
     saving shift enters the difference.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return F.floor(seconds).cast("bigint")
 
 
 def month_start(ts: Column | str) -> Column:

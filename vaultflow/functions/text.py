@@ -27,8 +27,12 @@ def normalize_text(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """Lower-cased words of a text as an array, in order of appearance."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD), 0)
+    """Lower-cased words of a text as an array, in order of appearance.
+
+    Each letter is mapped on its own: a dotted capital I gives a plain i, and a capital
+    sigma the same small one everywhere.
+    """
+    return F.regexp_extract_all(F.lower(F.translate(_col(text), "İΣ", "iσ")), F.lit(WORD), 0)
 
 
 def char_length(text: Column | str) -> Column:

@@ -102,6 +102,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                  .agg((F.sum(F.abs(F.col("x") - F.col("old"))) / F.sum("x")).alias("d")).first().d)
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks have not settled after {max_rounds} rounds")
     total = x.select(F.sum("x")).scalar()
     return x.select(F.col("node"), (F.col("x") / total).alias("rank"))
 

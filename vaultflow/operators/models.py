@@ -52,8 +52,8 @@ def kmeans_fixed_point(df: DataFrame, features: list[str], k: int, seed: int = 1
         moved = new.filter(F.col("_next") != F.col(label)).count()
         data = new.withColumn(label, F.col("_next")).drop("_next")
         if moved == 0:
-            break
-    return data
+            return data
+    raise RuntimeError(f"clusters have not settled after {MAX_REFINE_ROUNDS} rounds")
 
 
 def logistic_fit_score(train: DataFrame, score: DataFrame, features: list[str], label: str,

@@ -8,9 +8,10 @@ pipeline, all in built-in expressions:
    yields thousands of edges, never millions of pairs.
 2. Each representative gets a MinHash signature of ``bands * rows`` values; signatures
    are cut into bands and texts sharing a band value land in the same bucket.
-3. Inside a bucket, texts are chained in a per-band pseudo-random order (each text is
-   paired with the next one), which keeps candidate edges linear in the bucket size;
-   different bands give different orders, so similar texts meet through several chains.
+3. Inside a bucket, texts are chained (each is paired with the next one), which keeps
+   candidate edges linear in the bucket size.  One chain follows the rarest shingle that a
+   text shares with any other, so near copies meet even where all texts have a template in
+   common; another has a pseudo-random order that differs from band to band.
    Positions come from a distributed rank, so a bucket holding very many texts is spread
    over several tasks, and the chain is a join on (bucket, position).
 4. Every candidate edge is verified with the exact Jaccard of the two shingle sets, and
@@ -73,8 +74,14 @@ def near_duplicate_clusters(texts: DataFrame, id_col: str, text_col: str, thresh
     banded = sig.select(id_col, F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    bucketed = banded.select(id_col, F.xxhash64("band", "bucket").alias("bk"),
-                             F.xxhash64(F.col(id_col), F.col("band")).alias("shuffle_key"))
+    items = rep_sets.select(id_col, F.explode("hashes").alias("item"))
+    shared = items.groupBy("item").agg(F.count("*").alias("texts")).filter("texts > 1")
+    rarest = items.join(shared, "item").groupBy(id_col).agg(F.min(F.struct("texts", "item")).alias("r")) \
+        .select(id_col, F.xxhash64("r.texts", "r.item").alias("rarest"))
+    orders = F.array(F.struct(F.lit(0).alias("o"), F.xxhash64(F.col(id_col), F.col("band")).alias("shuffle_key")),
+                     F.struct(F.lit(1).alias("o"), F.coalesce("rarest", F.lit(0)).alias("shuffle_key")))
+    bucketed = (banded.join(rarest, id_col, "left").select(id_col, "band", "bucket", F.inline(orders))
+                .select(id_col, F.xxhash64("o", "band", "bucket").alias("bk"), "shuffle_key"))
     placed = rank_within(bucketed, "bk", ["shuffle_key", id_col])
     nxt = placed.select("bk", (F.col("pos") - 1).alias("pos"), F.col(id_col).alias("next"))
     chained = placed.join(nxt, ["bk", "pos"])

@@ -59,5 +59,10 @@ def quantiles(values: DataFrame, column: str, probs: list[float], names: list[st
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (per copy of a repeat)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row independently with probability ``fraction`` (per copy of a repeat).
+
+    ``df`` reads Parquet files directly.  A row is drawn by its file and its place there, so
+    a seed gives the same sample however the files are split among tasks.
+    """
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 30))
+    return df.filter(draw < int(fraction * (1 << 30)))

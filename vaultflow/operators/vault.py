@@ -41,7 +41,7 @@ def load_dt_column(load_dt: dt.datetime | str | Column | None) -> Column:
     if isinstance(load_dt, Column):
         return load_dt.cast("timestamp_ntz")
     if isinstance(load_dt, dt.datetime):
-        return F.lit(load_dt.replace(tzinfo=None)).cast("timestamp_ntz")
+        return F.lit(load_dt.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     return F.lit(str(load_dt)).cast("timestamp_ntz")
 
 

@@ -8,6 +8,7 @@ folder under the session's shared checkpoint folder) and return their table read
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +38,23 @@ def refresh_staging(lines: DataFrame, staging_path: str, rejects_path: str) -> t
     event's calendar date.  Returns both tables read back.
     """
     spark = lines.sparkSession
-    parsed_path = f"{staging_path.rstrip('/')}__parsed"
+    parsed_path = f"{staging_path.rstrip('/')}__parsed-{uuid.uuid4().hex}"
     parsed = delivery.parse_lines(lines)
     # the raw text is kept only where it is needed: on rejected lines
     parsed = parsed.select("file_name", "line_no",
                            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
                            "reason", *GROUP_LOG_COLUMNS)
-    parsed.write.mode("overwrite").parquet(parsed_path)
-    done = spark.read.parquet(parsed_path)
-    staged = sinks.write_date_partitioned(delivery.accepted_rows(done), staging_path,
-                                          part_col=STAGING_PARTITION, precomputed=True)
-    rejects = sinks.full_refresh(delivery.rejected_lines(done), rejects_path, precomputed=True)
+    parsed.write.mode("errorifexists").parquet(parsed_path)
+    done = spark.read.schema(parsed.schema).parquet(parsed_path)
+    accepted = delivery.accepted_rows(done).withColumn(STAGING_PARTITION, F.col("datetime").cast("date"))
+    rejected = delivery.rejected_lines(done)
+    # both tables are complete before either is replaced
+    new_staging = sinks.stage_table(accepted, staging_path, partition_by=[STAGING_PARTITION])
+    new_rejects = sinks.stage_table(rejected, rejects_path)
+    sinks.swap_in(spark, new_staging, staging_path)
+    sinks.swap_in(spark, new_rejects, rejects_path)
+    staged = spark.read.schema(accepted.schema).parquet(staging_path)
+    rejects = spark.read.schema(rejected.schema).parquet(rejects_path)
     sinks.remove_own_folder(spark, parsed_path)
     return staged, rejects
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key_sql
@@ -87,15 +87,17 @@ def load_hub_groups(spark: SparkSession, tables_dir: str, warehouse: str | None
 def load_hub_users_incremental(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                                cutoff: str = INCREMENTAL_CUTOFF, first_load_dt=DEFAULT_LOAD_DT,
                                load_dt=SECOND_LOAD_DT) -> DataFrame:
-    """Seed ``h_users`` with users registered before ``cutoff``, then append the rest.
+    """Append to ``h_users`` the users it lacks; a missing table first gets those registered
+    before ``cutoff``.
 
     Returns the rows the second load appended.  Existing rows are never rewritten, and a
     repeated append with the same batch adds nothing.
     """
     users = src.chat_users(spark, tables_dir)
     path = f"{_warehouse(spark, warehouse)}/h_users"
-    sinks.full_refresh(vault.load_hub_users(users.filter(F.col("registration_dt") < F.lit(cutoff)
-                                                         .cast("timestamp_ntz")), first_load_dt), path)
+    if not sinks.path_exists(spark, path):
+        early = users.filter(F.col("registration_dt") < F.lit(cutoff).cast("timestamp_ntz"))
+        sinks.full_refresh(vault.load_hub_users(early, first_load_dt), path)
     existing = spark.read.parquet(path)
     new_rows = vault.load_hub_users_incremental(users, existing, load_dt)
     staged = f"{path}_batch"
@@ -117,7 +119,8 @@ def load_link_user_group_activity_incremental(spark: SparkSession, tables_dir: s
                                               cutoff: str = INCREMENTAL_CUTOFF,
                                               first_load_dt=DEFAULT_LOAD_DT,
                                               load_dt=SECOND_LOAD_DT) -> DataFrame:
-    """Seed the link from events before ``cutoff``, then append pairs it lacks.
+    """Append to the link the pairs it lacks; a missing table first gets those of events
+    before ``cutoff``.
 
     Returns the appended rows.  The anti join runs against the stored table, and the batch
     is computed in full before the append, so it never sees its own output.
@@ -128,8 +131,9 @@ def load_link_user_group_activity_incremental(spark: SparkSession, tables_dir: s
     h_users = vault.load_hub_users(users, first_load_dt)
     h_groups = vault.load_hub_groups(groups, first_load_dt)
     path = f"{_warehouse(spark, warehouse)}/l_user_group_activity"
-    early = events.filter(F.col("datetime") < F.lit(cutoff).cast("timestamp_ntz"))
-    sinks.full_refresh(vault.load_link_user_group_activity(early, h_users, h_groups, first_load_dt), path)
+    if not sinks.path_exists(spark, path):
+        early = events.filter(F.col("datetime") < F.lit(cutoff).cast("timestamp_ntz"))
+        sinks.full_refresh(vault.load_link_user_group_activity(early, h_users, h_groups, first_load_dt), path)
     existing = spark.read.parquet(path)
     batch = vault.load_link_user_group_activity(events, h_users, h_groups, load_dt, existing=existing)
     staged = f"{path}_batch"
@@ -155,6 +159,20 @@ def load_link_user_message(spark: SparkSession, tables_dir: str, warehouse: str
     return sinks.full_refresh(v.user_message, f"{_warehouse(spark, warehouse)}/l_user_message")
 
 
+def satellite_end_dating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct satellite row with the time in which it was the latest of its link key.
+
+    ``valid_to`` is the next later event time of the key, excluded, and NULL for the latest.
+    Rows of a key at the same instant share one interval.
+    """
+    rows = build_vault(spark, tables_dir).satellite.select(
+        "hk_l_user_group_activity", "user_id_from", "event", F.col("event_dt").alias("valid_from")).distinct()
+    times = rows.select("hk_l_user_group_activity", "valid_from").distinct().withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy("hk_l_user_group_activity").orderBy("valid_from")))
+    return rows.join(times, ["hk_l_user_group_activity", "valid_from"]).select(
+        "hk_l_user_group_activity", "user_id_from", "event", "valid_from", "valid_to")
+
+
 # ---------------------------------------------------------------- reports
 
 def oldest_groups(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -275,6 +293,15 @@ SELECT hk_l_user_group_activity, user_id_from, event, event_dt,
        TIMESTAMP '{DEFAULT_LOAD_DT}' AS load_dt, 's3' AS load_src FROM sat
 """
 
+SATELLITE_END_DATING_SQL = f"""
+WITH {_VAULT_CTES},
+times AS (SELECT hk_l_user_group_activity, event_dt,
+                 lead(event_dt) OVER (PARTITION BY hk_l_user_group_activity ORDER BY event_dt) AS valid_to
+          FROM (SELECT DISTINCT hk_l_user_group_activity, event_dt FROM sat))
+SELECT DISTINCT hk_l_user_group_activity, user_id_from, event, event_dt AS valid_from, valid_to
+FROM sat JOIN times USING (hk_l_user_group_activity, event_dt)
+"""
+
 LOAD_LINK_USER_MESSAGE_SQL = f"""
 WITH {_VAULT_CTES}
 SELECT {_h('hk_user_id', _h('message_id'))} AS hk_l_user_message, hk_user_id,

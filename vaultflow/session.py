@@ -30,11 +30,15 @@ def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; raises when none is set."""
+    """The shared checkpoint folder the cluster names.
+
+    Where none is set, a folder in the session's warehouse is used, which all executors
+    share as well.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; vaultflow writes its work tables there")
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -86,6 +90,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     job to compute the rows and another to write them, and without the cache the second
     job would compute the whole plan again.
     """
+    checkpoint_root(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = kept.checkpoint(eager=True)
     kept.unpersist()

@@ -13,7 +13,7 @@ so it scales with the number of input splits and never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.sources.tables import GROUP_LOG_COLUMNS
@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     g, u, uf, ev, ts = (_field(fields, i) for i in range(FIELDS))
     g_val, u_val, uf_val = _bigint_or_null(g), _bigint_or_null(u), _bigint_or_null(uf)
     ts_val = _timestamp_or_null(ts)
-    malformed = ((F.size(fields) != FIELDS)
+    malformed = (~F.is_valid_utf8(F.col(line_col)) | (F.size(fields) != FIELDS)
                  | ((g != "") & g_val.isNull())
                  | ((u != "") & u_val.isNull())
                  | ((uf != "") & uf_val.isNull())
@@ -100,11 +100,18 @@ def split_file_lines(files: DataFrame, path_col: str = "path", content_col: str
 def read_delivered_lines(spark: SparkSession, uri: str) -> DataFrame:
     """Raw delivered files (any Hadoop URI or glob) as ``(file_name, line_no, line)``.
 
-    Executors read the files directly; each file is one record (delivery files are one
-    producer-day each), which keeps physical line numbers for the reject table.  The
-    result feeds :func:`parse_lines` exactly like the pre-split line table.
+    Large files are read in splits.  A line's number is its place in its split plus the
+    lines of the splits before it, which one small row per split tells.  Bytes that are not
+    UTF-8 stay in their line, where :func:`parse_lines` rejects them.
     """
-    return split_file_lines(spark.read.format("binaryFile").load(uri))
+    split = ["file_name", "block"]
+    lines = spark.read.option("lineSep", "\n").text(uri).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("at").alias("begin"))
+              .select(*split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("begin") + 1).alias("shift")))
+    return lines.join(splits, split).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def stage_csv(spark: SparkSession, uri: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Table sinks and layouts for Parquet tables addressed by path.
 
-* :func:`full_refresh` computes the new rows completely into a staged copy before it
-  replaces the table, so a failure while computing leaves the old contents in place and a
-  rerun converges to the same table.
+* :func:`full_refresh` writes the new table completely beside the old one and then swaps
+  the two, so a failure leaves the old contents in place.
 * :func:`append_rows` inserts rows in the table's column order.
 * :func:`write_date_partitioned`, :func:`write_calendar_tiered`, :func:`write_sorted` and
   :func:`write_hash_bucketed` give the storage layouts the warehouse declares: date
@@ -19,9 +18,6 @@ from pyspark.sql import types as T
 
 from vaultflow.functions.calendar import calendar_bucket
 
-STATIC = {"partitionOverwriteMode": "static"}
-
-
 def _staging_path(path: str) -> str:
     base = path.rstrip("/")
     parent, _, name = base.rpartition("/")
@@ -47,6 +43,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: list[str] | None = None) -> bool:
     """Create an empty Parquet table at ``path`` unless one exists; True when created."""
@@ -59,33 +60,57 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
     return True
 
 
-def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 sort_within: list[str] | None = None, precomputed: bool = False) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table read back.
+def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                sort_within: list[str] | None = None) -> str:
+    """Write ``df`` completely, in its final layout, beside the table at ``path``.
 
-    The rows are first written in full to a staged folder; only then is the table
-    overwritten (static partition overwrite, so no stale partition survives) from that
-    copy.  The staged folder is removed afterwards.  ``precomputed=True`` states that
-    ``df`` already reads a fully written result, so no second copy is staged.
+    Returns the folder, which :func:`swap_in` moves into place.
     """
-    spark = df.sparkSession
-    staged = None if precomputed else _staging_path(path)
-    if staged:
-        df.write.mode("errorifexists").parquet(staged)
-    fresh = spark.read.parquet(staged) if staged else df
+    staged = _staging_path(path)
     if partition_by:
         # cluster rows by storage partition so each task writes few files; the rebalance
         # hint lets adaptive execution split a partition value that holds many rows
-        fresh = fresh.hint("rebalance", *partition_by)
+        df = df.hint("rebalance", *partition_by)
     if partition_by or sort_within:
-        fresh = fresh.sortWithinPartitions(*((partition_by or []) + (sort_within or [])))
-    writer = fresh.write.mode("overwrite").options(**STATIC)
+        df = df.sortWithinPartitions(*((partition_by or []) + (sort_within or [])))
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if staged:
-        remove_own_folder(spark, staged)
-    return spark.read.parquet(path)
+    writer.parquet(staged)
+    return staged
+
+
+def swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Put a staged table in the place of the one at ``path``, by two renames.
+
+    The old table moves to ``_replaced/`` beside it and is left there; removing old
+    versions is up to the owner of the folder.  If the new one can't be moved in, the old one
+    moves back.
+    """
+    fs, target = _hadoop_path(spark, path.rstrip("/"))
+    source = _hadoop_path(spark, staged)[1]
+    old = _hadoop_path(spark, staged.replace("/_staging/", "/_replaced/"))[1]
+    had_table = fs.exists(target)
+    fs.mkdirs(target.getParent())
+    if had_table:
+        fs.mkdirs(old.getParent())
+        if not fs.rename(target, old):
+            raise OSError(f"{path} can't be moved aside")
+    if not fs.rename(source, target):
+        if had_table:
+            fs.rename(old, target)
+        raise OSError(f"{staged} can't be moved to {path}")
+
+
+def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 sort_within: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the table read back.
+
+    The rows are written once, in full, before the old table is touched.  The result is read
+    with the schema of ``df``, so a table without rows can be read too.
+    """
+    swap_in(df.sparkSession, stage_table(df, path, partition_by, sort_within), path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, columns: list[str] | tuple[str, ...]) -> None:
@@ -94,15 +119,13 @@ def append_rows(df: DataFrame, path: str, columns: list[str] | tuple[str, ...])
 
 
 def write_date_partitioned(df: DataFrame, path: str, ts_col: str = "datetime",
-                           part_col: str = "event_date", sort_within: list[str] | None = None,
-                           precomputed: bool = False) -> DataFrame:
+                           part_col: str = "event_date", sort_within: list[str] | None = None) -> DataFrame:
     """One storage partition per calendar date of ``ts_col``; replaces the whole table.
 
     Rows are clustered by the partition column first, so each task writes few files.
     """
     dated = df.withColumn(part_col, F.col(ts_col).cast("date"))
-    return full_refresh(dated, path, partition_by=[part_col], sort_within=sort_within or [],
-                        precomputed=precomputed)
+    return full_refresh(dated, path, partition_by=[part_col], sort_within=sort_within or [])
 
 
 def write_calendar_tiered(df: DataFrame, path: str, as_of, ts_col: str = "datetime",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vaultflow.sources.delivery import split_file_lines
+from vaultflow.sources.sinks import is_folder
 from vaultflow.sources.tables import SCHEMAS
 
 
@@ -20,7 +21,8 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet`` in ``folder``).
+    """Stream the Parquet files of table ``name``: ``<name>.parquet`` in ``folder``, which is
+    a single file or a folder of part files.
 
     Every file is read once; the source's offset log in the query checkpoint records which
     files were consumed, so a restart neither skips nor repeats one.
@@ -28,10 +30,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if schema is None:
         schema = SCHEMAS.get(name) or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType,
