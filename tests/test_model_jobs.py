@@ -1,9 +1,15 @@
 """Model jobs are checked by their laws: a k-means fixed point, the likelihood optimum of
 the logistic model (against a small Newton solver), and well-formed recommendations/topics."""
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from vaultflow.operators import models
+from vaultflow.operators.models import lda_topics, recommend_items, user_segments
 from vaultflow.plans import model_jobs as mj
+from vaultflow.session import cut_lineage
 
 
 def test_cluster_groups_is_fixed_point(spark, data_root):
@@ -57,28 +63,49 @@ def test_recommendations_exclude_joined_groups(spark, data_root):
 
 def test_topics_cover_every_message(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    out = mj.message_topics(spark, folder)
-    rows = out.collect()
+    rows = mj.message_topics(spark, folder).collect()
     assert len({r.message_id for r in rows}) == len(rows) > 0
-    labelled = [r for r in rows if r.topic is not None]
-    assert len(labelled) >= 0.9 * len(rows)
-    assert all(0 <= r.topic < mj.TOPICS and 0 < r.topic_weight <= 1 and r.top_terms for r in labelled)
-    assert all(r.topic_weight == 0 for r in rows if r.topic is None)
+    assert all(0 <= r.topic < mj.TOPICS and 0 < r.topic_weight <= 1 and r.top_terms for r in rows)
 
 
-def test_dense_index_is_consecutive(spark):
-    from vaultflow.operators.models import dense_index
-    df = spark.range(0, 5000).selectExpr("id * 7919 + 4100000000 AS v").union(
-        spark.range(0, 100).selectExpr("id * 7919 + 4100000000 AS v"))
-    idx = [r.i for r in dense_index(df, "v", "i", buckets=64).collect()]
-    assert sorted(idx) == list(range(5000))
+def test_topics_label_messages_of_rare_words(spark):
+    # made-up messages: two themes, and one message whose only word occurs nowhere else
+    themes = ["goal match team score", "bread flour oven yeast"]
+    rows = [(i, themes[i % 2].split()) for i in range(60)] + [(60, ["unheard"])]
+    out = {r.id: r for r in lda_topics(spark.createDataFrame(rows, "id int, tokens array<string>"),
+                                       "id", "tokens", 2).collect()}
+    assert len(out) == 61 and out[60].topic is not None
+    assert {out[i].topic for i in range(0, 60, 2)} != {out[i].topic for i in range(1, 60, 2)}
+    assert set(themes[0].split()) <= set(out[0].top_terms)
 
 
 def test_recommendations_fill_k_for_heavy_users(spark):
-    from vaultflow.operators.models import als_recommend
     # made-up memberships: user 1 is in 30 of 40 groups, others in a few
     rows = [(1, g) for g in range(30)] + [(u, g) for u in range(2, 40) for g in range(25 + u % 12, 28 + u % 12)]
     pairs = spark.createDataFrame(rows, "user_id bigint, group_id bigint")
-    recs = als_recommend(pairs, "user_id", "group_id", 5)
-    heavy = [r.group_id for r in recs.filter("user_id = 1").collect()]
+    out = recommend_items(pairs, "user_id", "group_id", 5, segments=4)
+    assert "CartesianProduct" not in out._jdf.queryExecution().toString()
+    recs = out.collect()
+    heavy = [r.group_id for r in recs if r.user_id == 1]
     assert len(heavy) == 5 and not set(heavy) & set(range(30))
+    per_user = Counter(r.user_id for r in recs)
+    assert set(per_user.values()) == {5} and len(per_user) == 39
+
+
+def test_recommendations_are_the_best_of_all_unseen_items(spark, monkeypatch):
+    # made-up memberships: two circles of users, each with groups of its own, and one shared group
+    rng = random.Random(3)
+    rows = {(u, 100 * (u % 2) + g) for u in range(80) for g in rng.sample(range(12), 5)} | {(u, 500) for u in range(60)}
+    pairs = spark.createDataFrame(sorted(rows), "u int, g int")
+    segments = cut_lineage(user_segments(pairs, "u", "g", 2, 1024, 1))
+    monkeypatch.setattr(models, "user_segments", lambda *_: segments)
+    segment = {r.u: r.segment for r in segments.collect()}
+    got = {(r.u, r["rank"]): (r.g, r.score) for r in recommend_items(pairs, "u", "g", 4, segments=2).collect()}
+    groups = {g for _, g in rows}
+    for u in range(80):
+        peers = [v for v in segment if segment[v] == segment[u]]
+        score = {g: sum((v, g) in rows for v in peers) / len(peers) + 0.1 * sum((v, g) in rows for v in range(80)) / 80
+                 for g in groups if (u, g) not in rows}
+        best = sorted(score.values(), reverse=True)[:4]
+        mine = [got[u, r] for r in range(1, 5)]
+        assert all(abs(score[g] - s) < 1e-9 and abs(s - b) < 1e-9 for (g, s), b in zip(mine, best))

@@ -2,21 +2,22 @@
 and message topics.
 
 MLlib fits distributed models from DataFrames; only the fitted parameters (a few centres,
-weights or topic-term lists, all of fixed size) reach the driver.
+weights or a topic matrix over hashed words, all of fixed size) reach the driver.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultflow.operators.graph import rank_within
 from vaultflow.session import cut_lineage
 
 MAX_REFINE_ROUNDS = 500
@@ -68,86 +69,75 @@ def logistic_fit_score(train: DataFrame, score: DataFrame, features: list[str],
                                                                           "probability", "prediction")
 
 
-INDEX_BUCKETS = 4096
+EVERYONE = -1            # the popularity list over all users, beside those of the segments
+OVERALL_WEIGHT = 0.1     # how much overall popularity adds to that within a user's segment
 
 
-def dense_index(values: DataFrame, col: str, index_col: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
-    """Consecutive integer index (from 0) for the distinct values of ``col``.
+def user_segments(pairs: DataFrame, user: str, item: str, segments: int, buckets: int, seed: int) -> DataFrame:
+    """``(user, segment)``: users with similar items share a segment.
 
-    Values are spread over ``buckets`` hash buckets and numbered inside each bucket; each
-    bucket's offset is the running total of the bucket sizes before it, computed over the
-    bounded table of bucket counts.  Everything stays in built-in expressions.
+    Items are hashed into ``buckets``, so a user's vector stays small however many items they
+    have.  Rare buckets weigh more (IDF), and k-means groups the vectors by direction.
     """
-    distinct = values.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
-    numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(col)))
-    counts = distinct.groupBy("_b").agg(F.count("*").alias("_n"))
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(upto), F.lit(0))).select("_b", "_off")
-    return numbered.join(F.broadcast(offsets), "_b").select(
-        col, (F.col("_off") + F.col("_rn") - 1).cast("long").alias(index_col))
-
-
-def als_recommend(pairs: DataFrame, user: str, item: str, k: int, rank: int = 16,
-                  seed: int = 1) -> DataFrame:
-    """Top ``k`` unseen items per user from implicit-feedback ALS on (user, item) pairs.
-
-    A user with ``j`` items needs the model's best ``k + j`` to be sure of ``k`` unseen
-    ones.  Every user gets the best ``3 * k``; users with more than ``2 * k`` items get a
-    second, larger request sized by the largest ``j`` among them.  Items the user already
-    has are then removed and the best ``k`` of the rest are kept, ranked by score.
+    held = (pairs.select(user, F.pmod(F.xxhash64(item), F.lit(buckets)).cast("string").alias("_b")).distinct()
+            .groupBy(user).agg(F.collect_set("_b").alias("_buckets")))
+    counts = CountVectorizerModel.from_vocabulary([str(b) for b in range(buckets)], "_buckets", "_tf")
+    vectors = cut_lineage(counts.transform(held).select(user, "_tf"))
+    fitted = Pipeline(stages=[
+        IDF(inputCol="_tf", outputCol="_idf"), Normalizer(inputCol="_idf", outputCol="_unit"),
+        KMeans(featuresCol="_unit", predictionCol="segment", k=segments, seed=seed)]).fit(vectors)
+    return fitted.transform(vectors).select(user, "segment")
+
+
+def recommend_items(pairs: DataFrame, user: str, item: str, k: int, segments: int = 32,
+                    buckets: int = 1024, seed: int = 1) -> DataFrame:
+    """The best ``k`` items that each user does not have yet: ``(user, item, score, rank)``.
+
+    An item's score is its share of users in the user's segment plus a tenth of its share of
+    all users.  Both popularity lists are ranked once.  A user with ``j`` items finds the
+    best ``k`` new ones among the first ``k + j`` places of the two lists, so the candidates
+    number about twice the input rows plus ``2 * k`` a user, and nobody is scored against all
+    items.  Places are looked up by an equality join, whose hot keys adaptive execution splits.
     """
-    seen = pairs.select(user, item).distinct()
-    u_idx = dense_index(seen, user, "_u")
-    i_idx = dense_index(seen, item, "_i")
-    ratings = cut_lineage(seen.join(u_idx, user).join(i_idx, item)
-                          .select(F.col("_u").cast("int").alias("_u"), F.col("_i").cast("int").alias("_i"),
-                                  F.lit(1.0).alias("r")))
-    als = ALS(userCol="_u", itemCol="_i", ratingCol="r", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(ratings)
-    light_n = 3 * k
-    held = ratings.groupBy("_u").agg(F.count("*").alias("held"))
-    heavy = cut_lineage(held.filter(F.col("held") > light_n - k).select("_u", "held"))
-    heavy_need = heavy.agg(F.max("held")).first()[0]
-    recs = model.recommendForAllUsers(light_n)
-    if heavy_need:
-        more = model.recommendForUserSubset(heavy.select("_u"), k + int(heavy_need))
-        recs = recs.join(heavy.select("_u"), "_u", "left_anti").unionByName(more)
-    flat = recs.select("_u", F.explode("recommendations").alias("rec")).select(
-        "_u", F.col("rec._i").alias("_i"), F.col("rec.rating").alias("score"))
-    unseen = flat.join(ratings.select("_u", "_i"), ["_u", "_i"], "left_anti")
-    w = Window.partitionBy("_u").orderBy(F.desc("score"), "_i")
-    top = unseen.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return (top.join(u_idx.withColumn("_u", F.col("_u").cast("int")), "_u")
-            .join(i_idx.withColumn("_i", F.col("_i").cast("int")), "_i")
-            .select(user, item, F.col("score").cast("double").alias("score"), "rank"))
-
-
-def lda_topics(docs: DataFrame, id_col: str, tokens_col: str, k: int, vocab_size: int = 1 << 18,
-               min_df: int = 2, seed: int = 1, terms: int = 8) -> DataFrame:
-    """Main topic of each document: ``(id, topic, topic_weight, top_terms)``.
-
-    ``topic`` is NULL for a document with no word in the vocabulary.
-
-    The vocabulary holds the words found in at least ``min_df`` documents, up to
-    ``vocab_size`` of the most frequent (Spark's default model size); every document is
-    scored on all of its words.
+    seen = cut_lineage(pairs.select(user, item).filter(F.col(user).isNotNull() & F.col(item).isNotNull()).distinct())
+    segment_of = cut_lineage(user_segments(seen, user, item, segments, buckets, seed))
+    sizes = segment_of.groupBy("segment").agg(F.count("*").alias("_size"))
+    overall = seen.groupBy(item).agg((F.count("*") * OVERALL_WEIGHT / segment_of.count()).alias("_overall"))
+    within = (seen.join(segment_of, user).groupBy("segment", item).agg(F.count("*").alias("_n"))
+              .join(sizes, "segment").join(overall, item)
+              .select("segment", item, (F.col("_n") / F.col("_size") + F.col("_overall")).alias("score")))
+    lists = within.unionByName(overall.select(F.lit(EVERYONE).alias("segment"), item, F.col("_overall").alias("score")))
+    places = rank_within(lists.withColumn("_worst", -F.col("score")), "segment", ["_worst", item], "place")
+
+    first = segment_of.select(user, F.explode(F.expr(f"sequence(1L, {k}L)")).alias("place"))
+    further = rank_within(seen, user, [item], "_have").select(user, (F.col("_have") + k).alias("place"))
+    wanted = (first.unionByName(further).join(segment_of, user)
+              .withColumn("segment", F.explode(F.array("segment", F.lit(EVERYONE)))))
+    scores = (wanted.join(places, ["segment", "place"]).groupBy(user, item).agg(F.max("score").alias("score"))
+              .join(seen, [user, item], "left_anti"))
+    best_first = Window.partitionBy(user).orderBy(F.desc("score"), item)
+    return scores.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
+
+
+def lda_topics(docs: DataFrame, id_col: str, tokens_col: str, k: int, features: int = 1 << 16,
+               seed: int = 1, terms: int = 8) -> DataFrame:
+    """Main topic of each document with a word: ``(id, topic, topic_weight, top_terms)``.
+
+    Words are hashed into ``features`` buckets, so no vocabulary is held anywhere and rare
+    words count too.  Each round of the fit draws as many documents as there are.  The terms
+    of a topic are words that are frequent in its documents and rare in others.
     """
-    cv = CountVectorizer(inputCol=tokens_col, outputCol="_tf", vocabSize=vocab_size, minDF=min_df).fit(docs)
-    tf = cut_lineage(cv.transform(docs).select(id_col, "_tf"))
-    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="_tf").fit(tf)
-    dist = lda.transform(tf).select(id_col, vector_to_array("topicDistribution").alias("d"))
-    best = dist.select(id_col, F.array_max("d").alias("topic_weight"),
-                       F.array_position("d", F.array_max("d")).alias("pos"))
-    vocab = cv.vocabulary
-    described = lda.describeTopics(terms).collect()
-    spark = docs.sparkSession
-    topic_terms = spark.createDataFrame(
-        [(int(r.topic), [vocab[i] for i in r.termIndices]) for r in described],
-        "topic int, top_terms array<string>")
-    # a document whose words are all outside the vocabulary has no topic
-    has_topic = F.col("topic_weight") > 0
-    labelled = best.select(id_col, F.when(has_topic, F.col("pos") - 1).cast("int").alias("topic"),
-                           "topic_weight")
-    return (labelled.join(F.broadcast(topic_terms), "topic", "left")
-            .select(id_col, "topic", "topic_weight", "top_terms"))
+    hashed = cut_lineage(HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=features)
+                         .transform(docs.select(id_col, tokens_col)))
+    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="_tf").fit(hashed)
+    shares = lda.transform(hashed).select(id_col, tokens_col, vector_to_array("topicDistribution").alias("_d"))
+    labelled = cut_lineage(shares.select(
+        id_col, tokens_col, (F.array_position("_d", F.array_max("_d")) - 1).cast("int").alias("topic"),
+        F.array_max("_d").alias("topic_weight")))
+    counts = (labelled.select("topic", F.explode(tokens_col).alias("term"))
+              .groupBy("topic", "term").agg(F.count("*").alias("_n")))
+    weight = F.col("_n") * F.col("_n") / F.sum("_n").over(Window.partitionBy("term"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("_w"), "term"))
+    top = (counts.withColumn("_w", weight).withColumn("_place", place).filter(F.col("_place") <= terms)
+           .groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("_place", "term")))["term"].alias("top_terms")))
+    return labelled.join(F.broadcast(top), "topic").select(id_col, "topic", "topic_weight", "top_terms")

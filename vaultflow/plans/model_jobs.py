@@ -81,7 +81,7 @@ def recommend_groups(spark: SparkSession, tables_dir: str, k: int = RECOMMENDATI
     groups = src.chat_groups(spark, tables_dir).select(F.col("id").alias("group_id"))
     pairs = (src.group_log(spark, tables_dir).filter(is_enter())
              .select("user_id", "group_id").join(groups, "group_id", "left_semi"))
-    return models.als_recommend(pairs, "user_id", "group_id", k)
+    return models.recommend_items(pairs, "user_id", "group_id", k)
 
 
 def message_topics(spark: SparkSession, tables_dir: str, k: int = TOPICS) -> DataFrame:
