@@ -20,17 +20,26 @@ def _as_column(part: Column | str) -> Column:
     return F.col(part) if isinstance(part, str) else part
 
 
-def hash_key(*parts: Column | str) -> Column:
-    """Non-negative 60-bit key of the ordered parts; ``hash_key(1) == 886263699231969848``."""
+def wide_key(*parts: Column | str) -> Column:
+    """128-bit key of the ordered parts, as 32 lower-case hex digits."""
     if not parts:
-        raise ValueError("hash_key needs at least one part")
+        raise ValueError("a key needs at least one part")
     rendered = [F.coalesce(_as_column(p).cast("string"), F.lit(NULL_PART)) for p in parts]
-    digest = F.md5(F.concat_ws(PART_SEPARATOR, *rendered))
-    return F.conv(F.substring(digest, 1, HEX_DIGITS), 16, 10).cast("bigint")
+    return F.md5(F.concat_ws(PART_SEPARATOR, *rendered))
 
 
-def hash_key_sql(*parts: str) -> str:
-    """The same key as a DuckDB SQL expression, for cross-engine checks."""
+def hash_key(*parts: Column | str) -> Column:
+    """Non-negative 60-bit key of the ordered parts; ``hash_key(1) == 886263699231969848``."""
+    return F.conv(F.substring(wide_key(*parts), 1, HEX_DIGITS), 16, 10).cast("bigint")
+
+
+def wide_key_sql(*parts: str) -> str:
+    """:func:`wide_key` as a DuckDB SQL expression, for cross-engine checks."""
     rendered = [f"coalesce(CAST({p} AS VARCHAR), '{NULL_PART}')" for p in parts]
     joined = f" || '{PART_SEPARATOR}' || ".join(rendered)
-    return f"CAST(('0x' || substr(md5({joined}), 1, {HEX_DIGITS})) AS BIGINT)"
+    return f"md5({joined})"
+
+
+def hash_key_sql(*parts: str) -> str:
+    """:func:`hash_key` as a DuckDB SQL expression, for cross-engine checks."""
+    return f"CAST(('0x' || substr({wide_key_sql(*parts)}, 1, {HEX_DIGITS})) AS BIGINT)"

@@ -118,3 +118,25 @@ def retention_cohorts(spells: DataFrame, horizon_end, days: int = 30) -> DataFra
     return out.select("month", "joins", "retained_30d",
                       F.try_divide(F.col("retained_30d").cast("double"),
                                    F.col("eligible").cast("double")).alias("retention"))
+
+
+def member_participation(group_log: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per group: users ever members, members who posted, and posts by members and outsiders.
+
+    ``posts`` is ``(group_id, user_id, datetime)``.  Posts and membership changes are read in
+    one order of time, so the latest change before a post tells whether its author was a
+    member; no post is matched with several spells.
+    """
+    changes = membership_transitions(group_log).select(*PAIR, "datetime", "kind", F.lit(0).alias("is_post"))
+    timeline = changes.unionByName(posts.select(
+        *PAIR, "datetime", F.lit(None).cast("int").alias("kind"), F.lit(1).alias("is_post")))
+    so_far = Window.partitionBy(*PAIR).orderBy("datetime", "is_post", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    is_post = F.col("is_post") == 1
+    by_member = is_post & F.coalesce(F.col("state") == ENTER, F.lit(False))
+    per_pair = timeline.withColumn("state", F.last("kind", ignorenulls=True).over(so_far)).groupBy(*PAIR).agg(
+        F.max((~is_post).cast("int")).alias("member"), F.count_if(by_member).alias("as_member"),
+        F.count_if(is_post & ~by_member).alias("as_outsider"))
+    return per_pair.groupBy("group_id").agg(
+        F.sum("member").alias("members_ever"), F.count_if(F.col("as_member") > 0).alias("posting_members"),
+        F.sum("as_member").alias("member_posts"), F.sum("as_outsider").alias("outsider_posts"))

@@ -100,6 +100,20 @@ def first_message_after_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.withColumn("latency_seconds", whole_seconds_between("join_dt", "first_message_ts"))
 
 
+def group_member_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each registered group's members who posted while they were members."""
+    posts = src.unique_messages(src.dialogs(spark, tables_dir).filter(F.col("message_group").isNotNull()),
+                                "message_group", "message_from", "message_ts")
+    counts = ms.member_participation(src.group_log(spark, tables_dir), posts.select(
+        F.col("message_group").alias("group_id"), F.col("message_from").alias("user_id"),
+        F.col("message_ts").alias("datetime")))
+    groups = src.chat_groups(spark, tables_dir).select(F.col("id").alias("group_id")).distinct()
+    return groups.join(counts, "group_id", "left").fillna(0).select(
+        "group_id", "members_ever", "posting_members",
+        F.try_divide(F.col("posting_members").cast("double"), F.col("members_ever")).alias("participation"),
+        "member_posts", "outsider_posts")
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 _SPELLS_CTE = """
@@ -208,3 +222,21 @@ SELECT group_id, user_id, join_dt, first_message_ts,
        CAST(floor(epoch_us(first_message_ts - join_dt) / 1000000.0) AS BIGINT) AS latency_seconds
 FROM m
 """
+
+GROUP_MEMBER_PARTICIPATION_SQL = f"""
+WITH {_SPELLS_CTE},
+posts AS (SELECT message_id, any_value(message_group) AS group_id, any_value(message_from) AS user_id,
+                 any_value(message_ts) AS ts
+          FROM dialogs WHERE message_group IS NOT NULL GROUP BY message_id),
+judged AS (SELECT *, EXISTS (SELECT 1 FROM spells s WHERE s.group_id = p.group_id AND s.user_id = p.user_id
+                             AND s.start_dt <= p.ts AND (s.end_dt IS NULL OR s.end_dt > p.ts)) AS by_member
+           FROM posts p),
+m AS (SELECT group_id, count(DISTINCT user_id) AS n FROM spells GROUP BY group_id),
+j AS (SELECT group_id, count(DISTINCT user_id) FILTER (WHERE by_member) AS authors,
+             count(*) FILTER (WHERE by_member) AS inside, count(*) FILTER (WHERE NOT by_member) AS outside
+      FROM judged GROUP BY group_id)
+SELECT g.id AS group_id, coalesce(m.n, 0) AS members_ever, coalesce(j.authors, 0) AS posting_members,
+       CASE WHEN m.n > 0 THEN coalesce(j.authors, 0)::DOUBLE / m.n END AS participation,
+       coalesce(j.inside, 0) AS member_posts, coalesce(j.outside, 0) AS outsider_posts
+FROM (SELECT DISTINCT id FROM chat_groups) g LEFT JOIN m ON m.group_id = g.id LEFT JOIN j ON j.group_id = g.id
+"""
