@@ -8,7 +8,7 @@ folder under the session's shared checkpoint folder) and return their table read
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from vaultflow.operators import vault
 from vaultflow.plans.vault_jobs import DEFAULT_LOAD_DT
-from vaultflow.session import work_dir
+from vaultflow.session import WorkTables, work_dir
 from vaultflow.sources import delivery
 from vaultflow.sources import sinks
 from vaultflow.sources import tables as src
@@ -30,33 +30,40 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse or work_dir(spark, "warehouse")
 
 
-def refresh_staging(lines: DataFrame, staging_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse ``lines`` once, then replace the staging table and the reject table.
+def parse_once(lines: DataFrame, tables: WorkTables) -> DataFrame:
+    """The parsed lines, stored; the raw text is kept only on rejected lines."""
+    return tables.save(delivery.parse_lines(lines).select(
+        "file_name", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason", *GROUP_LOG_COLUMNS))
+
 
-    The parse is written in full to a staged folder before either table is touched, so a
-    failure while parsing leaves both tables as they were.  Staging is partitioned by the
+def replace_staging(parsed: DataFrame, staging_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the staging table and the reject table by stored parsed lines.
+
+    Both tables are complete before either is replaced.  Staging is partitioned by the
     event's calendar date.  Returns both tables read back.
     """
-    spark = lines.sparkSession
-    parsed_path = f"{staging_path.rstrip('/')}__parsed-{uuid.uuid4().hex}"
-    parsed = delivery.parse_lines(lines)
-    # the raw text is kept only where it is needed: on rejected lines
-    parsed = parsed.select("file_name", "line_no",
-                           F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-                           "reason", *GROUP_LOG_COLUMNS)
-    parsed.write.mode("errorifexists").parquet(parsed_path)
-    done = spark.read.schema(parsed.schema).parquet(parsed_path)
-    accepted = delivery.accepted_rows(done).withColumn(STAGING_PARTITION, F.col("datetime").cast("date"))
-    rejected = delivery.rejected_lines(done)
-    # both tables are complete before either is replaced
+    spark = parsed.sparkSession
+    accepted = delivery.accepted_rows(parsed).withColumn(STAGING_PARTITION, F.col("datetime").cast("date"))
+    rejected = delivery.rejected_lines(parsed)
     new_staging = sinks.stage_table(accepted, staging_path, partition_by=[STAGING_PARTITION])
     new_rejects = sinks.stage_table(rejected, rejects_path)
     sinks.swap_in(spark, new_staging, staging_path)
     sinks.swap_in(spark, new_rejects, rejects_path)
-    staged = spark.read.schema(accepted.schema).parquet(staging_path)
-    rejects = spark.read.schema(rejected.schema).parquet(rejects_path)
-    sinks.remove_own_folder(spark, parsed_path)
-    return staged, rejects
+    return (spark.read.schema(accepted.schema).parquet(staging_path),
+            spark.read.schema(rejected.schema).parquet(rejects_path))
+
+
+def refresh_staging(lines: DataFrame, staging_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse ``lines`` once, then replace the staging table and the reject table.
+
+    A failure while parsing leaves both tables as they were.
+    """
+    tables = WorkTables(lines.sparkSession, "parsed-lines")
+    parsed = parse_once(lines, tables)
+    out = replace_staging(parsed, staging_path, rejects_path)
+    tables.drop(parsed)
+    return out
 
 
 def stage_group_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -124,16 +131,29 @@ def refresh_vault_tables(lines: DataFrame, users: DataFrame, groups: DataFrame,
 
     ``lines`` is ``(file_name, line_no, line)`` from the line table or from raw files
     (:func:`vaultflow.sources.delivery.read_delivered_lines`); ``users`` and ``groups``
-    are the registries with an ``id`` column.  Order: create missing tables; parse and
-    replace staging and rejects; rebuild the link from the new staging rows, then the
-    satellite.  Every step replaces its table from a fully computed result, so rerunning
-    after a stop at any point ends with the same tables.  Returns each table's row count.
+    are the registries with an ``id`` column.  Returns each table's row count.
     """
     spark = lines.sparkSession
+    tables = WorkTables(spark, "parsed-lines")
+    parsed = parse_once(lines, tables)
+    paths = rebuild_from_parsed(parsed, users, groups, warehouse, load_dt)
+    tables.drop(parsed)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
+        for name, p in paths.items()])
+
+
+def rebuild_from_parsed(parsed: DataFrame, users: DataFrame, groups: DataFrame, warehouse: str,
+                        load_dt=DEFAULT_LOAD_DT) -> dict[str, str]:
+    """Replace staging and rejects, then the link and the satellite; returns the tables' paths.
+
+    Missing tables are created first.  Every step replaces its table from a fully computed
+    result, so rerunning after a stop at any point ends with the same tables.
+    """
     paths = {name: f"{warehouse}/{name}" for name in
              ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")}
-    create_vault_tables(spark, paths)
-    staged, _ = refresh_staging(lines, paths["group_log"], paths["group_log_rej"])
+    create_vault_tables(parsed.sparkSession, paths)
+    staged, _ = replace_staging(parsed, paths["group_log"], paths["group_log_rej"])
     known_users = users.select(F.col("id").alias("user_id"))
     known_groups = groups.select(F.col("id").alias("group_id"))
     events = staged.select(*GROUP_LOG_COLUMNS)
@@ -141,13 +161,7 @@ def refresh_vault_tables(lines: DataFrame, users: DataFrame, groups: DataFrame,
                        paths["l_user_group_activity"])
     sinks.full_refresh(vault.load_satellite_auth_history(events, known_users, known_groups, load_dt),
                        paths["s_auth_history"])
-    counts = [spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("table_name"),
-                                                             F.col("count").alias("row_count"))
-              for name, p in paths.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return paths
 
 
 def refresh_vault(spark: SparkSession, tables_dir: str, warehouse: str | None = None,

@@ -105,7 +105,7 @@ def read_delivered_lines(spark: SparkSession, uri: str) -> DataFrame:
     UTF-8 stay in their line, where :func:`parse_lines` rejects them.
     """
     split = ["file_name", "block"]
-    lines = spark.read.option("lineSep", "\n").text(uri).select(
+    lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(uri).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
