@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultflow.plans import ingest_jobs, membership_jobs, vault_jobs
+from vaultflow.sources.tables import GROUP_LOG_SCHEMA
 from vaultflow.streaming import jobs as sj
 from vaultflow.streaming import sinks
 from vaultflow.streaming.sources import delivered_file_stream, folder_stream
@@ -131,3 +132,23 @@ def test_landing_files_stream_into_staging_and_rejects(spark, scratch):
     got_rej = sorted((r.line_no, r.reason) for r in spark.read.parquet(rejects).collect())
     assert got_rej == [(1, "malformed"), (2, "null_required"), (3, "malformed")]
     assert len(sinks.batch_ids(spark, staging)) == 3
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_streams_go_on_where_they_ended(spark, data_root, scratch, job, sql):
+    """The table is a folder of part files; half of them arrive after the first run."""
+    name = {"stream_stage_group_log": "group_log_lines", "stream_group_post_counts": "dialogs"}.get(
+        job.__name__, "group_log")
+    table = spark.read.parquet(f"{data_root}/odd/{name}.parquet").withColumn("_late", F.rand(3) < 0.5).cache()
+    for late in (False, True):
+        table.filter(F.col("_late") == late).drop("_late").repartition(3).write.mode("append").parquet(
+            f"{scratch}/tables/{name}.parquet")
+        out = job(spark, f"{scratch}/tables", folder=f"{scratch}/run")
+    table.unpersist()
+    assert_same(out, duck(f"{data_root}/odd"), sql)
+
+
+def test_stream_without_rows_gives_an_empty_table(spark, scratch):
+    spark.createDataFrame([], GROUP_LOG_SCHEMA).write.parquet(f"{scratch}/group_log.parquet")
+    assert sj.stream_current_membership(spark, scratch).count() == 0
+    assert sj.stream_dedup_group_log(spark, scratch).count() == 0

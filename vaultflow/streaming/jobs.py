@@ -68,18 +68,18 @@ def start_hourly_event_counts(events: DataFrame, sink: str, checkpoint: str,
     return _start(counts, "update", handle, checkpoint, available_now)
 
 
-def start_group_post_counts(messages: DataFrame, sink: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Running distinct posts and authors per group; redelivered messages count once."""
+def start_author_post_counts(messages: DataFrame, sink: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Running distinct posts per group and author; redelivered messages count once.
+
+    The state holds one small row per group and author, however large a group is.
+    """
     posts = messages.filter(F.col("message_group").isNotNull()) \
         .select("message_id", "message_group", "message_from").dropDuplicates(["message_id"])
-    counts = posts.groupBy("message_group").agg(
-        F.count("*").alias("messages"), F.collect_set("message_from").alias("authors_set"))
+    counts = posts.groupBy("message_group", "message_from").agg(F.count("*").alias("messages"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("message_group", "messages", F.size("authors_set").cast("bigint").alias("authors"),
-                           F.lit(sinks.UPSERT).alias(sinks.OP_COL))
-        sinks.write_batch(out, sink, batch_id)
+        sinks.write_batch(batch.withColumn(sinks.OP_COL, F.lit(sinks.UPSERT)), sink, batch_id)
     return _start(counts, "update", handle, checkpoint, available_now)
 
 
@@ -165,52 +165,58 @@ def start_user_message_link(messages: DataFrame, h_users: DataFrame, sink: str,
 
 # ---------------------------------------------------------------- runs over a folder of tables
 
-def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = work_dir(spark, job)
+# ``folder`` keeps a job's output and checkpoint: a later run with the same folder goes on where
+# the last one ended.  Without it every run starts anew.
+
+def _paths(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    base = folder or work_dir(spark, job)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def stream_stage_group_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_stage_group_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stage delivered lines as a stream; returns the staging rows appended."""
-    base = work_dir(spark, "stream_stage_group_log")
+    base = folder or work_dir(spark, "stream_stage_group_log")
     q = start_stage_lines(table_stream(spark, tables_dir, src.GROUP_LOG_LINES),
                           f"{base}/group_log", f"{base}/group_log_rej", f"{base}/checkpoint")
     q.awaitTermination()
     return sinks.read_appended(spark, f"{base}/group_log", GROUP_LOG_COLUMNS)
 
 
-def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly event counts maintained by a stream over the staging log."""
-    sink, ck = _paths(spark, "stream_hourly_event_counts")
+    sink, ck = _paths(spark, "stream_hourly_event_counts", folder)
     start_hourly_event_counts(table_stream(spark, tables_dir, src.GROUP_LOG), sink, ck).awaitTermination()
     return sinks.read_latest(spark, sink, ["window_start", "event"], ["window_start", "event", "rows"])
 
 
-def stream_dedup_group_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_group_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Each distinct staged row once, from a stream that may repeat rows."""
-    sink, ck = _paths(spark, "stream_dedup_group_log")
+    sink, ck = _paths(spark, "stream_dedup_group_log", folder)
     start_dedup(table_stream(spark, tables_dir, src.GROUP_LOG), sink, ck).awaitTermination()
     return sinks.read_appended(spark, sink, GROUP_LOG_COLUMNS)
 
 
-def stream_current_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_membership(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Current group membership maintained from a stream of out-of-order events."""
-    sink, ck = _paths(spark, "stream_current_membership")
+    sink, ck = _paths(spark, "stream_current_membership", folder)
     start_current_membership(table_stream(spark, tables_dir, src.GROUP_LOG), sink, ck).awaitTermination()
     return sinks.read_latest(spark, sink, ["group_id", "user_id"],
                              ["group_id", "user_id", "joined_at", "invited_by"])
 
 
-def stream_group_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_group_post_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running post and author counts per group from a message stream."""
-    sink, ck = _paths(spark, "stream_group_post_counts")
-    start_group_post_counts(table_stream(spark, tables_dir, src.DIALOGS), sink, ck).awaitTermination()
-    return sinks.read_latest(spark, sink, ["message_group"], ["message_group", "messages", "authors"])
+    sink, ck = _paths(spark, "stream_group_post_counts", folder)
+    start_author_post_counts(table_stream(spark, tables_dir, src.DIALOGS), sink, ck).awaitTermination()
+    per_author = sinks.read_latest(spark, sink, ["message_group", "message_from"],
+                                   ["message_group", "message_from", "messages"])
+    return per_author.groupBy("message_group").agg(
+        F.sum("messages").alias("messages"), F.count("message_from").alias("authors"))
 
 
-def stream_link_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_link_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The user-group link kept current by a stream over the staging log."""
-    sink, ck = _paths(spark, "stream_link_upsert")
+    sink, ck = _paths(spark, "stream_link_upsert", folder)
     h_users = vault.load_hub_users(src.chat_users(spark, tables_dir))
     h_groups = vault.load_hub_groups(src.chat_groups(spark, tables_dir))
     start_link_upsert(table_stream(spark, tables_dir, src.GROUP_LOG), h_users, h_groups, sink, ck) \
@@ -218,9 +224,9 @@ def stream_link_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_appended(spark, sink, vault.LINK_COLUMNS)
 
 
-def stream_user_message_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_message_link(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The user-message link kept current by a stream over arriving messages."""
-    sink, ck = _paths(spark, "stream_user_message_link")
+    sink, ck = _paths(spark, "stream_user_message_link", folder)
     h_users = vault.load_hub_users(src.chat_users(spark, tables_dir))
     start_user_message_link(table_stream(spark, tables_dir, src.DIALOGS), h_users, sink, ck) \
         .awaitTermination()

@@ -1,7 +1,6 @@
 """Idempotent micro-batch sinks for ``foreachBatch``.
 
-Every micro-batch writes its rows into its own storage partition ``_batch=<id>`` with
-dynamic partition overwrite.  A batch replayed after a failure rewrites exactly its own
+Every micro-batch writes its rows into its own storage partition ``_batch=<id>``.  A batch replayed after a failure rewrites exactly its own
 partition, so a restart neither loses nor doubles rows; together with the source and
 state checkpoints this gives exactly-once tables without a transactional table format.
 
@@ -23,10 +22,11 @@ DELETE = "delete"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``_batch=batch_id`` of the table at ``path`` with ``df``."""
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(path))
+    """Replace partition ``_batch=batch_id`` of the table at ``path`` with ``df``.
+
+    A batch without rows leaves a file with its columns, so the table can be read from the start.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
 def read_appended(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
