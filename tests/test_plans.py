@@ -37,7 +37,7 @@ def test_plan_has_no_python_and_no_pair_explosion(spark, data_root, job):
 def test_report_cohort_reaches_the_log_scan(spark, data_root):
     plan = plan_of(vault_jobs.group_conversion_report(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "group_log.parquet" in line]
-    assert scans and all("In(group_id," in line for line in scans), scans
+    assert len(scans) == 1 and "In(group_id," in scans[0], scans
 
 
 def test_scans_read_only_needed_columns(spark, data_root):

@@ -72,8 +72,8 @@ def _restart_run(spark, scratch, schema, files, start, sink_name):
 def test_membership_stream_survives_restart(spark, data_root, scratch):
     schema, files = _split_input(spark, data_root, scratch, "group_log", 6)
     sink = _restart_run(spark, scratch, schema, files, sj.start_current_membership, "members")
-    got = sinks.read_latest(spark, sink, ["group_id", "user_id"], ["group_id", "user_id", "joined_at", "invited_by"])
-    assert_same(got, duck(f"{data_root}/sf0.01"), membership_jobs.CURRENT_GROUP_MEMBERSHIP_SQL)
+    assert_same(sj.read_current_membership(spark, sink), duck(f"{data_root}/sf0.01"),
+                membership_jobs.CURRENT_GROUP_MEMBERSHIP_SQL)
 
 
 def test_dedup_and_counts_survive_restart(spark, data_root, scratch):

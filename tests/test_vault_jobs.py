@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key
+from vaultflow.operators import conversion
 from vaultflow.plans import vault_jobs as vj
 from tests.sql_compare import assert_same, duck
 
@@ -29,6 +30,12 @@ def test_job_matches_sql(spark, data_root, scale, job, sql, ordered):
     assert_same(job(spark, folder), duck(folder), sql, ordered=ordered)
 
 
+def test_report_from_vault_tables_matches_sql(spark, data_root):
+    v = vj.build_vault(spark, f"{data_root}/odd")
+    report = conversion.group_conversion_report(v.h_groups, v.link, v.satellite, v.user_message)
+    assert_same(report, duck(f"{data_root}/odd"), vj.GROUP_CONVERSION_REPORT_SQL, ordered=True)
+
+
 def test_hash_key_known_values(spark):
     row = spark.range(1).select(
         hash_key(F.lit(1)).alias("a"), hash_key(F.lit(10)).alias("b"),

@@ -5,10 +5,10 @@ message, anywhere; the denominator counts distinct users with at least one satel
 whose event is exactly ``'add'`` (leaving later does not remove them).  So the ratio can
 exceed 1.  Groups missing either count vanish from the result.
 
-Plan shape: the cohort (at most ``k`` rows) restricts the link first (broadcast); the
-satellite's ``'add'`` rows meet only that restricted link, and message authors are
-reduced to distinct users before the semi join, so no message fans out over
-memberships.  Every distinct count runs as a two-phase (map-side partial) aggregate.
+There are two ways to the same counts.  :func:`group_conversion_report` reads stored vault
+tables: the cohort (at most ``k`` rows) restricts the link first, and message authors are
+reduced to distinct users before the semi join, so no message fans out over memberships.
+:func:`membership_flags` starts from the event log and reads it once.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultflow.functions.keys import hash_key
 from vaultflow.functions.scalars import conversion_ratio
-from vaultflow.operators.vault import filter_event, link_history
+from vaultflow.operators.vault import filter_event, link_history, resolve_known
 
 REPORT_COLUMNS = ("hk_group_id", "cnt_added_users", "cnt_users_in_group_with_messages",
                   "group_conversion")
@@ -105,35 +106,40 @@ def group_conversion_report(h_groups: DataFrame, link: DataFrame, satellite: Dat
     return order_by_conversion(report.select(*REPORT_COLUMNS))
 
 
-def per_group_conversion_counts(h_groups: DataFrame, link: DataFrame, satellite: DataFrame,
-                                user_message: DataFrame) -> DataFrame:
-    """Both counts for every hub group, 0 where a group has none (no cohort restriction)."""
-    added = added_users_per_group(satellite, link)
-    messaging = messaging_users_per_group(members_with_messages(link, user_message))
-    groups = h_groups.select("group_id", "hk_group_id", "registration_dt")
-    return (groups.join(added, "hk_group_id", "left").join(messaging, "hk_group_id", "left")
-            .fillna(0, ["cnt_added_users", "cnt_users_in_group_with_messages"]))
+def membership_flags(events: DataFrame, h_users: DataFrame, h_groups: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per known user and group that share any event, straight from the event log.
+
+    ``added`` tells whether one of the events is exactly ``'add'``, and ``writes`` whether the
+    user wrote any message.  The log is read once and reduced to pairs before any join.
+    """
+    pairs = events.groupBy("group_id", "user_id").agg(
+        F.coalesce(F.bool_or(F.col("event") == "add"), F.lit(False)).alias("added"))
+    authors = messages.select(F.col("message_from").alias("user_id")).distinct().withColumn("wrote", F.lit(True))
+    return (resolve_known(pairs, h_users, h_groups).join(authors, "user_id", "left")
+            .select("group_id", "user_id", "added", F.col("wrote").isNotNull().alias("writes")))
+
+
+def conversion_counts(flags: DataFrame) -> DataFrame:
+    """Added and writing users per group."""
+    return flags.groupBy("group_id").agg(
+        F.count_if("added").alias("cnt_added_users"),
+        F.count_if("writes").alias("cnt_users_in_group_with_messages"))
 
 
-def group_conversion_all_groups(h_groups: DataFrame, link: DataFrame, satellite: DataFrame,
-                                user_message: DataFrame) -> DataFrame:
+def group_conversion_all_groups(counts: DataFrame) -> DataFrame:
     """Conversion of every group that has both counts above zero."""
-    counts = per_group_conversion_counts(h_groups, link, satellite, user_message)
     both = counts.filter((F.col("cnt_added_users") > 0) & (F.col("cnt_users_in_group_with_messages") > 0))
     return both.select(
-        "group_id", "hk_group_id", "cnt_added_users", "cnt_users_in_group_with_messages",
+        "group_id", hash_key("group_id").alias("hk_group_id"), "cnt_added_users", "cnt_users_in_group_with_messages",
         conversion_ratio("cnt_users_in_group_with_messages", "cnt_added_users").alias("group_conversion"))
 
 
-def group_conversion_by_registration_month(h_groups: DataFrame, link: DataFrame, satellite: DataFrame,
-                                           user_message: DataFrame) -> DataFrame:
-    """Conversion pooled over the groups registered in each month."""
-    counts = per_group_conversion_counts(h_groups, link, satellite, user_message) \
-        .filter(F.col("registration_dt").isNotNull())
-    monthly = counts.groupBy(F.trunc(F.col("registration_dt").cast("date"), "month")
-                             .alias("registration_month")).agg(
+def group_conversion_by_registration_month(h_groups: DataFrame, counts: DataFrame) -> DataFrame:
+    """Conversion pooled over the groups registered in each month; groups without events count as empty."""
+    monthly = (h_groups.filter(F.col("registration_dt").isNotNull()).join(counts, "group_id", "left")
+               .groupBy(F.trunc(F.col("registration_dt").cast("date"), "month").alias("registration_month")).agg(
         F.count("*").alias("groups"),
-        F.sum("cnt_added_users").cast("bigint").alias("added_users"),
-        F.sum("cnt_users_in_group_with_messages").cast("bigint").alias("messaging_users"))
+        F.coalesce(F.sum("cnt_added_users"), F.lit(0)).alias("added_users"),
+        F.coalesce(F.sum("cnt_users_in_group_with_messages"), F.lit(0)).alias("messaging_users")))
     return monthly.filter(F.col("added_users") > 0).withColumn(
         "conversion", conversion_ratio("messaging_users", "added_users"))

@@ -180,34 +180,34 @@ def oldest_groups(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return conv.oldest_groups(build_vault(spark, tables_dir).h_groups, k)
 
 
+def _conversion_counts(spark: SparkSession, tables_dir: str, group_ids: list[int] | None = None) -> DataFrame:
+    events = src.group_log(spark, tables_dir)
+    if group_ids is not None:
+        events = events.filter(F.col("group_id").isin(group_ids))
+    users, groups = known_ids(spark, tables_dir)
+    return conv.conversion_counts(conv.membership_flags(events, users, groups, src.dialogs(spark, tables_dir)))
+
+
 def group_conversion_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Conversion of the ``k`` oldest groups, highest first (the flagship report).
 
     The cohort is at most ``k`` ids, so it is fetched first and pushed into the log scan
-    as an ``IN`` filter (Parquet row groups outside it are skipped); link and satellite
-    are then derived for the cohort's groups only.  Hash keys would otherwise hide the
-    group from the optimizer.
+    as an ``IN`` filter (Parquet row groups outside it are skipped).
     """
-    v = build_vault(spark, tables_dir)
-    cohort_ids = [r.group_id for r in conv.oldest_groups(v.h_groups, k).select("group_id").collect()]
-    events = src.group_log(spark, tables_dir).filter(F.col("group_id").isin(cohort_ids))
-    users, groups = known_ids(spark, tables_dir)
-    link = vault.load_link_user_group_activity(events, users, groups, DEFAULT_LOAD_DT)
-    satellite = vault.load_satellite_auth_history(events, users, groups, DEFAULT_LOAD_DT)
-    report = conv.group_conversion(link, satellite, v.user_message)
-    return conv.order_by_conversion(report.select(*conv.REPORT_COLUMNS))
+    cohort = oldest_groups(spark, tables_dir, k).select("group_id").collect()
+    counts = _conversion_counts(spark, tables_dir, [r.group_id for r in cohort])
+    return conv.order_by_conversion(conv.group_conversion_all_groups(counts).select(*conv.REPORT_COLUMNS))
 
 
 def group_conversion_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion of every group with both counts above zero."""
-    v = build_vault(spark, tables_dir)
-    return conv.group_conversion_all_groups(v.h_groups, v.link, v.satellite, v.user_message)
+    return conv.group_conversion_all_groups(_conversion_counts(spark, tables_dir))
 
 
 def group_conversion_by_registration_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion pooled by the groups' registration month."""
-    v = build_vault(spark, tables_dir)
-    return conv.group_conversion_by_registration_month(v.h_groups, v.link, v.satellite, v.user_message)
+    h_groups = vault.load_hub_groups(src.chat_groups(spark, tables_dir))
+    return conv.group_conversion_by_registration_month(h_groups, _conversion_counts(spark, tables_dir))
 
 
 def export_group_conversion_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -219,7 +219,8 @@ def export_group_conversion_csv(spark: SparkSession, tables_dir: str, out_dir: s
     """
     report = group_conversion_report(spark, tables_dir, k)
     path = out_dir or f"{work_dir(spark, 'export')}/group_conversion"
-    (report.coalesce(1).write.mode("overwrite").option("header", True).csv(path))
+    in_order = report.repartition(1).sortWithinPartitions(F.desc("group_conversion"), "hk_group_id")
+    in_order.write.mode("overwrite").option("header", True).csv(path)
     schema = ("hk_group_id BIGINT, cnt_added_users BIGINT, cnt_users_in_group_with_messages BIGINT, "
               "group_conversion DOUBLE")
     return spark.read.option("header", True).schema(schema).csv(path)

@@ -7,7 +7,7 @@ streaming DataFrame and return the running query; the ``stream_*`` jobs run one
 folder of tables to completion (``availableNow``) and return the resulting table.
 
 State is kept without a watermark wherever late or repeated rows may arrive at any time
-(deduplication keys, hourly counts, per-pair membership), so no row is dropped as late;
+(deduplication keys, hourly counts), so no row is dropped as late;
 with the RocksDB state store provider this state lives on executor disks and in the
 checkpoint, not in memory.
 """
@@ -96,35 +96,48 @@ def start_dedup(events: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 # ---------------------------------------------------------------- membership
 
+def _stays(events: DataFrame) -> DataFrame:
+    """Per group and user the latest leave, and the enters after it with their inviters.
+
+    ``events`` has ``left_at`` and ``enters`` (an array) per row.  Enters up to the latest leave
+    no longer matter, whatever arrives afterwards, and are forgotten.
+    """
+    merged = events.groupBy("group_id", "user_id").agg(
+        F.max("left_at").alias("left_at"), F.array_distinct(F.flatten(F.collect_set("enters"))).alias("enters"))
+    return merged.withColumn("enters", F.filter(
+        "enters", lambda e: F.col("left_at").isNull() | (e["datetime"] > F.col("left_at"))))
+
+
 def start_current_membership(events: DataFrame, sink: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Keep current members per (group, user) from events arriving in any order.
+    """Note what each batch of events, in any order, says about memberships.
 
-    The state per pair is its latest leave time and the set of its enters (time and
-    inviter).  Membership after all events is then: the user is a member when some enter
-    is later than the latest leave (a leave at the same instant comes after the enter),
-    and the current spell began at the earliest such enter.  Each batch emits an upsert
-    or a delete for every pair it touched.
+    A batch writes one row for each group and user it touches, and the stream keeps no state.
+    :func:`read_current_membership` puts the rows together.
     """
     relevant = events.filter(F.col("event").isin(*ENTER_EVENTS, LEAVE_EVENT))
-    state = relevant.groupBy("group_id", "user_id").agg(
-        F.max(F.when(F.col("event") == LEAVE_EVENT, F.col("datetime"))).alias("last_leave"),
-        F.collect_set(F.when(F.col("event").isin(*ENTER_EVENTS),
-                             F.struct("datetime", "user_id_from"))).alias("enters"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        after = F.filter("enters", lambda e: F.col("last_leave").isNull()
-                         | (e["datetime"] > F.col("last_leave")))
-        staged = batch.select("group_id", "user_id", after.alias("after"))
-        joined = F.array_min(F.transform("after", lambda e: e["datetime"]))
-        cur = staged.withColumn("joined_at", joined)
-        invited = F.array_min(F.transform(
-            F.filter("after", lambda e: e["datetime"] == F.col("joined_at")), lambda e: e["user_id_from"]))
-        out = cur.select("group_id", "user_id", "joined_at", invited.alias("invited_by"),
-                         F.when(F.col("joined_at").isNotNull(), F.lit(sinks.UPSERT))
-                         .otherwise(F.lit(sinks.DELETE)).alias(sinks.OP_COL))
-        sinks.write_batch(out, sink, batch_id)
-    return _start(state, "update", handle, checkpoint, available_now)
+        enter = F.struct("datetime", "user_id_from")
+        rows = batch.select("group_id", "user_id",
+                            F.when(F.col("event") == LEAVE_EVENT, F.col("datetime")).alias("left_at"),
+                            F.when(F.col("event") != LEAVE_EVENT, F.array(enter)).alias("enters"))
+        sinks.write_batch(_stays(rows), sink, batch_id)
+    return _start(relevant, "append", handle, checkpoint, available_now)
+
+
+def read_current_membership(spark: SparkSession, sink: str) -> DataFrame:
+    """``(group_id, user_id, joined_at, invited_by)`` of all current members.
+
+    A user is a member if some enter is later than the latest leave (a leave at the same
+    instant comes after the enter), since the earliest such enter.
+    """
+    first = F.array_min("enters")  # the earliest enter
+    same_time = F.filter("enters", lambda e: e["datetime"] == first["datetime"])
+    return (_stays(sinks.read_appended(spark, sink, ["group_id", "user_id", "left_at", "enters"]))
+            .filter(F.size("enters") > 0)
+            .select("group_id", "user_id", first["datetime"].alias("joined_at"),
+                    F.array_min(F.transform(same_time, lambda e: e["user_id_from"])).alias("invited_by")))
 
 
 # ---------------------------------------------------------------- vault links
@@ -200,8 +213,7 @@ def stream_current_membership(spark: SparkSession, tables_dir: str, folder: str
     """Current group membership maintained from a stream of out-of-order events."""
     sink, ck = _paths(spark, "stream_current_membership", folder)
     start_current_membership(table_stream(spark, tables_dir, src.GROUP_LOG), sink, ck).awaitTermination()
-    return sinks.read_latest(spark, sink, ["group_id", "user_id"],
-                             ["group_id", "user_id", "joined_at", "invited_by"])
+    return read_current_membership(spark, sink)
 
 
 def stream_group_post_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
