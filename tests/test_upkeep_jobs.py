@@ -3,8 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sql_compare import assert_same, duck
+from vaultflow.plans import daily_jobs as dj
 from vaultflow.plans import upkeep_jobs as uj
 from vaultflow.plans import vault_jobs as vj
+from vaultflow.sources import delivery
+from vaultflow.sources import tables as src
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -40,3 +43,25 @@ def test_erased_users_leave_no_trace_and_a_rerun_changes_nothing(spark, data_roo
     assert left.count() == before - first["s_auth_history"].rows_removed
     again = uj.erase_users(spark, scratch, requests).collect()
     assert all(r.rows_removed == r.rows_changed == 0 for r in again) and len(again) == 4
+
+
+def test_daily_loads_go_on_after_an_erasure(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    lines, users, groups = (read(spark, folder) for read in (src.group_log_lines, src.chat_users, src.chat_groups))
+    delivered = delivery.delivery_date("file_name")
+    days = sorted(r[0] for r in lines.select(delivered).distinct().collect() if r[0])[-20:]  # each costs a file
+    lines, middle = lines.filter(delivered >= days[0]), len(days) // 2
+    vj.load_hub_users(spark, folder, scratch)
+    vj.load_link_user_message(spark, folder, scratch)
+    dj.load_deliveries(lines, users, groups, scratch, last=days[middle - 1])
+    history = spark.read.parquet(f"{scratch}/s_auth_history")
+    gone = delivery.parse_lines(lines).filter("reason IS NULL").select("user_id").distinct().orderBy("user_id").limit(5)
+    uj.erase_users(spark, scratch, gone)
+    assert spark.read.parquet(f"{scratch}/s_auth_history").columns == history.columns
+    left = users.join(gone, users.id == gone.user_id, "left_anti")
+    dj.load_deliveries(lines, left, groups, scratch, first=days[middle])
+    dj.load_deliveries(lines, left, groups, f"{scratch}/once")
+    for table in ("l_user_group_activity", "s_auth_history"):
+        keys = [spark.read.parquet(f"{at}/{table}").select("hk_l_user_group_activity", "load_date")
+                for at in (scratch, f"{scratch}/once")]
+        assert sorted(keys[0].collect()) == sorted(keys[1].collect()) != []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key, hash_key_sql, wide_key, wide_key_sql
 from vaultflow.operators import vault
+from vaultflow.plans.daily_jobs import LOAD_DATE
 from vaultflow.plans.vault_jobs import _VAULT_CTES, DEFAULT_LOAD_DT, known_ids
 from vaultflow.session import work_dir
 from vaultflow.sources import sinks
@@ -70,6 +71,11 @@ def widen_vault_keys(spark: SparkSession, tables_dir: str, warehouse: str | None
         for name, key in keys.items()])
 
 
+def _stored_by(table: DataFrame) -> list[str]:
+    """The storage partitions of a vault table: daily loads keep link and satellite by load date."""
+    return [c for c in table.columns if c == LOAD_DATE]
+
+
 def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> DataFrame:
     """Remove the users in ``requests`` (``user_id``) from a stored vault and report per table.
 
@@ -91,7 +97,7 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
         "user_id_from", F.when(F.col("_erased").isNull(), F.col("user_id_from"))).select(old["s_auth_history"].columns)
 
     changed = history.filter("_erased").count()
-    staged = {name: sinks.stage_table(kept[name], f"{warehouse}/{name}") for name in names}
+    staged = {name: sinks.stage_table(kept[name], f"{warehouse}/{name}", _stored_by(old[name])) for name in names}
     report = []
     for name in names:
         before, after = old[name].count(), spark.read.schema(old[name].schema).parquet(staged[name]).count()
