@@ -12,7 +12,7 @@ from vaultflow.operators.sketches import bernoulli_sample
 from vaultflow.operators.vault import load_dt_column
 from vaultflow.plans import ingest_jobs, vault_jobs
 from vaultflow.sources import delivery
-from vaultflow.sources.tables import GROUP_LOG_LINES_SCHEMA
+from vaultflow.sources.tables import GROUP_LOG_LINES_SCHEMA, chat_groups, chat_users
 from vaultflow.streaming import jobs as streaming_jobs
 
 
@@ -23,12 +23,25 @@ def test_second_incremental_load_appends_nothing(spark, data_root, scratch):
         assert load(spark, folder, scratch).count() == 0
 
 
-def test_delivery_of_headers_only(spark, scratch):
+def test_delivery_of_headers_only(spark, data_root, scratch):
     header = "group_id,user_id,user_id_from,event,datetime"
     spark.createDataFrame([("dt=2024-05-01/a.csv", 1, header)], GROUP_LOG_LINES_SCHEMA) \
         .write.parquet(f"{scratch}/in/group_log_lines.parquet")
     assert ingest_jobs.stage_group_log(spark, f"{scratch}/in", f"{scratch}/dwh").count() == 0
     assert ingest_jobs.quarantine_group_log_rejects(spark, f"{scratch}/in", f"{scratch}/dwh").count() == 1
+    lines = spark.read.parquet(f"{scratch}/in/group_log_lines.parquet")
+    users, groups = (read(spark, f"{data_root}/odd") for read in (chat_users, chat_groups))
+    for _ in range(2):
+        report = ingest_jobs.refresh_vault_tables(lines, users, groups, f"{scratch}/dwh")
+        assert {r.table_name: r.row_count for r in report.collect()} == {
+            "group_log": 0, "group_log_rej": 1, "l_user_group_activity": 0, "s_auth_history": 0}
+
+
+def test_new_vault_tables_can_be_read(spark, scratch):
+    paths = {name: f"{scratch}/{name}" for name in ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")}
+    assert ingest_jobs.create_vault_tables(spark, paths) == list(paths)
+    assert ingest_jobs.create_vault_tables(spark, paths) == []
+    assert all(spark.read.parquet(path).count() == 0 for path in paths.values())
 
 
 def test_raw_files_read_in_splits(spark, tmp_path):

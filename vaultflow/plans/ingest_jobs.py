@@ -175,24 +175,17 @@ def create_vault_tables(spark: SparkSession, paths: dict[str, str]) -> list[str]
     """Create each missing table of the refresh with its declared schema; idempotent."""
     ts, s, b = T.TimestampNTZType(), T.StringType(), T.LongType()
     schemas = {
-        "group_log": (T.StructType(GROUP_LOG_SCHEMA.fields + [T.StructField(STAGING_PARTITION, T.DateType())]),
-                      [STAGING_PARTITION]),
-        "group_log_rej": (T.StructType([T.StructField("file_name", s), T.StructField("line_no", b),
-                                        T.StructField("raw_line", s), T.StructField("reason", s)]), None),
-        "l_user_group_activity": (T.StructType([T.StructField(c, b) for c in vault.LINK_COLUMNS[:3]]
-                                               + [T.StructField("load_dt", ts), T.StructField("load_src", s)]),
-                                  None),
-        "s_auth_history": (T.StructType([T.StructField("hk_l_user_group_activity", b),
-                                         T.StructField("user_id_from", b), T.StructField("event", s),
-                                         T.StructField("event_dt", ts), T.StructField("load_dt", ts),
-                                         T.StructField("load_src", s)]), None),
+        "group_log": T.StructType(GROUP_LOG_SCHEMA.fields + [T.StructField(STAGING_PARTITION, T.DateType())]),
+        "group_log_rej": T.StructType([T.StructField("file_name", s), T.StructField("line_no", b),
+                                       T.StructField("raw_line", s), T.StructField("reason", s)]),
+        "l_user_group_activity": T.StructType([T.StructField(c, b) for c in vault.LINK_COLUMNS[:3]]
+                                              + [T.StructField("load_dt", ts), T.StructField("load_src", s)]),
+        "s_auth_history": T.StructType([T.StructField("hk_l_user_group_activity", b),
+                                        T.StructField("user_id_from", b), T.StructField("event", s),
+                                        T.StructField("event_dt", ts), T.StructField("load_dt", ts),
+                                        T.StructField("load_src", s)]),
     }
-    created = []
-    for name, path in paths.items():
-        schema, parts = schemas[name]
-        if sinks.create_table(spark, path, schema, parts):
-            created.append(name)
-    return created
+    return [name for name, path in paths.items() if sinks.create_table(spark, path, schemas[name])]
 
 
 # ---------------------------------------------------------------- the same results in SQL

@@ -48,15 +48,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None) -> bool:
-    """Create an empty Parquet table at ``path`` unless one exists; True when created."""
+def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Create an empty Parquet table at ``path`` unless one exists; True when created.
+
+    One file without rows holds all columns, so the table can be read at once.  Storage
+    partitions may be added beside it.
+    """
     if path_exists(spark, path):
         return False
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return True
 
 
@@ -77,6 +77,11 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staged)
+    if partition_by:
+        fs, partitions = _hadoop_path(df.sparkSession, f"{staged}/*=*")
+        if not fs.globStatus(partitions):
+            # a partitioned write of no rows leaves no file to read the columns from
+            df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(staged)
     return staged
 
 
