@@ -17,13 +17,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for (adaptive execution with
-    skew splitting and coalescing, static partition overwrite, no web UI)."""
+    skew splitting and coalescing, static partition overwrite, removal of checkpoints that
+    nothing refers to any more, no web UI)."""
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder

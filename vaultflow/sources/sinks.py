@@ -56,7 +56,7 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """
     if path_exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").parquet(path)
     return True
 
 
@@ -81,7 +81,7 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         fs, partitions = _hadoop_path(df.sparkSession, f"{staged}/*=*")
         if not fs.globStatus(partitions):
             # a partitioned write of no rows leaves no file to read the columns from
-            df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(staged)
+            df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(staged)
     return staged
 
 
