@@ -41,3 +41,13 @@ def test_daily_loads_equal_one_run_and_repeat_safely(spark, scratch):
     assert stored(spark, f"{scratch}/daily") == want
     with pytest.raises(ValueError):
         dj.load_deliveries(lines, users, groups, f"{scratch}/once", day[1], day[3])
+
+
+def test_daily_loads_go_on_when_no_event_is_held(spark, scratch):
+    # made-up deliveries of a user who is known from the start
+    rows = [(f"dt=2024-05-0{d}/a", 1, f"10,1,,add,2024-05-0{d} 01:00:00") for d in (1, 2)]
+    lines = spark.createDataFrame(rows, src.GROUP_LOG_LINES_SCHEMA)
+    known = [spark.createDataFrame([(i, None)], "id bigint, registration_dt timestamp_ntz") for i in (1, 10)]
+    for day in (dt.date(2024, 5, 1), dt.date(2024, 5, 2)):
+        dj.load_deliveries(lines, *known, scratch, day, day)
+    assert [len(t) for t in stored(spark, scratch)] == [1, 2]

@@ -58,6 +58,8 @@ def test_daily_loads_go_on_after_an_erasure(spark, data_root, scratch):
     gone = delivery.parse_lines(lines).filter("reason IS NULL").select("user_id").distinct().orderBy("user_id").limit(5)
     uj.erase_users(spark, scratch, gone)
     assert spark.read.parquet(f"{scratch}/s_auth_history").columns == history.columns
+    held = spark.read.parquet(f"{scratch}/group_log_held")
+    assert held.join(gone, (held.user_id == gone.user_id) | (held.user_id_from == gone.user_id)).isEmpty()
     left = users.join(gone, users.id == gone.user_id, "left_anti")
     dj.load_deliveries(lines, left, groups, scratch, first=days[middle])
     dj.load_deliveries(lines, left, groups, f"{scratch}/once")

@@ -88,12 +88,9 @@ def group_conversion_trend(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 # ---------------------------------------------------------------- daily loads
 
-def _partition_values(spark: SparkSession, path: str, column: str, before: dt.date) -> list[dt.date]:
-    """Partitions of a table before a date: at most one row per calendar day."""
-    if not sinks.path_exists(spark, path):
-        return []
-    days = spark.read.parquet(path).select(F.col(column).cast("date").alias("d")).filter(F.col("d") < F.lit(before))
-    return [r.d for r in days.distinct().collect()]
+def _days_stored(spark: SparkSession, path: str, column: str, before: dt.date) -> list[dt.date]:
+    """Partitions of a table before a date, those without rows included."""
+    return [day for day in map(dt.date.fromisoformat, sinks.partition_values(spark, path, column)) if day < before]
 
 
 def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, warehouse: str,
@@ -120,8 +117,8 @@ def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, wareh
     loads = sorted(r.ready for r in dated.select("ready").distinct().collect())   # at most one per calendar day
     if not loads:
         return
-    states = _partition_values(spark, held_path, HELD_AT, loads[0])
-    loaded = _partition_values(spark, sat_path, LOAD_DATE, loads[0])
+    states = _days_stored(spark, held_path, HELD_AT, loads[0])
+    loaded = _days_stored(spark, sat_path, LOAD_DATE, loads[0])
     if loaded and max(loaded) > max(states, default=dt.date.min):
         raise ValueError(f"{loads[0]} lies within an earlier run; start where that run started")
 

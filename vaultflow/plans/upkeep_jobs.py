@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key, hash_key_sql, wide_key, wide_key_sql
 from vaultflow.operators import vault
-from vaultflow.plans.daily_jobs import LOAD_DATE
+from vaultflow.plans.daily_jobs import HELD_AT, LOAD_DATE
 from vaultflow.plans.vault_jobs import _VAULT_CTES, DEFAULT_LOAD_DT, known_ids
 from vaultflow.session import work_dir
 from vaultflow.sources import sinks
@@ -76,11 +76,25 @@ def _stored_by(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c == LOAD_DATE]
 
 
+def _stage_held_without(spark: SparkSession, path: str, gone: DataFrame) -> str:
+    """Stage the held-back events without the users of ``gone``, keeping days that become empty."""
+    held = spark.read.parquet(path)
+    erased = gone.select(F.col("user_id").alias("user_id_from"), F.lit(True).alias("_erased"))
+    kept = held.join(gone, "user_id", "left_anti").join(erased, "user_id_from", "left").withColumn(
+        "user_id_from", F.when(F.col("_erased").isNull(), F.col("user_id_from"))).select(held.columns)
+    staged = sinks.stage_table(kept, path, [HELD_AT])
+    empty = set(sinks.partition_values(spark, path, HELD_AT)) - set(sinks.partition_values(spark, staged, HELD_AT))
+    for day in empty:
+        sinks.create_table(spark, f"{staged}/{HELD_AT}={day}", held.drop(HELD_AT).schema)
+    return staged
+
+
 def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> DataFrame:
     """Remove the users in ``requests`` (``user_id``) from a stored vault and report per table.
 
     Their hub and link rows go, and so do satellite rows of those links.  Where such a user
-    only invited somebody, the row stays without its inviter.  All new tables are complete
+    only invited somebody, the row stays without its inviter.  Events that daily loads hold back
+    are treated like the satellite.  All new tables are complete
     before any is replaced, the satellite first, so a run that was stopped can be repeated.
     The replaced versions lie in ``_replaced/`` and still hold the users: the owner of the
     warehouse must delete them to complete an erasure.
@@ -98,10 +112,14 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
 
     changed = history.filter("_erased").count()
     staged = {name: sinks.stage_table(kept[name], f"{warehouse}/{name}", _stored_by(old[name])) for name in names}
+    held_path = f"{warehouse}/group_log_held"
+    held = _stage_held_without(spark, held_path, gone) if sinks.path_exists(spark, held_path) else None
     report = []
     for name in names:
         before, after = old[name].count(), spark.read.schema(old[name].schema).parquet(staged[name]).count()
         report.append((name, before, before - after, changed if name == "s_auth_history" else 0))
+    if held:
+        sinks.swap_in(spark, held, held_path)
     for name in names:
         sinks.swap_in(spark, staged[name], f"{warehouse}/{name}")
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_changed bigint")

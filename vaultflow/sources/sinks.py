@@ -48,6 +48,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the storage partitions of a table, those without rows included."""
+    fs, hpath = _hadoop_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty Parquet table at ``path`` unless one exists; True when created.
 
@@ -77,11 +84,9 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staged)
-    if partition_by:
-        fs, partitions = _hadoop_path(df.sparkSession, f"{staged}/*=*")
-        if not fs.globStatus(partitions):
-            # a partitioned write of no rows leaves no file to read the columns from
-            df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(staged)
+    if partition_by and not partition_values(df.sparkSession, staged, partition_by[0]):
+        # a partitioned write of no rows leaves no file to read the columns from
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(staged)
     return staged
 
 
