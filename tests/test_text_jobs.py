@@ -1,8 +1,11 @@
 """Near-duplicate clusters are checked against an all-pairs brute force in plain Python."""
+import random
 import re
 
+import numpy as np
 import pytest
 
+from vaultflow.operators.near_duplicates import near_duplicate_clusters
 from vaultflow.plans import text_jobs as tj
 from tests.sql_compare import duck
 
@@ -64,3 +67,32 @@ def test_near_duplicates_within_allowed_error(spark, data_root, scale):
         bad += sum(1 for x in labels if x is None or x != main)
     assert bad <= 0.05 * max(in_true, 1), (bad, in_true)
     assert in_true > 0
+
+
+def test_templated_texts_with_few_slot_words(spark):
+    """Pairs and triples that share a template and most of their slot words with many others."""
+    rng = random.Random(4)
+    texts = []
+    for number in range(1600):  # made-up messages: 12 of 60 words come from a list of 30
+        first = [f"v{rng.randrange(30)}" if 24 <= k < 36 else f"t{k}" for k in range(60)]
+        texts.append(first)
+        for _ in range(1 + number % 2):
+            copy = list(first)
+            at = rng.randrange(24, 34)
+            copy[at:at + 3] = [f"v{rng.randrange(30)}" for _ in range(3)]
+            texts.append(copy)
+    rng.shuffle(texts)
+    sets = [shingles(" ".join(t)) for t in texts]
+    place = {s: k for k, s in enumerate(sorted(set().union(*sets)))}
+    has = np.zeros((len(sets), len(place)), np.float32)
+    for i, s in enumerate(sets):
+        has[i, [place[x] for x in s]] = 1
+    common, size = has @ has.T, has.sum(1)
+    near = common >= 0.8 * (size[:, None] + size - common) - 1e-3
+    label = np.arange(len(sets))
+    while (lower := np.where(near, label, len(sets)).min(1)).tolist() != label.tolist():
+        label = lower
+    counts = np.bincount(label)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    got = {r.id: r.cluster_id for r in near_duplicate_clusters(docs, "id", "text").collect()}
+    assert got == {i: c for i, c in enumerate(label.tolist()) if counts[c] > 1}
