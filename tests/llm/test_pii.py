@@ -54,3 +54,23 @@ def test_nothing_to_learn_and_odd_rows(spark):
     rows = [(None, "x@y.zz"), (1, "x@y.zz"), (1, "x@y.zz"), (2, None)]
     out = personal_data(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.n_email, r.spans) for r in out) == [(0, "")] + 3 * [(1, "email:0:6")]
+
+
+def test_learns_further_kinds_from_context(spark):
+    """Keys and phone numbers are found without their context; numbers that are neither are not."""
+    rng = random.Random(5)
+    # invented for the test; no key is in use and no number belongs to a person
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(0, 9999):04}"
+    plain = lambda: f"{rng.randint(10, 99)} {rng.randint(100, 999)} {rng.randint(100, 999)}"
+    texts, wanted = [], []
+    for number in range(1500):
+        make, mark = [(key, 'token = "%s" is'), (phone, "tel: %s or"), (plain, "about %s people")][number % 3]
+        bare = number % 2
+        texts.append(("we saw %s there" if bare else mark) % make())
+        wanted.append(number % 3 < 2)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: "other:" in r.spans for r in personal_data(docs).collect()}
+    right = [found[i] for i, w in enumerate(wanted) if w]
+    assert sum(right) > 0.95 * len(right)
+    assert not any(found[i] for i, w in enumerate(wanted) if not w)

@@ -2,9 +2,11 @@
 
 Four kinds have firm rules: e-mail and IP addresses, payment cards and international phone
 numbers.  A wider generator also proposes every other stretch that looks like a number, an
-account or an address written out.  Boosted trees learn from format and context what
-certain finds look like and score the rest, which count as negatives while learning.  A
-threshold calibrated on other rows selects what is added to the certain finds.
+account, a key or an address written out.  Boosted trees learn the format of personal data
+from finds that something else than their format confirms, such as a firm rule or ``tel:``
+before them, and from finds that something refutes, such as a failed check digit or a unit
+behind them.  Finds without such evidence are scored but never learnt from.  A threshold
+calibrated on other rows selects what is added to the certain finds.
 
 Everything runs as DataFrame functions.  Patterns are possessive and anchored to the start
 of a run of characters, which finds the same matches as the plain ones in linear time.
@@ -32,7 +34,10 @@ PATTERNS = {
              r"|[A-Za-z0-9._-]{2,40}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,60}+)",
 }
 CONTEXT_CHARS = 16
-CONTEXT_WORDS = "(?i)tel|phone|fon|call|mail|contact|card|visa|account|iban|ssn|address"
+CONFIRMED_BEFORE = (r"(?i)(?<![a-z])(?:tel|phone|fon|telefon|mobile|fax|call|e-?mail|mail|contact|account|iban|ssn|token|key|secret"
+                    r"|password|passwd|pwd)[\s:=\"'.]{1,4}$")
+REFUTED_BEFORE = (r"(?i)(?:[/$€£#]|(?<![a-z])(?:page|isbn|order|version|chapter|year|about|population|total|figure)[\s:=.]{1,4})$")
+REFUTED_AFTER = r"(?i)^(?:/|\.html?\b|\s?(?:%|[€$£]|(?:km|kg|people|items|times|years|units|euros?|dollars)\b))"
 MAX_TRAINING_ROWS = 20_000
 PRECISION = 0.99
 
@@ -67,16 +72,24 @@ def _certain(kind: Column, hit: Column) -> Column:
             .when(kind == "phone", fits(8, 15)).otherwise(False))
 
 
-def _features(hit: Column, before: Column, after: Column) -> dict[str, Column]:
-    """Format of a find and what surrounds it, as numbers."""
+def _label(hit: Column, before: Column, after: Column, certain: Column) -> Column:
+    """1 for finds that a firm rule or their context confirms, 0 for refuted ones, else null."""
+    digits = F.regexp_replace(hit, "[^0-9]", "")
+    no_card = F.when(hit.rlike(r"^[0-9 -]+$") & F.length(digits).between(16, 19), ~_luhn(digits)).otherwise(False)
+    no_ip = hit.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") & ~_certain(F.lit("ip"), hit)
+    return (F.when(certain, 1.0).when(before.rlike(CONFIRMED_BEFORE), 1.0)
+            .when(no_card | no_ip | before.rlike(REFUTED_BEFORE) | after.rlike(REFUTED_AFTER), 0.0))
+
+
+def _features(hit: Column) -> dict[str, Column]:
+    """Format of a find as numbers; what surrounds it is left to the labels."""
     count = lambda chars: F.length(F.regexp_replace(hit, f"[^{chars}]", "")).cast("double")
-    flag = lambda condition: F.coalesce(condition.cast("double"), F.lit(0.0))
     return {
         "f_length": F.length(hit).cast("double"), "f_digits": count("0-9"), "f_letters": count("A-Za-z"),
         "f_dots": count("."), "f_dashes": count("-"), "f_spaces": count(" "), "f_brackets": count("()"),
-        "f_at": flag(hit.rlike("@|[\\[(]at[\\])]")), "f_groups": F.size(F.split(hit, "[^A-Za-z0-9]+")).cast("double"),
-        "f_word_before": flag(before.rlike(CONTEXT_WORDS)), "f_assigned": flag(before.rlike("[=:]\\s*[\"']?$")),
-        "f_space_before": flag(before.rlike("(^|\\s)$")), "f_space_after": flag(after.rlike("^(\\s|$)")),
+        "f_at": hit.rlike("@|[\\[(]at[\\])]").cast("double"),
+        "f_groups": F.size(F.split(hit, "[^A-Za-z0-9]+")).cast("double"),
+        "f_switches": F.size(F.split(hit, "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")).cast("double"),
     }
 
 
@@ -84,19 +97,23 @@ def _score(candidates: DataFrame) -> DataFrame | None:
     """``candidates`` with a ``chosen`` flag, or None where nothing can be learnt."""
     names = [c for c in candidates.columns if c.startswith("f_")]
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(
-        candidates.withColumn("label", F.col("certain").cast("double"))
-        .withColumn("draw", F.xxhash64("hit", "before", "after")))
-    sample = assembled.orderBy("draw").limit(MAX_TRAINING_ROWS).select("draw", "label", "features").persist()
-    learn, check = sample.filter("draw % 4 <> 0"), sample.filter("draw % 4 = 0")
+        candidates.withColumn("draw", F.xxhash64("hit")))
+    labelled = assembled.filter("label is not null")
+    # copies of a find count once while learning, and each kind of evidence has its share
+    distinct = labelled.filter("draw % 4 <> 0").groupBy("draw", "label", "certain").agg(F.first("features").alias("features"))
+    parts = [distinct.filter(which).orderBy("draw").limit(MAX_TRAINING_ROWS // 4)
+             for which in ("certain", "label = 1 and not certain")]
+    learn = (parts[0].unionByName(parts[1]).unionByName(
+        distinct.filter("label = 0").orderBy("draw").limit(MAX_TRAINING_ROWS // 2)).select("label", "features").persist())
     if learn.select("label").distinct().count() < 2:
-        sample.unpersist()
+        learn.unpersist()
         return None
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(learn)
+    learn.unpersist()
     score = F.floor(vector_to_array("probability")[1] * 100)
-    # 101 rows at most: how many finds and how many certain ones have each score
-    tallies = (model.transform(check).groupBy(score.alias("score")).agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
-               .orderBy(F.desc("score")).collect())
-    sample.unpersist()
+    # all other labelled finds, in 101 rows at most: how many have each score, and how many of them are confirmed
+    tallies = (model.transform(labelled.filter("draw % 4 = 0 and not certain")).groupBy(score.alias("score"))
+               .agg(F.count("*").alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("score")).collect())
     threshold, n, hits = 101, 0, 0.0
     for row in tallies:
         n, hits = n + row.n, hits + row.hits
@@ -137,9 +154,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .withColumn("free", (F.coalesce("last_end", F.lit(0)) <= F.col("start"))
                          & (F.coalesce("next_start", "end") >= F.col("end")))
              .filter("certain or (kind = 'other' and free)"))
-    features = _features(F.col("hit"), F.col("before"), F.col("after"))
-    candidates = tables.save(finds.select("row", "kind", "start", "end", "certain", "hit", "before", "after",
-                                          *(c.alias(n) for n, c in features.items())))
+    label = _label(F.col("hit"), F.col("before"), F.col("after"), F.col("certain"))
+    candidates = tables.save(finds.select("row", "kind", "start", "end", "certain", "hit", label.alias("label"),
+                                          *(c.alias(n) for n, c in _features(F.col("hit")).items())))
     scored = _score(candidates)
     chosen = (candidates.filter("certain") if scored is None else scored.filter("certain or chosen"))
     place = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
