@@ -158,7 +158,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     candidates = tables.save(finds.select("row", "kind", "start", "end", "certain", "hit", label.alias("label"),
                                           *(c.alias(n) for n, c in _features(F.col("hit")).items())))
     scored = _score(candidates)
-    chosen = (candidates.filter("certain") if scored is None else scored.filter("certain or chosen"))
+    chosen = (candidates.filter("label = 1") if scored is None else scored.filter("label = 1 or chosen"))
     place = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     spans = tables.save(chosen.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct(place.alias("place"), "start", "end", "kind"))).alias("spans")))
