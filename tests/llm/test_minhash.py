@@ -64,10 +64,9 @@ def _rows(seed=2):
     return [(d, t, 1, "x") for d, t in zip(ids, texts)]
 
 
-@pytest.mark.parametrize("block, partners", [(256, 4), (7, 1)])
-def test_groups_match_all_pairs(spark, monkeypatch, block, partners):
+@pytest.mark.parametrize("block", [512, 7])
+def test_groups_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(minhash, "BLOCK", block)
-    monkeypatch.setattr(minhash, "FIRST_PARTNERS", partners)
     rows = _rows()
     got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5))
     assert sorted(map(tuple, got.collect()), key=str) == _expected(rows)
@@ -80,9 +79,8 @@ def test_similar_sets_are_not_missed():
         members = rng.integers(0, 2**64, 200, dtype=np.uint64)
         a, b = minhash.signature(members[:185]), minhash.signature(members[15:])
         bands = (a.reshape(minhash.BANDS, -1) == b.reshape(minhash.BANDS, -1)).all(1)
-        one, other = (s[None].astype(np.uint16) for s in (a, b))
         first = np.zeros(1, np.int64)
-        assert bands.any() and len(minhash.agreeing(one, other, first, first, 85)[0]) == 1
+        assert bands.any() and len(minhash.agreeing(a[None], b[None], first, first, 85)[0]) == 1
 
 
 def test_pairs_far_from_the_limit_leave_early():

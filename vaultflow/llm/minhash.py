@@ -6,14 +6,14 @@ batch of signature values at a time.  After each batch, Bayes' rule says how lik
 still is to be similar enough; below the chosen miss probability it leaves.  The few pairs
 that last are checked on the full sets.
 
-No bucket lists its pairs:
-
-1. All sets of a bucket are compared with its first one.  That joins large groups of near
-   copies, in as many pairs as there are sets.
-2. Buckets whose sets are all joined are done.  In the others, the sets are cut into blocks,
-   and blocks are compared in memory unless both lie within one group.  A set only proposes
-   its few most similar partners of other groups at first, then four times as many, until no
-   partner is left that is not in its group.  So no similar pair stays apart.
+A bucket can be very large, so its pairs are not simply joined:
+
+1. The first set of a bucket leads it.  Each set is compared with the first of its leaders, then
+   with those that are still in other groups.  That joins large groups of near copies, in about
+   as many pairs as there are sets.
+2. Buckets whose sets are all joined are done.  In the others, the sets are cut into blocks, and
+   blocks are compared in memory unless both lie within one group.  Only links between groups
+   leave the task, so no similar pair stays apart and no bucket lists its pairs.
 """
 
 from __future__ import annotations
@@ -39,8 +39,7 @@ BANDS = 36
 ROWS = 6
 BATCH = 36
 MISS = 1e-6
-BLOCK = 256
-FIRST_PARTNERS = 4
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(20240301).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _AT_ONCE = 4096
@@ -62,11 +61,11 @@ def shingle_set(text: bytes, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def signature(members: np.ndarray) -> np.ndarray:
-    """The smallest value of a set under each hash function."""
+    """16 bits of the smallest value of a set under each hash function."""
     low = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
     for at in range(0, len(members), _AT_ONCE):
         np.minimum(low, (members[at:at + _AT_ONCE, None] * _FACTORS).min(0), out=low)
-    return low
+    return (low >> np.uint64(32)).astype(np.uint16)
 
 
 @lru_cache
@@ -126,8 +125,7 @@ def _marked(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFr
                 low = signature(members)
                 bands = [xxhash.xxh3_64_intdigest(v.tobytes(), i) for i, v in enumerate(low.reshape(BANDS, ROWS))]
                 out.append((row, doc_id, len(members), xxhash.xxh3_128_digest(members.tobytes()),
-                            np.array(bands, np.uint64).view(np.int64), (low >> np.uint64(32)).astype(np.uint16).tobytes(),
-                            squeeze(body)))
+                            np.array(bands, np.uint64).view(np.int64), low.tobytes(), squeeze(body)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
@@ -135,50 +133,68 @@ def _marked(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFr
     return rows.mapInArrow(mark, "row long, doc_id long, n long, digest binary, bands array<long>, sig binary, body binary")
 
 
-class _Verifier:
-    """Checks pairs of sets on their signatures, then on the full sets."""
+def _with_ends(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``(a, b)`` with ``columns`` of both sets."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("row").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
+    return pairs.select("a", "b", *(f"{c}_{end}" for end in ("a", "b") for c in columns))
 
-    def __init__(self, sets: DataFrame, shingle: int, percent: int, tables: WorkTables):
-        self.sets, self.shingle, self.percent, self.tables = sets, shingle, percent, tables
 
-    def _with(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(self.sets.select(F.col("row").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
-        return pairs.select("a", "b", *(f"{c}_{end}" for end in ("a", "b") for c in columns))
-
-    def likely(self, pairs: DataFrame) -> DataFrame:
-        """Those ``(a, b)`` that no batch of signature values rules out."""
-        percent = self.percent
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    a, b, n_a, sig_a, n_b, sig_b = batch.columns
-                    rows = np.flatnonzero(_similar_size(n_a.to_numpy(), n_b.to_numpy(), percent))
-                    alive, _ = agreeing(_signatures(sig_a), _signatures(sig_b), rows, rows, percent)
-                    yield pa.RecordBatch.from_arrays([c.take(pa.array(rows[alive])) for c in (a, b)], names=["a", "b"])
-        return self._with(pairs, "n", "sig").mapInArrow(compare, "a long, b long")
-
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Those ``(a, b)`` whose full sets are similar enough, stored."""
-        shingle, percent = self.shingle, self.percent
-
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = []
-                for body_a, body_b in zip(batch.column(2), batch.column(3)):
-                    one, other = (shingle_set(unpack(x.as_py()), shingle) for x in (body_a, body_b))
-                    both = len(np.intersect1d(one, other, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(one) + len(other) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-        return self.tables.save(self._with(pairs, "body").mapInArrow(check, "a long, b long"))
-
-
-def _partners(members: DataFrame, most: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b, more)`` of different groups that may be similar, within mixed buckets.
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, shingle: int, percent: int, tables: WorkTables) -> DataFrame:
+    """Those ``(a, b)`` whose sets are similar enough, by signature and then in full."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b, n_a, sig_a, n_b, sig_b = batch.columns
+                rows = np.flatnonzero(_similar_size(n_a.to_numpy(), n_b.to_numpy(), percent))
+                alive, _ = agreeing(_signatures(sig_a), _signatures(sig_b), rows, rows, percent)
+                yield pa.RecordBatch.from_arrays([c.take(pa.array(rows[alive])) for c in (a, b)], names=["a", "b"])
 
-    ``members`` has ``(bucket, row, group, n, sig)``.  In each block, a set proposes its
-    ``most`` partners with the highest agreement; ``more`` tells that it has others.
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for body_a, body_b in zip(batch.column(2), batch.column(3)):
+                one, other = (shingle_set(unpack(x.as_py()), shingle) for x in (body_a, body_b))
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                keep.append(100 * both >= percent * (len(one) + len(other) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    likely = tables.save(_with_ends(pairs, sets, "n", "sig").mapInArrow(compare, "a long, b long"))
+    return tables.save(_with_ends(likely, sets, "body").mapInArrow(check, "a long, b long"))
+
+
+def _shared(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Size of the intersection of the sets ``a[i]`` and ``b[i]``; ``a`` is in order."""
+    sizes = np.array([len(s) for s in sets])
+    begins = np.cumsum(sizes) - sizes
+    members = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.zeros(members.max() + 1, bool)
+    out = np.zeros(len(a), np.int64)
+    firsts = np.flatnonzero(np.diff(a, prepend=-1))
+    for at, to in zip(firsts.tolist(), [*firsts[1:].tolist(), len(a)]):
+        mine = members[begins[a[at]]:begins[a[at]] + sizes[a[at]]]
+        own[mine] = True
+        for i in range(at, to):
+            out[i] = np.count_nonzero(own[members[begins[b[i]]:begins[b[i]] + sizes[b[i]]]])
+        own[mine] = False
+    return out
+
+
+def _smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links, and the smallest one that it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    low, before = np.arange(len(nodes)), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        np.minimum.at(low, a, before[b])
+        np.minimum.at(low, b, before[a])
+    return nodes, nodes[low]
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all groups with a pair of similar sets in a common bucket.
+
+    ``members`` has ``(band, bucket, row, group)``.  A pair is judged in the first of its buckets.
     """
     placed = rank_within(members, "bucket", ["group", "row"]).withColumn("block", F.floor((F.col("pos") - 1) / BLOCK))
     blocks = placed.groupBy("bucket", "block").agg(F.min("group").alias("low"), F.max("group").alias("high"))
@@ -186,26 +202,34 @@ def _partners(members: DataFrame, most: int, percent: int) -> DataFrame:
     meet = (blocks.withColumnRenamed("block", "left").join(other, "bucket").filter("left <= right")
             .filter("not (low = high and other_low = other_high and low = other_low)").select("bucket", "left", "right"))
     ends = meet.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    dealt = placed.join(ends, ["bucket", "block"]).select("bucket", "left", "right", "block", "row", "group", "n", "sig")
+    dealt = (placed.join(ends, ["bucket", "block"]).join(sets, "row")
+             .select("bucket", "left", "right", "band", "block", "group", "n", "sig", "body"))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         left, right = key[1].as_py(), key[2].as_py()
-        block, row, group, n = (rows.column(c).to_numpy() for c in ("block", "row", "group", "n"))
-        sig = _signatures(rows.column("sig"))
+        block, group, n = (rows.column(c).to_numpy() for c in ("block", "group", "n"))
+        sig, body = _signatures(rows.column("sig")), rows.column("body")
         one, other = np.flatnonzero(block == left), np.flatnonzero(block == right)
         a, b = np.repeat(one, len(other)), np.tile(other, len(one))
         apart = (group[a] != group[b]) & _similar_size(n[a], n[b], percent) & ((left != right) | (a < b))
         a, b = a[apart], b[apart]
-        alive, agree = agreeing(sig, sig, a, b, percent)
+        alive, _ = agreeing(sig, sig, a, b, percent)
         a, b = a[alive], b[alive]
-        order = np.lexsort((row[b], -agree, a))
-        a, b = a[order], b[order]
-        begin, end = (np.searchsorted(a, a, side=side) for side in ("left", "right"))
-        chosen = np.arange(len(a)) - begin < most
-        a, b, more = row[a[chosen]], row[b[chosen]], (end - begin > most)[chosen]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": more})
-    return (dealt.groupBy("bucket", "left", "right").applyInArrow(compare, "a long, b long, more boolean")
-            .groupBy("a", "b").agg(F.max("more").alias("more")))
+        for k in range(rows.column("band")[0].as_py()):
+            part = slice(k * ROWS, (k + 1) * ROWS)
+            new = (sig[a, part] != sig[b, part]).any(1)
+            a, b = a[new], b[new]
+        if len(a):
+            used, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+            full = [shingle_set(unpack(body[i].as_py()), shingle) for i in used.tolist()]
+            both = _shared(full, ends[:len(a)], ends[len(a):])
+            similar = 100 * both >= percent * (n[a] + n[b] - both)
+            a, b = a[similar], b[similar]
+        nodes, low = _smallest_linked(group[a], group[b])
+        return pa.table({"a": low, "b": nodes})
+    # dealt anew: joins leave all blocks of a bucket in one task
+    return (dealt.repartition("bucket", "left", "right").groupBy("bucket", "left", "right")
+            .applyInArrow(compare, "a long, b long").filter("a < b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
@@ -223,29 +247,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = tables.save(_marked(docs, id_col, text_col, shingle))
     classes = tables.save(marked.filter("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")))
     sets = marked.join(classes.select("row"), "row", "left_semi")
-    buckets = sets.select("row", F.explode("bands").alias("bucket"))
+    buckets = sets.select("row", F.posexplode("bands").alias("band", "bucket"))
     shared = tables.save(buckets.groupBy("bucket").agg(F.min("row").alias("a"), F.count("*").alias("size")).filter("size > 1"))
-    members = tables.save(buckets.join(shared, "bucket").select("bucket", "row", "a"))
+    members = tables.save(buckets.join(shared, "bucket").select("band", "bucket", "row", "a"))
     sets = tables.save(sets.join(members.select("row").distinct(), "row", "left_semi").select("row", "n", "sig", "body"))
-    verifier = _Verifier(sets, shingle, percent, tables)
-    tested = tables.save(verifier.likely(members.filter("a < row").select("a", F.col("row").alias("b")).distinct()))
-    links = verifier.confirmed(tested)
+    leaders = tables.save(members.filter("a < row").select("a", F.col("row").alias("b")).distinct())
+    nearest = leaders.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _similar_pairs(nearest, sets, shingle, percent, tables)
+    groups = min_label_components(links, "a", "b")
+
+    def grouped(rows: DataFrame, row: str, group: str) -> DataFrame:
+        return (rows.join(groups.withColumnRenamed("node", row), row, "left")
+                .withColumn(group, F.coalesce("component", row)).drop("component"))
+
+    apart = grouped(grouped(leaders, "a", "group_a"), "b", "group_b").filter("group_a <> group_b")
+    links = links.unionByName(_similar_pairs(apart.select("a", "b"), sets, shingle, percent, tables))
+    groups = min_label_components(links, "a", "b")
+    members = tables.save(grouped(members, "row", "group"))
+    mixed = tables.save(members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                        .filter("low < high").select("bucket"))
+    members = members.join(mixed, "bucket", "left_semi").select("band", "bucket", "row", "group")
+    links = links.unionByName(tables.save(_links_between_groups(members, sets, shingle, percent)))
     groups = min_label_components(links, "a", "b")
-    most, more = FIRST_PARTNERS, True
-    while more:
-        grouped = tables.save(members.join(groups, F.col("row") == F.col("node"), "left")
-                              .select("bucket", "row", F.coalesce("component", "row").alias("group")))
-        mixed = tables.save(grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                            .filter("low < high").select("bucket"))
-        members = tables.save(grouped.join(mixed, "bucket", "left_semi"))
-        proposed = tables.save(_partners(members.join(sets.select("row", "n", "sig"), "row"), most, percent))
-        fresh = tables.save(proposed.select("a", "b").join(tested, ["a", "b"], "left_anti"))
-        tested = tested.unionByName(fresh)
-        found = verifier.confirmed(fresh)
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = min_label_components(links, "a", "b")
-        most, more = 4 * most, not proposed.filter("more").isEmpty()
     named = (classes.join(groups, F.col("row") == F.col("node"), "left")
              .select("digest", "first_id", F.coalesce("component", "row").alias("group")))
     ids = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
