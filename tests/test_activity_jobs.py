@@ -5,7 +5,8 @@ from tests.sql_compare import assert_same, duck
 
 NAMES = ["daily_event_counts", "group_message_activity", "dialog_pair_counts",
          "messages_by_country_month", "inactive_groups", "user_activity_summary",
-         "group_activity_summary", "duplicate_message_texts", "message_word_counts"]
+         "group_activity_summary", "duplicate_message_texts", "message_word_counts",
+         "user_sessions", "monthly_user_flows", "group_keywords"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

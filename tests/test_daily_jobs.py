@@ -5,11 +5,13 @@ import pytest
 
 from tests.sql_compare import assert_same, duck
 from vaultflow.plans import daily_jobs as dj
+from vaultflow.plans import ingest_jobs as ij
 from vaultflow.sources import tables as src
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["orphan_trend_by_delivery_date", "group_conversion_trend", "load_vault_daily"])
+@pytest.mark.parametrize("name", ["orphan_trend_by_delivery_date", "group_conversion_trend", "load_vault_daily",
+                                  "continue_vault_after_refresh"])
 def test_job_matches_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
     assert_same(getattr(dj, name)(spark, folder), duck(folder), getattr(dj, name.upper() + "_SQL"))
@@ -51,3 +53,18 @@ def test_daily_loads_go_on_when_no_event_is_held(spark, scratch):
     for day in (dt.date(2024, 5, 1), dt.date(2024, 5, 2)):
         dj.load_deliveries(lines, *known, scratch, day, day)
     assert [len(t) for t in stored(spark, scratch)] == [1, 2]
+
+
+def test_daily_loads_go_on_after_a_refresh(spark, scratch):
+    # made-up deliveries: user 2 is unknown to the refresh and registered when daily loads go on
+    rows = [("dt=2024-05-01/a", n, f"10,{n},,add,2024-05-01 01:00:00") for n in (1, 2)]
+    lines = spark.createDataFrame(rows + [("dt=2024-05-03/a", 1, "10,1,,leave,2024-05-03 01:00:00")],
+                                  src.GROUP_LOG_LINES_SCHEMA)
+    schema = "id bigint, registration_dt timestamp_ntz"
+    groups = spark.createDataFrame([(10, None)], schema)
+    ij.refresh_vault_tables(lines.filter("file_name < 'dt=2024-05-02'"), spark.createDataFrame([(1, None)], schema),
+                            groups, scratch, "2024-05-02 00:00:00")
+    dj.load_deliveries(lines, spark.createDataFrame([(1, None), (2, None)], schema), groups, scratch, dt.date(2024, 5, 3))
+    history = spark.read.parquet(f"{scratch}/s_auth_history").groupBy("load_date").count()
+    assert sorted(map(tuple, history.collect())) == [(dt.date(2024, 5, 2), 1), (dt.date(2024, 5, 3), 2)]
+    assert spark.read.parquet(f"{scratch}/l_user_group_activity").count() == 2

@@ -133,3 +133,23 @@ def test_rank_within_spreads_a_large_group(spark):
     for items in by_group.values():
         items.sort()
         assert [p for _, p in items] == list(range(1, len(items) + 1))
+
+
+def test_core_levels_match_peeling(spark):
+    import random
+    rng = random.Random(8)
+    edges = [(rng.randrange(40), rng.randrange(40) if i % 3 else 0) for i in range(200)] + [(100, 101), (101, 100), (7, 7)]
+    left = {}
+    for a, b in edges:
+        if a != b:
+            left.setdefault(a, set()).add(b)
+            left.setdefault(b, set()).add(a)
+    links, want, k = {n: len(o) for n, o in left.items()}, {}, 0
+    while left:    # take away the node with fewest neighbours
+        node = min(left, key=lambda n: len(left[n]))
+        k = max(k, len(left[node]))
+        want[node] = k
+        for other in left.pop(node):
+            left[other].discard(node)
+    got = graph.core_levels(spark.createDataFrame(edges, "src long, dst long"))
+    assert {r.node: (r.links, r.core_level) for r in got.collect()} == {n: (links[n], c) for n, c in want.items()}

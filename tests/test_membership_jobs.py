@@ -10,7 +10,8 @@ from tests.sql_compare import assert_same, duck
 NAMES = ["membership_spells", "current_group_membership", "group_member_counts_daily",
          "rejoin_counts", "user_group_counts", "group_retention_cohorts",
          "group_adds_leaves_monthly", "top_inviters", "time_to_first_join",
-         "first_message_after_join", "group_member_participation"]
+         "first_message_after_join", "group_member_participation",
+         "membership_survival", "group_audience_profile"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

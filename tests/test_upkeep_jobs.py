@@ -16,6 +16,27 @@ def test_wide_keys_match_sql(spark, data_root, scale):
     assert_same(uj.widen_vault_keys(spark, folder), duck(folder), uj.WIDEN_VAULT_KEYS_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["withdraw_delivery", "vault_changes_between_loads"])
+def test_changed_loads_match_sql(spark, data_root, scale, name):
+    folder = f"{data_root}/{scale}"
+    assert_same(getattr(uj, name)(spark, folder), duck(folder), getattr(uj, name.upper() + "_SQL"))
+
+
+def test_a_withdrawn_delivery_leaves_what_the_other_files_give(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    lines, users, groups = (read(spark, folder) for read in (src.group_log_lines, src.chat_users, src.chat_groups))
+    date = lines.select(F.max(delivery.delivery_date("file_name"))).first()[0]
+    rest = lines.filter(F.coalesce(delivery.delivery_date("file_name") != F.lit(date), F.lit(True)))
+    uj.refresh_vault_tables(lines, users, groups, f"{scratch}/all")
+    uj.refresh_vault_tables(rest, users, groups, f"{scratch}/rest")
+    assert sum(r.rows_removed for r in uj.withdraw_deliveries(lines, f"{scratch}/all", str(date)).collect()) > 0
+    for table in ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history", "group_log_held"):
+        got, want = (spark.read.parquet(f"{scratch}/{at}/{table}") for at in ("all", "rest"))
+        assert sorted(got.select(want.columns).collect(), key=str) == sorted(want.collect(), key=str)
+    assert {r.rows_removed for r in uj.withdraw_deliveries(lines, f"{scratch}/all", str(date)).collect()} == {0}
+
+
 def test_wide_keys_keep_every_satellite_row(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     uj.widen_vault_keys(spark, folder, f"{scratch}/wide")

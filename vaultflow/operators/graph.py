@@ -11,6 +11,7 @@ stop.
 * :func:`pagerank` -- damped PageRank with dangling mass spread uniformly.
 * :func:`chain_roots` -- follow parent pointers to a root by pointer doubling, with cycles
   resolved to their smallest node.
+* :func:`core_levels` -- k-core level of every node.
 * :func:`similar_sets` -- exact Jaccard set-similarity join with prefix filtering.
 """
 
@@ -72,6 +73,31 @@ def min_label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .select("node", F.coalesce("low", "node").alias("component")))
 
 
+def core_levels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, links, core_level)`` of an undirected graph, without loops and repeated edges.
+
+    A node's core level is the largest k for which it belongs to a set of nodes that each have k
+    neighbours in the set.  Every node starts with its number of neighbours and then takes the
+    largest k for which k neighbours have at least k, until nothing changes.  Neighbours are
+    counted by their level first, so a node with very many of them has few rows in the window.
+    """
+    both = edges.filter(F.col(src) != F.col(dst)).select(F.col(src).alias("node"), F.col(dst).alias("other"))
+    links = cut_lineage(both.unionByName(both.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct())
+    levels = degrees = cut_lineage(links.groupBy("node").agg(F.count("*").alias("level")))
+    falling = Window.partitionBy("node").orderBy(F.desc("theirs"))
+    while True:
+        own = links.join(levels, "node").join(levels.select(F.col("node").alias("other"), F.col("level").alias("theirs")), "other")
+        tally = own.groupBy("node", F.least("level", "theirs").alias("theirs")).agg(F.count("*").alias("n"))
+        new = cut_lineage(tally.withColumn("reach", F.least("theirs", F.sum("n").over(falling)))
+                          .groupBy("node").agg(F.max("reach").alias("level")))
+        done = new.select(F.sum("level")).first()[0] == levels.select(F.sum("level")).first()[0]    # levels never rise
+        levels = new
+        if done:
+            break
+    return degrees.withColumnRenamed("level", "links").join(levels, "node").select(
+        "node", "links", F.col("level").cast("int").alias("core_level"))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              rounds_per_check: int = 10, max_rounds: int = 1000) -> DataFrame:
     """PageRank of weighted directed ``edges(src, dst, weight)``; ranks sum to 1.

@@ -111,6 +111,14 @@ def resolve_known(events: DataFrame, h_users: DataFrame, h_groups: DataFrame,
             .join(known_groups, on=group_col, how="left_semi"))
 
 
+def unresolved_events(events: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
+    """Events that :func:`resolve_known` drops, as their user or group is not in the hubs."""
+    by_user = h_users.select("user_id")
+    return (events.join(by_user, "user_id", "left_anti").unionByName(
+        events.join(by_user, "user_id", "left_semi").join(h_groups.select("group_id"), "group_id", "left_anti"))
+        .select(events.columns))
+
+
 def resolve_hub_keys(events: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
     """Adds ``hk_user_id`` and ``hk_group_id`` by business id; unknown ids are dropped.
 
@@ -168,12 +176,6 @@ def link_history(satellite: DataFrame, link: DataFrame) -> DataFrame:
                           on="hk_l_user_group_activity", how="inner")
 
 
-def resolve_link_key(df: DataFrame, link: DataFrame) -> DataFrame:
-    """Attach ``hk_l_user_group_activity`` through the link's (hk_user_id, hk_group_id)."""
-    return df.join(link.select("hk_l_user_group_activity", "hk_user_id", "hk_group_id"),
-                   on=["hk_user_id", "hk_group_id"], how="inner")
-
-
 def load_link_user_message(dialog_rows: DataFrame, h_users: DataFrame, load_dt=None,
                            existing: DataFrame | None = None) -> DataFrame:
     """User-message link: one row per message (redeliveries once) whose author is known."""

@@ -6,18 +6,20 @@ delivered twice as identical rows; counts of messages are always distinct messag
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.functions import text as tx
 from vaultflow.operators import membership as ms
 from vaultflow.operators.quality import is_enter, is_leave
 from vaultflow.plans.membership_jobs import _SPELLS_CTE
+from vaultflow.session import WorkTables
 from vaultflow.sources import tables as src
 
 INACTIVITY_AS_OF = "2024-07-01 00:00:00"
 INACTIVITY_DAYS = 90
+SESSION_GAP_MINUTES = 30
+KEYWORDS = 10
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,6 +149,71 @@ def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        F.count("*").alias("messages"))
 
 
+def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(user_id, ts, event, message)``: log rows and messages, repeats once."""
+    log = src.group_log(spark, tables_dir).distinct().select(
+        "user_id", F.col("datetime").alias("ts"), F.lit(1).alias("event"), F.lit(0).alias("message"))
+    sent = src.unique_messages(src.dialogs(spark, tables_dir), "message_from", "message_ts").select(
+        F.col("message_from").alias("user_id"), F.col("message_ts").alias("ts"), F.lit(0).alias("event"), F.lit(1).alias("message"))
+    return log.unionByName(sent)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each user's activity in sessions, which end when more than ``gap_minutes`` pass without any.
+
+    Actions within one calendar slot as long as the gap always share a session.  They are
+    counted per slot first, so even a user with very many actions has few rows to put in order.
+    """
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    slots = (_actions(spark, tables_dir).groupBy("user_id", F.window("ts", f"{gap_minutes} minutes").alias("slot"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.sum("event").alias("events"),
+                  F.sum("message").alias("messages")))
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True)).cast("int")
+    return (slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+            .groupBy("user_id", "session").agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                                               F.sum("events").alias("events"), F.sum("messages").alias("messages"))
+            .drop("session"))
+
+
+def monthly_user_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users per month, split into new, kept and returned ones, and those lost since the month before."""
+    log = src.group_log(spark, tables_dir).select("user_id", F.col("datetime").alias("ts"))
+    sent = src.dialogs(spark, tables_dir).select(F.col("message_from").alias("user_id"), F.col("message_ts").alias("ts"))
+    months = log.unionByName(sent).select("user_id", F.trunc(F.col("ts").cast("date"), "month").alias("month")).distinct()
+    in_order = Window.partitionBy("user_id").orderBy("month")
+    before, after = F.lag("month").over(in_order), F.lead("month").over(in_order)
+    following = F.add_months("month", 1)
+    kind = F.when(before.isNull(), "new").when(F.add_months(before, 1) == F.col("month"), "kept").otherwise("returned")
+    lost = F.when(after.isNull() | (after > following), "lost").otherwise("stayed")
+    flows = months.select(kind.alias("kind"), lost.alias("then"), "month").select(F.inline(F.array(
+        F.struct("month", "kind"), F.struct(following.alias("month"), F.col("then").alias("kind")))))
+    count = lambda *kinds: F.count_if(F.col("kind").isin(*kinds))
+    return flows.groupBy("month").agg(
+        count("new", "kept", "returned").alias("active_users"), count("new").alias("new_users"),
+        count("kept").alias("kept_users"), count("returned").alias("returned_users"), count("lost").alias("lost_users"))
+
+
+def group_keywords(spark: SparkSession, tables_dir: str, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words of each group's posts that set it apart most from other groups.
+
+    A word scores by the posts that contain it and by how few groups use it.  Counts are stored
+    before they meet, so a word that all groups use can be split over tasks.
+    """
+    posts = src.unique_messages(src.dialogs(spark, tables_dir).filter("message_group IS NOT NULL AND message IS NOT NULL"),
+                                "message_group", "message")
+    tables = WorkTables(spark, "group-keywords")
+    used = tables.save(posts.select("message_group", F.explode(F.array_distinct(tx.words("message"))).alias("word"))
+                       .groupBy("message_group", "word").agg(F.count("*").alias("posts")))
+    spread = tables.save(used.groupBy("word").agg(F.count("*").alias("groups")))
+    total = used.select(F.count_distinct("message_group")).scalar()
+    score = F.round(F.col("posts") * F.log(total / F.col("groups")), 6)
+    best = Window.partitionBy("message_group").orderBy(F.desc("score"), "word")
+    return (used.join(spread, "word").withColumn("score", score).filter("score > 0")
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("message_group", "rank", "word", "posts", "groups", "score"))
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 _UNIQUE_MESSAGES = "(SELECT DISTINCT * FROM dialogs)"
@@ -233,3 +300,42 @@ WITH w AS (SELECT message_id, unnest(regexp_extract_all(lower(message), '[\\p{{L
            FROM {_UNIQUE_MESSAGES} WHERE message IS NOT NULL)
 SELECT word, count(*) AS occurrences, count(DISTINCT message_id) AS messages FROM w GROUP BY word
 """
+
+_ACTIONS_SQL = f"""
+SELECT user_id, datetime AS ts, 1 AS e, 0 AS m FROM (SELECT DISTINCT * FROM group_log)
+UNION ALL SELECT message_from, message_ts, 0, 1 FROM {_UNIQUE_MESSAGES}"""
+
+USER_SESSIONS_SQL = f"""
+WITH a AS ({_ACTIONS_SQL}),
+marked AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL {SESSION_GAP_MINUTES} MINUTE THEN 0 ELSE 1 END AS s
+           FROM a WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS no FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, CAST(sum(e) AS BIGINT) AS events,
+       CAST(sum(m) AS BIGINT) AS messages
+FROM numbered GROUP BY user_id, no
+"""
+
+MONTHLY_USER_FLOWS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id AS u, CAST(date_trunc('month', ts) AS DATE) AS m FROM ({_ACTIONS_SQL})),
+months AS (SELECT DISTINCT m FROM a UNION SELECT CAST(m + INTERVAL 1 MONTH AS DATE) FROM a),
+firsts AS (SELECT u, min(m) AS f FROM a GROUP BY u),
+flags AS (SELECT a.u, a.m, f = a.m AS is_new, p.u IS NOT NULL AS was_active
+          FROM a JOIN firsts USING (u) LEFT JOIN a p ON p.u = a.u AND p.m = CAST(a.m - INTERVAL 1 MONTH AS DATE)),
+lost AS (SELECT CAST(a.m + INTERVAL 1 MONTH AS DATE) AS m, count(*) AS n FROM a
+         LEFT JOIN a l ON l.u = a.u AND l.m = CAST(a.m + INTERVAL 1 MONTH AS DATE) WHERE l.u IS NULL GROUP BY 1)
+SELECT months.m AS month, count(u) AS active_users, count(u) FILTER (WHERE is_new) AS new_users,
+       count(u) FILTER (WHERE was_active) AS kept_users,
+       count(u) FILTER (WHERE NOT is_new AND NOT was_active) AS returned_users, coalesce(any_value(n), 0) AS lost_users
+FROM months LEFT JOIN flags ON flags.m = months.m LEFT JOIN lost ON lost.m = months.m GROUP BY months.m
+"""
+
+GROUP_KEYWORDS_SQL = f"""
+WITH p AS (SELECT message_id, message_group AS g, unnest(list_distinct(regexp_extract_all(lower(message), '[\\p{{L}}\\p{{N}}]+'))) AS word
+           FROM {_UNIQUE_MESSAGES} WHERE message IS NOT NULL AND message_group IS NOT NULL),
+used AS (SELECT g, word, count(*) AS posts FROM p GROUP BY ALL),
+scored AS (SELECT *, count(*) OVER (PARTITION BY word) AS groups, (SELECT count(DISTINCT g) FROM used) AS n FROM used),
+ranked AS (SELECT *, round(posts * ln(n / groups), 6) AS score FROM scored)
+SELECT g AS message_group, CAST(row_number() OVER (PARTITION BY g ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, posts, groups, score
+FROM ranked WHERE score > 0 QUALIFY rank <= {KEYWORDS}
+"""

@@ -15,14 +15,13 @@ from vaultflow.functions.scalars import conversion_ratio
 from vaultflow.operators import conversion as conv
 from vaultflow.operators import vault
 from vaultflow.plans.ingest_jobs import _PARSED_CTE
-from vaultflow.plans.vault_jobs import known_ids
+from vaultflow.plans.vault_jobs import HELD_AT, HELD_TABLE, LOAD_DATE, known_ids
 from vaultflow.session import WorkTables, work_dir
 from vaultflow.sources import delivery, sinks
 from vaultflow.sources import tables as src
 from vaultflow.sources.tables import GROUP_LOG_COLUMNS
 
-LOAD_DATE = "load_date"
-HELD_AT = "held_at"
+REFRESH_DATE = "2024-06-01"
 ALWAYS = "0001-01-01"      # stands for an unknown registration time
 
 
@@ -104,9 +103,6 @@ def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, wareh
     once gives the same tables, and repeating a run changes nothing.  A run can't start
     within the dates of an earlier run, as no state was kept there: that raises ValueError.
     """
-    spark = lines.sparkSession
-    link_path, sat_path, held_path = (f"{warehouse}/{name}" for name in
-                                      ("l_user_group_activity", "s_auth_history", "group_log_held"))
     dated = lines.withColumn("ready", delivery.delivery_date("file_name"))
     in_run = F.col("ready").isNotNull()
     if first is not None:
@@ -115,25 +111,42 @@ def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, wareh
         in_run &= F.col("ready") <= F.lit(last)
     dated = dated.filter(in_run)
     loads = sorted(r.ready for r in dated.select("ready").distinct().collect())   # at most one per calendar day
-    if not loads:
-        return
+    if loads:
+        events = delivery.parse_lines(dated).filter(F.col("reason").isNull()).select(*GROUP_LOG_COLUMNS, "ready")
+        _load_events(events, loads, users, groups, warehouse)
+
+
+def load_history(events: DataFrame, users: DataFrame, groups: DataFrame, warehouse: str, load_date: dt.date) -> None:
+    """Start a warehouse with all staged ``events`` as the load of ``load_date``.
+
+    :func:`load_deliveries` goes on from there with later dates, by the same rules.
+    """
+    if _days_stored(events.sparkSession, f"{warehouse}/s_auth_history", LOAD_DATE, load_date):
+        raise ValueError(f"{warehouse} holds loads from before {load_date}")
+    _load_events(events.select(*GROUP_LOG_COLUMNS, F.lit(load_date).alias("ready")), [load_date], users, groups, warehouse)
+
+
+def _load_events(events: DataFrame, loads: list[dt.date], users: DataFrame, groups: DataFrame, warehouse: str) -> None:
+    """Run the loads of the dates ``loads`` over ``events``, each ready on one of them."""
+    spark = events.sparkSession
+    link_path, sat_path, held_path = (f"{warehouse}/{name}" for name in
+                                      ("l_user_group_activity", "s_auth_history", HELD_TABLE))
     states = _days_stored(spark, held_path, HELD_AT, loads[0])
     loaded = _days_stored(spark, sat_path, LOAD_DATE, loads[0])
     if loaded and max(loaded) > max(states, default=dt.date.min):
         raise ValueError(f"{loads[0]} lies within an earlier run; start where that run started")
-
-    events = delivery.parse_lines(dated).filter(F.col("reason").isNull()).select(*GROUP_LOG_COLUMNS, "ready")
     if states:
         held = spark.read.schema(events.schema).parquet(f"{held_path}/{HELD_AT}={max(states)}")
         events = events.unionByName(held)
-    registered = [table.groupBy(F.col("id").alias(key)).agg(
-        F.coalesce(F.min("registration_dt").cast("date"), F.lit(ALWAYS).cast("date")).alias(f"{key}_since"))
+    tables = WorkTables(spark, "load-deliveries")
+    # stored, as a join can only split an id with very many events if the other side comes from a scan
+    registered = [tables.save(table.groupBy(F.col("id").alias(key)).agg(
+        F.coalesce(F.min("registration_dt").cast("date"), F.lit(ALWAYS).cast("date")).alias(f"{key}_since")))
         for table, key in ((users, "user_id"), (groups, "group_id"))]
     known = events.join(registered[0], "user_id", "left").join(registered[1], "group_id", "left")
     ready = F.when(F.col("user_id_since").isNotNull() & F.col("group_id_since").isNotNull(),
                    F.greatest("ready", "user_id_since", "group_id_since"))
     enters = F.array_min(F.filter(F.array(*map(F.lit, loads)), lambda day: day >= F.col("enters_from")))
-    tables = WorkTables(spark, "load-deliveries")
     judged = tables.save(known.withColumn("enters_from", ready).withColumn(LOAD_DATE, enters)
                          .select(*GROUP_LOG_COLUMNS, "ready", LOAD_DATE))
     entered = judged.filter(F.col(LOAD_DATE).isNotNull()).withColumns({
@@ -142,7 +155,7 @@ def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, wareh
 
     satellite = vault.stamp_load(entered.withColumnRenamed("datetime", "event_dt"), F.col(LOAD_DATE))
     link = entered.groupBy(*vault.LINK_COLUMNS[:3]).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
-    if sinks.path_exists(spark, link_path):
+    if sinks.table_exists(spark, link_path):
         earlier = spark.read.parquet(link_path).filter(F.col(LOAD_DATE) < F.lit(loads[0]))
         link = vault.new_keys_only(link, earlier, "hk_l_user_group_activity")
     link = tables.save(vault.stamp_load(link, F.col(LOAD_DATE)))    # read in full before its table changes
@@ -151,8 +164,16 @@ def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, wareh
          .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_DATE).parquet(path))
     (judged.filter(F.col(LOAD_DATE).isNull()).drop(LOAD_DATE)
      .write.mode("overwrite").parquet(f"{held_path}/{HELD_AT}={loads[-1]}"))
-    tables.drop(link)
-    tables.drop(judged)
+    for table in (link, judged, *registered):
+        tables.drop(table)
+
+
+def _history_with_link_loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored satellite with the load time of each row's link."""
+    link = spark.read.parquet(f"{warehouse}/l_user_group_activity").select(
+        "hk_l_user_group_activity", F.col("load_dt").alias("link_load_dt"))
+    return spark.read.parquet(f"{warehouse}/s_auth_history").join(link, "hk_l_user_group_activity").select(
+        "hk_l_user_group_activity", "user_id_from", "event", "event_dt", "load_dt", "link_load_dt")
 
 
 def load_vault_daily(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -160,10 +181,21 @@ def load_vault_daily(spark: SparkSession, tables_dir: str, warehouse: str | None
     warehouse = warehouse or work_dir(spark, "warehouse")
     load_deliveries(src.group_log_lines(spark, tables_dir), src.chat_users(spark, tables_dir),
                     src.chat_groups(spark, tables_dir), warehouse)
-    link = spark.read.parquet(f"{warehouse}/l_user_group_activity").select(
-        "hk_l_user_group_activity", F.col("load_dt").alias("link_load_dt"))
-    return spark.read.parquet(f"{warehouse}/s_auth_history").join(link, "hk_l_user_group_activity").select(
-        "hk_l_user_group_activity", "user_id_from", "event", "event_dt", "load_dt", "link_load_dt")
+    return _history_with_link_loads(spark, warehouse)
+
+
+def continue_vault_after_refresh(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                                 refresh_date: str = REFRESH_DATE) -> DataFrame:
+    """Start with a full load of the staged log, then load the files delivered after it by date.
+
+    Returns the satellite with the load time of each row's link.
+    """
+    warehouse = warehouse or work_dir(spark, "warehouse")
+    users, groups = src.chat_users(spark, tables_dir), src.chat_groups(spark, tables_dir)
+    day = dt.date.fromisoformat(refresh_date)
+    load_history(src.group_log(spark, tables_dir), users, groups, warehouse, day)
+    load_deliveries(src.group_log_lines(spark, tables_dir), users, groups, warehouse, day + dt.timedelta(days=1))
+    return _history_with_link_loads(spark, warehouse)
 
 
 # ---------------------------------------------------------------- the same results in SQL
@@ -206,17 +238,30 @@ SELECT a.d AS load_date, {_h('group_id')} AS hk_group_id, a.n AS cnt_added_users
 FROM adds a JOIN writers w USING (d, group_id)
 """
 
-LOAD_VAULT_DAILY_SQL = f"""
-WITH {_PARSED_CTE},
+_REGISTERED = """
 users AS (SELECT id, coalesce(CAST(min(registration_dt) AS DATE), DATE '0001-01-01') AS since
           FROM chat_users GROUP BY id),
 groups AS (SELECT id, coalesce(CAST(min(registration_dt) AS DATE), DATE '0001-01-01') AS since
-           FROM chat_groups GROUP BY id),
-loads AS (SELECT DISTINCT delivery_date AS d FROM parsed WHERE delivery_date IS NOT NULL),
-entered AS (SELECT a.*, (SELECT min(d) FROM loads WHERE d >= greatest(a.delivery_date, u.since, g.since)) AS load
-            FROM accepted a JOIN users u ON u.id = a.user_id JOIN groups g ON g.id = a.group_id)
+           FROM chat_groups GROUP BY id)"""
+
+_ENTERED = f"""
+entered AS (SELECT a.*, (SELECT min(d) FROM loads WHERE d >= greatest(a.ready, u.since, g.since)) AS load
+            FROM events a JOIN users u ON u.id = a.user_id JOIN groups g ON g.id = a.group_id)
 SELECT {_h(_h('user_id'), _h('group_id'))} AS hk_l_user_group_activity, user_id_from, event,
        datetime AS event_dt, CAST(load AS TIMESTAMP) AS load_dt,
        CAST(min(load) OVER (PARTITION BY user_id, group_id) AS TIMESTAMP) AS link_load_dt
 FROM entered WHERE load IS NOT NULL
 """
+
+LOAD_VAULT_DAILY_SQL = f"""
+WITH {_PARSED_CTE}, {_REGISTERED},
+loads AS (SELECT DISTINCT delivery_date AS d FROM parsed WHERE delivery_date IS NOT NULL),
+events AS (SELECT *, delivery_date AS ready FROM accepted), {_ENTERED}"""
+
+CONTINUE_VAULT_AFTER_REFRESH_SQL = f"""
+WITH {_PARSED_CTE}, {_REGISTERED},
+loads AS (SELECT DATE '{REFRESH_DATE}' AS d
+          UNION SELECT delivery_date FROM parsed WHERE delivery_date > DATE '{REFRESH_DATE}'),
+events AS (SELECT group_id, user_id, user_id_from, event, datetime, DATE '{REFRESH_DATE}' AS ready FROM group_log
+           UNION ALL SELECT group_id, user_id, user_id_from, event, datetime, delivery_date
+                     FROM accepted WHERE delivery_date > DATE '{REFRESH_DATE}'), {_ENTERED}"""

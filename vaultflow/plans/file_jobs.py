@@ -63,6 +63,5 @@ def stage_source_files(spark: SparkSession, folder: str, warehouse: str) -> dict
         staged[f"{warehouse}/{name}"] = sinks.stage_table(good, f"{warehouse}/{name}")
         staged[f"{warehouse}/{name}_rej"] = sinks.stage_table(bad, f"{warehouse}/{name}_rej")
         work.drop(parsed)
-    for path, new in staged.items():
-        sinks.swap_in(spark, new, path)
+    sinks.swap_in_all(spark, staged)
     return {name: spark.read.schema(src.SCHEMAS[name]).parquet(f"{warehouse}/{name}") for name in SOURCE_FILES}

@@ -57,6 +57,12 @@ def invite_chain_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("depth").cast("int").alias("depth"))
 
 
+def invite_core_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each user sits in the circle of members who invite each other, in any group."""
+    invites = src.group_log(spark, tables_dir).filter("event = 'add' AND user_id_from IS NOT NULL")
+    return graph.core_levels(invites, "user_id_from", "user_id").withColumnRenamed("node", "user_id")
+
+
 def similar_groups(spark: SparkSession, tables_dir: str,
                    threshold: float = SIMILAR_GROUPS_THRESHOLD,
                    min_members: int = SIMILAR_GROUPS_MIN_MEMBERS) -> DataFrame:

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultflow.operators import vault
-from vaultflow.plans.vault_jobs import DEFAULT_LOAD_DT
+from vaultflow.plans.vault_jobs import DEFAULT_LOAD_DT, store_full_load
 from vaultflow.session import WorkTables, work_dir
 from vaultflow.sources import delivery
-from vaultflow.sources import sinks
+from vaultflow.sources import sinks, versions
 from vaultflow.sources import tables as src
 from vaultflow.sources.tables import GROUP_LOG_COLUMNS, GROUP_LOG_SCHEMA
 
 STAGING_PARTITION = "event_date"
 REDELIVERED_DAY = "2024-06-15"
+FIRST_VERSION_BEFORE = "2024-06-01"
+VAULT_TABLES = ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
@@ -40,16 +42,15 @@ def parse_once(lines: DataFrame, tables: WorkTables) -> DataFrame:
 def replace_staging(parsed: DataFrame, staging_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
     """Replace the staging table and the reject table by stored parsed lines.
 
-    Both tables are complete before either is replaced.  Staging is partitioned by the
-    event's calendar date.  Returns both tables read back.
+    Both tables are complete before either is replaced, and if one can't be, both stay as they
+    were.  Staging is partitioned by the event's calendar date.  Returns both tables read back.
     """
     spark = parsed.sparkSession
     accepted = delivery.accepted_rows(parsed).withColumn(STAGING_PARTITION, F.col("datetime").cast("date"))
     rejected = delivery.rejected_lines(parsed)
     new_staging = sinks.stage_table(accepted, staging_path, partition_by=[STAGING_PARTITION])
     new_rejects = sinks.stage_table(rejected, rejects_path)
-    sinks.swap_in(spark, new_staging, staging_path)
-    sinks.swap_in(spark, new_rejects, rejects_path)
+    sinks.swap_in_all(spark, {staging_path: new_staging, rejects_path: new_rejects})
     return (spark.read.schema(accepted.schema).parquet(staging_path),
             spark.read.schema(rejected.schema).parquet(rejects_path))
 
@@ -150,20 +151,58 @@ def rebuild_from_parsed(parsed: DataFrame, users: DataFrame, groups: DataFrame,
     Missing tables are created first.  Every step replaces its table from a fully computed
     result, so rerunning after a stop at any point ends with the same tables.
     """
-    paths = {name: f"{warehouse}/{name}" for name in
-             ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")}
+    paths = {name: f"{warehouse}/{name}" for name in VAULT_TABLES}
     create_vault_tables(parsed.sparkSession, paths)
     staged, _ = replace_staging(parsed, paths["group_log"], paths["group_log_rej"])
     known_users = users.select(F.col("id").alias("user_id"))
     known_groups = groups.select(F.col("id").alias("group_id"))
     events = staged.select(*GROUP_LOG_COLUMNS)
-    sinks.full_refresh(vault.load_link_user_group_activity(events, known_users, known_groups, load_dt),
-                       paths["l_user_group_activity"])
-    sinks.full_refresh(vault.load_satellite_auth_history(events, known_users, known_groups, load_dt),
-                       paths["s_auth_history"])
+    store_full_load(vault.load_link_user_group_activity(events, known_users, known_groups, load_dt),
+                    vault.load_satellite_auth_history(events, known_users, known_groups, load_dt),
+                    vault.unresolved_events(events, known_users, known_groups), warehouse, load_dt)
     return paths
 
 
+def publish_vault(lines: DataFrame, users: DataFrame, groups: DataFrame, root: str,
+                  load_dt=DEFAULT_LOAD_DT) -> int:
+    """Publish the four tables of a refresh as one version in ``root``; returns its number.
+
+    Unlike :func:`refresh_vault_tables`, nothing is renamed, so readers of a version always see
+    tables that belong together, also on object storage (:mod:`vaultflow.sources.versions`).
+    """
+    spark = lines.sparkSession
+    tables = WorkTables(spark, "parsed-lines")
+    parsed = parse_once(lines, tables)
+    events = delivery.accepted_rows(parsed)
+    known = users.select(F.col("id").alias("user_id")), groups.select(F.col("id").alias("group_id"))
+    number = versions.publish(spark, root, {
+        "group_log": events.withColumn(STAGING_PARTITION, F.col("datetime").cast("date")),
+        "group_log_rej": delivery.rejected_lines(parsed),
+        "l_user_group_activity": vault.load_link_user_group_activity(events, *known, load_dt),
+        "s_auth_history": vault.load_satellite_auth_history(events, *known, load_dt),
+    }, partition_by={"group_log": [STAGING_PARTITION]})
+    tables.drop(parsed)
+    return number
+
+
+def publish_vault_versions(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                           first_before: str = FIRST_VERSION_BEFORE) -> DataFrame:
+    """Publish the vault of the files delivered before a date, then that of all files.
+
+    Returns the rows that readers of each version find in each table.
+    """
+    root = _warehouse(spark, warehouse)
+    lines, users, groups = (read(spark, tables_dir) for read in (src.group_log_lines, src.chat_users, src.chat_groups))
+    publish_vault(lines.filter(delivery.delivery_date("file_name") < F.lit(first_before).cast("date")), users, groups, root)
+    publish_vault(lines, users, groups, root)
+    current = versions.open_version(spark, root).number
+    return reduce(DataFrame.unionByName, [
+        versions.open_version(spark, root, number).table(name).groupBy().count().select(
+            F.lit(number).alias("version"), F.lit(name).alias("table_name"), F.col("count").alias("row_count"),
+            F.lit(number == current).alias("is_current"))
+        for number in versions.versions(spark, root) for name in VAULT_TABLES])
+
+
 def refresh_vault(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                   load_dt=DEFAULT_LOAD_DT) -> DataFrame:
     """One-run vault refresh from the delivered line table of ``tables_dir``."""
@@ -271,3 +310,18 @@ UNION ALL SELECT 'l_user_group_activity',
                  (SELECT count(*) FROM (SELECT DISTINCT user_id, group_id FROM resolved))
 UNION ALL SELECT 's_auth_history', (SELECT count(*) FROM resolved)
 """
+
+PUBLISH_VAULT_VERSIONS_SQL = f"""
+WITH {_PARSED_CTE},
+dated AS (SELECT 2 AS version, * FROM parsed
+          UNION ALL SELECT 1, * FROM parsed WHERE delivery_date < DATE '{FIRST_VERSION_BEFORE}'),
+resolved AS (SELECT version, u_val, g_val FROM dated WHERE reason IS NULL
+             AND u_val IN (SELECT id FROM chat_users) AND g_val IN (SELECT id FROM chat_groups)),
+counts AS (SELECT version, 'group_log' AS table_name, count(*) AS n FROM dated WHERE reason IS NULL GROUP BY ALL
+           UNION ALL SELECT version, 'group_log_rej', count(*) FROM dated WHERE reason IS NOT NULL GROUP BY ALL
+           UNION ALL SELECT version, 'l_user_group_activity', count(DISTINCT (u_val, g_val)) FROM resolved GROUP BY ALL
+           UNION ALL SELECT version, 's_auth_history', count(*) FROM resolved GROUP BY ALL)
+SELECT CAST(v AS INTEGER) AS version, t AS table_name, coalesce(n, 0) AS row_count, v = 2 AS is_current
+FROM (SELECT unnest([1, 2]) AS v) CROSS JOIN (SELECT unnest(['group_log', 'group_log_rej', 'l_user_group_activity', 's_auth_history']) AS t)
+LEFT JOIN counts ON version = v AND table_name = t
+"""

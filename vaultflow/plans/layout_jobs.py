@@ -13,8 +13,6 @@ checkpoint folder) and returns the stored table read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,12 +75,12 @@ def write_link_satellite_bucketed(spark: SparkSession, tables_dir: str, warehous
     """Store link and satellite in ``buckets`` hash buckets on the link key; join them back.
 
     Both tables use Spark's bucketing function on ``hk_l_user_group_activity``, so the
-    read-back join is planned without an exchange on either side.
+    read-back join is planned without an exchange on either side.  The catalog has one entry
+    for each table, which the next run replaces; files of earlier runs stay where they are.
     """
     wh = _warehouse(spark, warehouse)
     v = build_vault(spark, tables_dir)
-    run = uuid.uuid4().hex[:12]
-    link_table, sat_table = f"l_user_group_activity_b{run}", f"s_auth_history_b{run}"
+    link_table, sat_table = "l_user_group_activity_bucketed", "s_auth_history_bucketed"
     sinks.write_hash_bucketed(v.link, link_table, f"{wh}/{link_table}", LINK_KEY, buckets)
     sinks.write_hash_bucketed(v.satellite, sat_table, f"{wh}/{sat_table}", LINK_KEY, buckets)
     return joined_bucketed(spark, link_table, sat_table)

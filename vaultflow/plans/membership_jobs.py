@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.functions.scalars import whole_seconds_between
+from vaultflow.functions.text import normalize_text
 from vaultflow.operators import membership as ms
 from vaultflow.operators.quality import is_enter
 from vaultflow.sources import tables as src
 
+SURVIVAL_AS_OF = "2024-07-01 00:00:00"
+
 
 def _spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.membership_spells(src.group_log(spark, tables_dir))
@@ -114,6 +117,42 @@ def group_member_participation(spark: SparkSession, tables_dir: str) -> DataFram
         "member_posts", "outsider_posts")
 
 
+def membership_survival(spark: SparkSession, tables_dir: str, as_of: str = SURVIVAL_AS_OF) -> DataFrame:
+    """Per group, the share of memberships that last longer than each length at which one ended.
+
+    This is the Kaplan-Meier estimate: memberships still running at ``as_of`` count as at risk up
+    to their present length.  Spells are reduced to one row per group and length first, so a
+    window holds no more rows than the log has days.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    ended = F.coalesce(F.col("end_dt") <= now, F.lit(False))
+    seconds = whole_seconds_between("start_dt", F.when(ended, F.col("end_dt")).otherwise(now))
+    lengths = (_spells(spark, tables_dir).filter(F.col("start_dt") < now)
+               .groupBy("group_id", F.floor(seconds / 86400).cast("int").alias("days"))
+               .agg(F.count("*").alias("n"), F.count_if(ended).alias("ended")))
+    by_length = Window.partitionBy("group_id").orderBy("days")
+    return (lengths.withColumn("at_risk", F.sum("n").over(by_length.rowsBetween(0, Window.unboundedFollowing)))
+            .filter("ended > 0").withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length))
+            .select("group_id", "days", "at_risk", "ended", "survival"))
+
+
+def group_audience_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of each group by country and by age decade, compared with all registered users."""
+    users = src.chat_users(spark, tables_dir).select(F.col("id").alias("user_id"), F.array(
+        F.struct(F.lit("country").alias("trait"), normalize_text("country").alias("value")),
+        F.struct(F.lit("age").alias("trait"), (F.floor(F.col("age") / 10) * 10).cast("string").alias("value"))).alias("traits"))
+    everyone = users.select(F.inline("traits")).groupBy("trait", "value").agg(F.count("*").alias("users"))
+    total = users.select(F.count("*")).scalar()
+    groups = src.chat_groups(spark, tables_dir).select(F.col("id").alias("group_id"))
+    members = (current_group_membership(spark, tables_dir).join(groups, "group_id", "left_semi").join(users, "user_id")
+               .select("group_id", F.inline("traits")).groupBy("group_id", "trait", "value").agg(F.count("*").alias("members")))
+    share = F.col("members") / F.sum("members").over(Window.partitionBy("group_id", "trait"))
+    same = [members.trait == everyone.trait, members.value.eqNullSafe(everyone.value)]
+    return members.withColumn("share", share).join(everyone, same).select(
+        "group_id", members.trait, members.value, "members", "share",
+        (F.col("share") / (F.col("users") / total)).alias("affinity"))
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 _SPELLS_CTE = """
@@ -240,3 +279,27 @@ SELECT g.id AS group_id, coalesce(m.n, 0) AS members_ever, coalesce(j.authors, 0
        coalesce(j.inside, 0) AS member_posts, coalesce(j.outside, 0) AS outsider_posts
 FROM (SELECT DISTINCT id FROM chat_groups) g LEFT JOIN m ON m.group_id = g.id LEFT JOIN j ON j.group_id = g.id
 """
+
+MEMBERSHIP_SURVIVAL_SQL = f"""
+WITH {_SPELLS_CTE},
+s AS (SELECT group_id, end_dt IS NOT NULL AND end_dt <= TIMESTAMP '{SURVIVAL_AS_OF}' AS done,
+             CAST(floor(epoch(least(coalesce(end_dt, TIMESTAMP '{SURVIVAL_AS_OF}'), TIMESTAMP '{SURVIVAL_AS_OF}') - start_dt) / 86400) AS INTEGER) AS days
+      FROM spells WHERE start_dt < TIMESTAMP '{SURVIVAL_AS_OF}'),
+l AS (SELECT group_id, days, count(*) AS n, count(*) FILTER (WHERE done) AS ended FROM s GROUP BY ALL),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY group_id ORDER BY days DESC) AS BIGINT) AS at_risk FROM l)
+SELECT group_id, days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY group_id ORDER BY days) AS survival
+FROM r WHERE ended > 0
+"""
+
+GROUP_AUDIENCE_PROFILE_SQL = f"""
+WITH {_SPELLS_CTE},
+traits AS (SELECT id, 'country' AS trait, lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS value FROM chat_users
+           UNION ALL SELECT id, 'age', CAST(CAST(floor(age / 10) * 10 AS BIGINT) AS VARCHAR) FROM chat_users),
+everyone AS (SELECT trait, value, count(*) / (SELECT count(*) FROM chat_users) AS base FROM traits GROUP BY trait, value),
+m AS (SELECT group_id, trait, value, count(*) AS members FROM spells JOIN traits ON id = user_id
+      WHERE end_dt IS NULL AND group_id IN (SELECT id FROM chat_groups) GROUP BY ALL)
+SELECT group_id, m.trait, m.value, members, members / sum(members) OVER (PARTITION BY group_id, m.trait) AS share,
+       share / base AS affinity
+FROM m JOIN everyone e ON e.trait = m.trait AND e.value IS NOT DISTINCT FROM m.value
+"""

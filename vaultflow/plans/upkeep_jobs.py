@@ -1,21 +1,26 @@
-"""Upkeep of a stored vault: wider hash keys and erasure of users."""
+"""Upkeep of a stored vault: wider hash keys, erasure of users, withdrawal of faulty deliveries,
+and the difference between two loads."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key, hash_key_sql, wide_key, wide_key_sql
 from vaultflow.operators import vault
-from vaultflow.plans.daily_jobs import HELD_AT, LOAD_DATE
-from vaultflow.plans.vault_jobs import _VAULT_CTES, DEFAULT_LOAD_DT, known_ids
-from vaultflow.session import work_dir
-from vaultflow.sources import sinks
+from vaultflow.plans.ingest_jobs import (_PARSED_CTE, REDELIVERED_DAY, STAGING_PARTITION, overwrite_staging_day, parse_once,
+                                         refresh_vault_tables)
+from vaultflow.plans.vault_jobs import _VAULT_CTES, DEFAULT_LOAD_DT, HELD_AT, HELD_TABLE, LOAD_DATE, known_ids
+from vaultflow.session import WorkTables, work_dir
+from vaultflow.sources import delivery, sinks
 from vaultflow.sources import tables as src
+from vaultflow.sources.tables import GROUP_LOG_COLUMNS
 
 OLD_KEY = "old_key"
+HISTORY_COLUMNS = ("hk_l_user_group_activity", "user_id_from", "event", "event_dt")
+WITHDRAWN_DATE = "2024-06-15"
 
 
 def _reject_broken_keys(tables: dict[str, DataFrame], keys: dict[str, str]) -> None:
@@ -76,17 +81,22 @@ def _stored_by(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c == LOAD_DATE]
 
 
+def _stage_held(spark: SparkSession, path: str, kept: DataFrame) -> str:
+    """Stage what is kept of the held-back events, with the days that become empty."""
+    staged = sinks.stage_table(kept, path, [HELD_AT])
+    empty = set(sinks.partition_values(spark, path, HELD_AT)) - set(sinks.partition_values(spark, staged, HELD_AT))
+    for day in empty:
+        sinks.create_table(spark, f"{staged}/{HELD_AT}={day}", kept.drop(HELD_AT).schema)
+    return staged
+
+
 def _stage_held_without(spark: SparkSession, path: str, gone: DataFrame) -> str:
-    """Stage the held-back events without the users of ``gone``, keeping days that become empty."""
+    """Stage the held-back events without the users of ``gone``."""
     held = spark.read.parquet(path)
     erased = gone.select(F.col("user_id").alias("user_id_from"), F.lit(True).alias("_erased"))
     kept = held.join(gone, "user_id", "left_anti").join(erased, "user_id_from", "left").withColumn(
         "user_id_from", F.when(F.col("_erased").isNull(), F.col("user_id_from"))).select(held.columns)
-    staged = sinks.stage_table(kept, path, [HELD_AT])
-    empty = set(sinks.partition_values(spark, path, HELD_AT)) - set(sinks.partition_values(spark, staged, HELD_AT))
-    for day in empty:
-        sinks.create_table(spark, f"{staged}/{HELD_AT}={day}", held.drop(HELD_AT).schema)
-    return staged
+    return _stage_held(spark, path, kept)
 
 
 def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
     gone = requests.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     gone_keys = gone.select(hash_key("user_id").alias("hk_user_id"))
     names = ("s_auth_history", "l_user_group_activity", "l_user_message", "h_users")
-    old = {name: spark.read.parquet(f"{warehouse}/{name}") for name in names}
+    old = {name: sinks.open_table(spark, f"{warehouse}/{name}") for name in names}
     kept = {name: old[name].join(gone_keys, "hk_user_id", "left_anti").select(old[name].columns) for name in names[1:]}
     gone_links = old["l_user_group_activity"].join(gone_keys, "hk_user_id", "left_semi")
     history = vault.new_keys_only(old["s_auth_history"], gone_links, "hk_l_user_group_activity").join(
@@ -112,19 +122,128 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
 
     changed = history.filter("_erased").count()
     staged = {name: sinks.stage_table(kept[name], f"{warehouse}/{name}", _stored_by(old[name])) for name in names}
-    held_path = f"{warehouse}/group_log_held"
-    held = _stage_held_without(spark, held_path, gone) if sinks.path_exists(spark, held_path) else None
+    held_path = f"{warehouse}/{HELD_TABLE}"
+    held = _stage_held_without(spark, held_path, gone) if sinks.table_exists(spark, held_path) else None
     report = []
     for name in names:
         before, after = old[name].count(), spark.read.schema(old[name].schema).parquet(staged[name]).count()
         report.append((name, before, before - after, changed if name == "s_auth_history" else 0))
-    if held:
-        sinks.swap_in(spark, held, held_path)
-    for name in names:
-        sinks.swap_in(spark, staged[name], f"{warehouse}/{name}")
+    sinks.swap_in_all(spark, ({held_path: held} if held else {}) | {f"{warehouse}/{name}": staged[name] for name in names})
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_changed bigint")
 
 
+# ---------------------------------------------------------------- faulty deliveries
+
+def _with_copies(table: DataFrame, copies: DataFrame, columns: tuple[str, ...], within: tuple[str, ...] = ()) -> DataFrame:
+    """``table`` with at most ``copies.keep`` rows of each row that ``copies`` names; other rows stay.
+
+    Of equal rows the earliest loads stay.  Rows are equal if ``columns`` are, NULL included.
+    """
+    copies = copies.select(*(F.col(c).alias(f"_{c}") for c in columns), "keep")
+    named = table.join(copies, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], "left")
+    age = [c for c in ("load_dt", "ready") if c in table.columns]
+    order = Window.partitionBy(*columns, *within).orderBy(*(age or [F.lit(0)]))
+    surplus = named.filter("keep IS NOT NULL").withColumn("_no", F.row_number().over(order)).filter("_no <= keep")
+    return named.filter("keep IS NULL").select(table.columns).unionByName(surplus.select(table.columns))
+
+
+def withdraw_deliveries(lines: DataFrame, warehouse: str, date: str) -> DataFrame:
+    """Take the files delivered on ``date`` out of a stored vault; reports rows per table.
+
+    ``lines`` holds all delivered lines, the faulty ones included.  They tell how often the
+    remaining files have each withdrawn event, and so many copies stay.  A link row goes once
+    no event of its pair is left.  All other rows are written as they were.  Withdrawing a
+    date again removes nothing.
+    """
+    spark = lines.sparkSession
+    work = WorkTables(spark, "withdraw-deliveries")
+    withdrawn = F.coalesce(delivery.delivery_date("file_name") == F.lit(date).cast("date"), F.lit(False))
+    accepted = parse_once(lines, work).filter("reason IS NULL").withColumn("faulty", withdrawn)
+    copies = work.save(accepted.groupBy(*GROUP_LOG_COLUMNS).agg(
+        F.count_if(~F.col("faulty")).alias("keep"), F.max("faulty").alias("faulty")).filter("faulty").drop("faulty"))
+    keys = vault.link_key(hash_key("user_id"), hash_key("group_id"))
+    events = work.save(copies.select(keys.alias("hk_l_user_group_activity"), "user_id_from", "event",
+                                     F.col("datetime").alias("event_dt"), "keep"))
+    names = ("group_log", "group_log_rej", "l_user_group_activity", "s_auth_history")
+    paths = {name: f"{warehouse}/{name}" for name in (*names, HELD_TABLE)}
+    old = {name: sinks.open_table(spark, paths[name]) for name in names}
+    history = work.save(_with_copies(old["s_auth_history"], events, HISTORY_COLUMNS))
+    unlinked = vault.new_keys_only(events.select("hk_l_user_group_activity").distinct(), history, "hk_l_user_group_activity")
+    kept = {
+        "group_log": _with_copies(old["group_log"], copies, GROUP_LOG_COLUMNS),
+        "group_log_rej": old["group_log_rej"].filter(~withdrawn),
+        "l_user_group_activity": vault.new_keys_only(old["l_user_group_activity"], unlinked, "hk_l_user_group_activity")
+        .select(old["l_user_group_activity"].columns),
+        "s_auth_history": history,
+    }
+    layout = {"group_log": [STAGING_PARTITION], "group_log_rej": []}
+    staged = {paths[name]: sinks.stage_table(table, paths[name], layout.get(name, _stored_by(table)))
+              for name, table in kept.items()}
+    report = [(name, old[name].count(), spark.read.schema(old[name].schema).parquet(staged[paths[name]]).count()) for name in names]
+    if sinks.table_exists(spark, paths[HELD_TABLE]):
+        held = _with_copies(spark.read.parquet(paths[HELD_TABLE]), copies, GROUP_LOG_COLUMNS, (HELD_AT,))
+        staged[paths[HELD_TABLE]] = _stage_held(spark, paths[HELD_TABLE], held)
+    sinks.swap_in_all(spark, staged)
+    return spark.createDataFrame([(name, before, before - after, after) for name, before, after in report],
+                                 "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def withdraw_delivery(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                      date: str = WITHDRAWN_DATE) -> DataFrame:
+    """Load all delivered files, then take those of ``date`` out again; reports rows per table."""
+    warehouse = warehouse or work_dir(spark, "warehouse")
+    lines = src.group_log_lines(spark, tables_dir)
+    refresh_vault_tables(lines, src.chat_users(spark, tables_dir), src.chat_groups(spark, tables_dir), warehouse)
+    return withdraw_deliveries(lines, warehouse, date)
+
+
+# ---------------------------------------------------------------- what a load changed
+
+def changed_counts(before: DataFrame, after: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct rows that two tables hold in different numbers, with both counts.
+
+    Both are counted in one aggregate, which treats NULL as a value and reduces repeated rows
+    before they are shuffled.
+    """
+    sides = before.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_a")))
+    return (sides.groupBy(*columns).agg(F.sum("_b").alias("count_before"), F.sum("_a").alias("count_after"))
+            .filter("count_before <> count_after"))
+
+
+def vault_changes_between_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Membership-history rows that come, go or change in number when a redelivered day is loaded."""
+    users, groups = known_ids(spark, tables_dir)
+    loads = [vault.load_satellite_auth_history(log, users, groups)
+             for log in (src.group_log(spark, tables_dir), overwrite_staging_day(spark, tables_dir))]
+    return changed_counts(*loads, HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------- user profiles
+
+PROFILE = ("chat_name", "country", "age")
+
+
+def load_profile_changes(delivered: DataFrame, path: str, load_dt: str) -> None:
+    """Add a row to the profile history at ``path`` for each delivered user whose profile is new.
+
+    ``delivered`` has ``id``, ``chat_name``, ``country`` and ``age``.  Users who are missing from it get no
+    row.  Each load has a partition of its own, so earlier rows are never touched, and
+    repeating the latest load gives the same table.
+    """
+    spark = delivered.sparkSession
+    date = load_dt[:10]
+    rows = vault.stamp_load(delivered.filter("id IS NOT NULL").select(hash_key("id").alias("hk_user_id"), *PROFILE).distinct(),
+                            load_dt)
+    if sinks.table_exists(spark, path):
+        latest = (spark.read.parquet(path).filter(F.col(LOAD_DATE) < F.lit(date).cast("date"))
+                  .groupBy("hk_user_id").agg(F.max_by(F.struct(*PROFILE), "load_dt").alias("known")))
+        same = F.col("known").isNotNull() & F.struct(*PROFILE).eqNullSafe(F.col("known"))
+        rows = rows.join(latest, "hk_user_id", "left").filter(~same)
+    rows = WorkTables(spark, "profile-changes").save(rows.select("hk_user_id", *PROFILE, "load_dt", "load_src"))
+    rows.write.mode("overwrite").parquet(f"{path}/{LOAD_DATE}={date}")
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 _h, _w = hash_key_sql, wide_key_sql
@@ -138,3 +257,29 @@ UNION ALL SELECT 'l_user_group_activity', {_h(_h('user_id'), _h('group_id'))}, {
 UNION ALL SELECT 'l_user_message', {_h(_h('message_from'), _h('message_id'))}, {_w(_w('message_from'), _w('message_id'))}
           FROM (SELECT DISTINCT message_from, message_id FROM dialogs WHERE message_from IN (SELECT user_id FROM hu))
 """
+
+WITHDRAW_DELIVERY_SQL = f"""
+WITH {_PARSED_CTE},
+dated AS (SELECT *, delivery_date IS DISTINCT FROM DATE '{WITHDRAWN_DATE}' AS stays,
+                 u_val IN (SELECT id FROM chat_users) AND g_val IN (SELECT id FROM chat_groups) AS known FROM parsed),
+counts AS (
+SELECT 'group_log' AS table_name, count(*) AS b, count(*) FILTER (WHERE stays) AS a FROM dated WHERE reason IS NULL
+UNION ALL SELECT 'group_log_rej', count(*), count(*) FILTER (WHERE stays) FROM dated WHERE reason IS NOT NULL
+UNION ALL SELECT 'l_user_group_activity', count(DISTINCT (u_val, g_val)), count(DISTINCT (u_val, g_val)) FILTER (WHERE stays)
+          FROM dated WHERE reason IS NULL AND known
+UNION ALL SELECT 's_auth_history', count(*), count(*) FILTER (WHERE stays) FROM dated WHERE reason IS NULL AND known)
+SELECT table_name, b AS rows_before, b - a AS rows_removed, a AS rows_after FROM counts
+"""
+
+VAULT_CHANGES_BETWEEN_LOADS_SQL = f"""
+WITH {_PARSED_CTE},
+later AS (SELECT group_id, user_id, user_id_from, event, datetime FROM group_log
+          WHERE CAST(datetime AS DATE) IS DISTINCT FROM DATE '{REDELIVERED_DAY}'
+          UNION ALL SELECT group_id, user_id, user_id_from, event, datetime FROM accepted
+                    WHERE CAST(datetime AS DATE) = DATE '{REDELIVERED_DAY}'),
+both_loads AS (SELECT *, 1 AS b, 0 AS a FROM group_log UNION ALL SELECT *, 0, 1 FROM later)
+SELECT {_h(_h('user_id'), _h('group_id'))} AS hk_l_user_group_activity, user_id_from, event, datetime AS event_dt,
+       CAST(sum(b) AS BIGINT) AS count_before, CAST(sum(a) AS BIGINT) AS count_after
+FROM both_loads WHERE user_id IN (SELECT id FROM chat_users) AND group_id IN (SELECT id FROM chat_groups)
+GROUP BY ALL HAVING sum(b) <> sum(a)
+"""

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from vaultflow.functions.keys import hash_key_sql
 from vaultflow.operators import conversion as conv
 from vaultflow.operators import vault
-from vaultflow.session import work_dir
+from vaultflow.session import WorkTables, work_dir
 from vaultflow.sources import sinks
 from vaultflow.sources import tables as src
 
 DEFAULT_LOAD_DT = "2024-08-01 00:00:00"
 INCREMENTAL_CUTOFF = "2024-01-01 00:00:00"
 SECOND_LOAD_DT = "2024-08-02 00:00:00"
+LOAD_DATE = "load_date"
+HELD_AT = "held_at"
+HELD_TABLE = "group_log_held"
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,24 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse or work_dir(spark, "warehouse")
 
 
+def load_partition(load_dt) -> str:
+    """Storage partition of a load in link and satellite."""
+    return f"{LOAD_DATE}={str(load_dt)[:10]}"
+
+
+def store_full_load(link: DataFrame, satellite: DataFrame, held: DataFrame, warehouse: str, load_dt) -> None:
+    """Replace link and satellite by those of a full load, and the events that wait for an id.
+
+    All are stored under their load date, so daily loads can go on from there.
+    """
+    waiting = held.withColumn("ready", F.lit(load_dt).cast("date"))
+    paths = [f"{warehouse}/{name}" for name in (HELD_TABLE, "l_user_group_activity", "s_auth_history")]
+    partitions = [f"{HELD_AT}={str(load_dt)[:10]}", load_partition(load_dt), load_partition(load_dt)]
+    sinks.swap_in_all(link.sparkSession, {
+        path: sinks.stage_table(table, path, partition=partition)
+        for table, path, partition in zip((waiting, link, satellite), paths, partitions)})
+
+
 # ---------------------------------------------------------------- hub and link loads
 
 def load_hub_users(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -95,7 +116,7 @@ def load_hub_users_incremental(spark: SparkSession, tables_dir: str, warehouse:
     """
     users = src.chat_users(spark, tables_dir)
     path = f"{_warehouse(spark, warehouse)}/h_users"
-    if not sinks.path_exists(spark, path):
+    if not sinks.table_exists(spark, path):
         early = users.filter(F.col("registration_dt") < F.lit(cutoff).cast("timestamp_ntz"))
         sinks.full_refresh(vault.load_hub_users(early, first_load_dt), path)
     existing = spark.read.parquet(path)
@@ -111,7 +132,8 @@ def load_link_user_group_activity(spark: SparkSession, tables_dir: str, warehous
                                   load_dt=DEFAULT_LOAD_DT) -> DataFrame:
     """Rebuild ``l_user_group_activity`` (full refresh) and return it."""
     v = build_vault(spark, tables_dir, load_dt)
-    return sinks.full_refresh(v.link, f"{_warehouse(spark, warehouse)}/l_user_group_activity")
+    return sinks.full_refresh(v.link, f"{_warehouse(spark, warehouse)}/l_user_group_activity",
+                              partition=load_partition(load_dt))
 
 
 def load_link_user_group_activity_incremental(spark: SparkSession, tables_dir: str,
@@ -125,22 +147,19 @@ def load_link_user_group_activity_incremental(spark: SparkSession, tables_dir: s
     Returns the appended rows.  The anti join runs against the stored table, and the batch
     is computed in full before the append, so it never sees its own output.
     """
-    users = src.chat_users(spark, tables_dir)
-    groups = src.chat_groups(spark, tables_dir)
+    users, groups = known_ids(spark, tables_dir)
     events = src.group_log(spark, tables_dir)
-    h_users = vault.load_hub_users(users, first_load_dt)
-    h_groups = vault.load_hub_groups(groups, first_load_dt)
     path = f"{_warehouse(spark, warehouse)}/l_user_group_activity"
-    if not sinks.path_exists(spark, path):
+    if not sinks.table_exists(spark, path):
         early = events.filter(F.col("datetime") < F.lit(cutoff).cast("timestamp_ntz"))
-        sinks.full_refresh(vault.load_link_user_group_activity(early, h_users, h_groups, first_load_dt), path)
+        sinks.full_refresh(vault.load_link_user_group_activity(early, users, groups, first_load_dt), path,
+                           partition=load_partition(first_load_dt))
     existing = spark.read.parquet(path)
-    batch = vault.load_link_user_group_activity(events, h_users, h_groups, load_dt, existing=existing)
-    staged = f"{path}_batch"
-    batch.write.mode("overwrite").parquet(staged)
-    appended = spark.read.parquet(staged)
-    sinks.append_rows(appended, path, vault.LINK_COLUMNS)
-    return appended
+    batch = WorkTables(spark, "link-batch").save(
+        vault.load_link_user_group_activity(events, users, groups, load_dt, existing=existing))
+    by_load = LOAD_DATE in existing.columns
+    sinks.append_rows(batch, f"{path}/{load_partition(load_dt)}" if by_load else path, vault.LINK_COLUMNS)
+    return batch
 
 
 def load_satellite_auth_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -148,8 +167,9 @@ def load_satellite_auth_history(spark: SparkSession, tables_dir: str, warehouse:
     """Rebuild the link, then ``s_auth_history`` (full refresh), and return the satellite."""
     v = build_vault(spark, tables_dir, load_dt)
     wh = _warehouse(spark, warehouse)
-    sinks.full_refresh(v.link, f"{wh}/l_user_group_activity")
-    return sinks.full_refresh(v.satellite, f"{wh}/s_auth_history")
+    held = vault.unresolved_events(src.group_log(spark, tables_dir), *known_ids(spark, tables_dir))
+    store_full_load(v.link, v.satellite, held, wh, load_dt)
+    return spark.read.schema(v.satellite.schema).parquet(f"{wh}/s_auth_history").select(v.satellite.columns)
 
 
 def load_link_user_message(spark: SparkSession, tables_dir: str, warehouse: str | None = None,

@@ -1,7 +1,9 @@
 """Table sinks and layouts for Parquet tables addressed by path.
 
 * :func:`full_refresh` writes the new table completely beside the old one and then swaps
-  the two, so a failure leaves the old contents in place.
+  the two, so a failure leaves the old contents in place.  A swap that was stopped half-way is
+  finished by the next run, or by :func:`open_table`.  Where renaming is not atomic, as on
+  object storage, publish versions instead (:mod:`vaultflow.sources.versions`).
 * :func:`append_rows` inserts rows in the table's column order.
 * :func:`write_date_partitioned`, :func:`write_calendar_tiered`, :func:`write_sorted` and
   :func:`write_hash_bucketed` give the storage layouts the warehouse declares: date
@@ -38,11 +40,35 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def finish_swap(spark: SparkSession, path: str) -> bool:
+    """Finish a swap of the table at ``path`` that was stopped between its two renames.
+
+    Only then is there no table, while the old and the new one lie aside under the same name.
+    """
+    fs, target = _hadoop_path(spark, path.rstrip("/"))
+    if fs.exists(target):
+        return False
+    parent, name = target.getParent().toString(), target.getName()
+    for old in fs.globStatus(_hadoop_path(spark, f"{parent}/_replaced/{name}-*")[1]) or []:
+        new = _hadoop_path(spark, f"{parent}/_staging/{old.getPath().getName()}")[1]
+        if fs.exists(new):
+            return bool(fs.rename(new, target))
+    return False
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``, after finishing a swap that was stopped."""
+    finish_swap(spark, path)
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table stored at ``path``, after finishing a swap that was stopped."""
+    finish_swap(spark, path)
+    return spark.read.parquet(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
@@ -61,19 +87,15 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     One file without rows holds all columns, so the table can be read at once.  Storage
     partitions may be added beside it.
     """
-    if path_exists(spark, path):
+    if table_exists(spark, path):
         return False
     spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").parquet(path)
     return True
 
 
-def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> str:
-    """Write ``df`` completely, in its final layout, beside the table at ``path``.
-
-    Returns the folder, which :func:`swap_in` moves into place.
-    """
-    staged = _staging_path(path)
+def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                    sort_within: list[str] | None = None) -> None:
+    """Write ``df`` to the unused folder ``path``, clustered by its storage partitions."""
     if partition_by:
         # cluster rows by storage partition so each task writes few files; the rebalance
         # hint lets adaptive execution split a partition value that holds many rows
@@ -83,13 +105,28 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    if partition_by and not partition_values(df.sparkSession, staged, partition_by[0]):
+    writer.parquet(path)
+    if partition_by and not partition_values(df.sparkSession, path, partition_by[0]):
         # a partitioned write of no rows leaves no file to read the columns from
-        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(staged)
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                sort_within: list[str] | None = None, partition: str = "") -> str:
+    """Write ``df`` completely, in its final layout, beside the table at ``path``.
+
+    ``partition`` (``column=value``) puts all rows in that one storage partition, which takes no
+    clustering.  Returns the folder, which :func:`swap_in` moves into place.
+    """
+    staged = _staging_path(path)
+    write_new_table(df, f"{staged}/{partition}".rstrip("/"), partition_by, sort_within)
     return staged
 
 
+def _aside(staged: str) -> str:
+    return staged.replace("/_staging/", "/_replaced/")
+
+
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     """Put a staged table in the place of the one at ``path``, by two renames.
 
@@ -97,30 +134,52 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     versions is up to the owner of the folder.  If the new one can't be moved in, the old one
     moves back.
     """
+    finish_swap(spark, path)
     fs, target = _hadoop_path(spark, path.rstrip("/"))
     source = _hadoop_path(spark, staged)[1]
-    old = _hadoop_path(spark, staged.replace("/_staging/", "/_replaced/"))[1]
+    old = _hadoop_path(spark, _aside(staged))[1]
     had_table = fs.exists(target)
     fs.mkdirs(target.getParent())
     if had_table:
         fs.mkdirs(old.getParent())
         if not fs.rename(target, old):
             raise OSError(f"{path} can't be moved aside")
-    if not fs.rename(source, target):
-        if had_table:
+    moved = False
+    try:
+        moved = fs.rename(source, target)
+    finally:
+        if had_table and not moved:
             fs.rename(old, target)
+    if not moved:
         raise OSError(f"{staged} can't be moved to {path}")
 
 
+def swap_in_all(spark: SparkSession, staged: dict[str, str]) -> None:
+    """Swap in the staged table of each path; if one fails, all tables are as before."""
+    done = []
+    try:
+        for path, new in staged.items():
+            swap_in(spark, new, path)
+            done.append((path, new))
+    except Exception:
+        for path, new in reversed(done):
+            fs, target = _hadoop_path(spark, path.rstrip("/"))
+            old = _hadoop_path(spark, _aside(new))[1]
+            fs.rename(target, _hadoop_path(spark, new)[1])
+            if fs.exists(old):
+                fs.rename(old, target)
+        raise
+
+
 def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 sort_within: list[str] | None = None) -> DataFrame:
+                 sort_within: list[str] | None = None, partition: str = "") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table read back.
 
     The rows are written once, in full, before the old table is touched.  The result is read
     with the schema of ``df``, so a table without rows can be read too.
     """
-    swap_in(df.sparkSession, stage_table(df, path, partition_by, sort_within), path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    swap_in(df.sparkSession, stage_table(df, path, partition_by, sort_within, partition), path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, path: str, columns: list[str] | tuple[str, ...]) -> None:
