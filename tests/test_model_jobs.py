@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vaultflow.operators import models
-from vaultflow.operators.models import lda_topics, recommend_items, user_segments
+from vaultflow.operators.models import recommend_items, text_topics, user_segments
 from vaultflow.plans import model_jobs as mj
 from vaultflow.session import cut_lineage
 
@@ -68,11 +69,17 @@ def test_topics_cover_every_message(spark, data_root):
     assert all(0 <= r.topic < mj.TOPICS and 0 < r.topic_weight <= 1 and r.top_terms for r in rows)
 
 
-def test_topics_label_messages_of_rare_words(spark):
+def test_topics_divide_the_messages(spark, data_root):
+    sizes = [r["count"] for r in mj.message_topics(spark, f"{data_root}/sf0.01").groupBy("topic").count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 0.8 * sum(sizes)
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 4, 8])
+def test_topics_label_messages_of_rare_words(spark, partitions):
     # made-up messages: two themes, and one message whose only word occurs nowhere else
     themes = ["goal match team score", "bread flour oven yeast"]
     rows = [(i, themes[i % 2].split()) for i in range(60)] + [(60, ["unheard"])]
-    out = {r.id: r for r in lda_topics(spark.createDataFrame(rows, "id int, tokens array<string>"),
+    out = {r.id: r for r in text_topics(spark.createDataFrame(rows, "id int, tokens array<string>").repartition(partitions),
                                        "id", "tokens", 2).collect()}
     assert len(out) == 61 and out[60].topic is not None
     assert {out[i].topic for i in range(0, 60, 2)} != {out[i].topic for i in range(1, 60, 2)}

@@ -10,8 +10,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -21,6 +21,7 @@ from vaultflow.operators.graph import rank_within
 from vaultflow.session import cut_lineage
 
 MAX_REFINE_ROUNDS = 500
+SMOOTHING = 0.001   # of word counts; larger values favour topics with many texts
 
 
 def _nearest(features: list[str], centers: list[list[float]]) -> F.Column:
@@ -119,21 +120,46 @@ def recommend_items(pairs: DataFrame, user: str, item: str, k: int, segments: in
     return scores.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
 
 
-def lda_topics(docs: DataFrame, id_col: str, tokens_col: str, k: int, features: int = 1 << 16,
-               seed: int = 1, terms: int = 8) -> DataFrame:
+def _anchor_words(docs: DataFrame, tokens_col: str, k: int) -> list[str]:
+    """Up to ``k`` words that each stand for a theme: the most common word of the texts that hold none
+    of those before it.  Words of more than a ``k``-th of all texts belong to no theme."""
+    words = docs.select(F.array_distinct(tokens_col).alias("_words")).withColumn("_word", F.explode("_words"))
+    limit = max(docs.count() / k, 1)
+    usual = cut_lineage(words.groupBy("_word").agg(F.count("*").alias("_n")).filter(F.col("_n") <= limit).select("_word"))
+    anchors: list[str] = []
+    while len(anchors) < k:
+        left = words.filter(~F.arrays_overlap("_words", F.array(*map(F.lit, anchors)).cast("array<string>")))
+        best = (left.groupBy("_word").agg(F.count("*").alias("_n")).join(usual, "_word", "left_semi")
+                .orderBy(F.desc("_n"), "_word").first())
+        if best is None:
+            break
+        anchors.append(best._word)
+    return anchors
+
+
+def text_topics(docs: DataFrame, id_col: str, tokens_col: str, k: int, features: int = 1 << 16,
+                terms: int = 8, rounds: int = 5) -> DataFrame:
     """Main topic of each document with a word: ``(id, topic, topic_weight, top_terms)``.
 
+    A short text mostly has one topic, so each topic is a distribution of words, and each text
+    belongs to the topic that explains its words best.  The fit starts from texts that share a
+    common word, and then estimates the words of each topic and the topic of each text in turn.
     Words are hashed into ``features`` buckets, so no vocabulary is held anywhere and rare
-    words count too.  Each round of the fit draws as many documents as there are.  The terms
-    of a topic are words that are frequent in its documents and rare in others.
+    words count too.  ``topic_weight`` is the probability of the topic, and the terms of a
+    topic are words that are frequent in its texts and rare in others.
     """
-    hashed = cut_lineage(HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=features)
-                         .transform(docs.select(id_col, tokens_col)))
-    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="_tf").fit(hashed)
-    shares = lda.transform(hashed).select(id_col, tokens_col, vector_to_array("topicDistribution").alias("_d"))
-    labelled = cut_lineage(shares.select(
-        id_col, tokens_col, (F.array_position("_d", F.array_max("_d")) - 1).cast("int").alias("topic"),
-        F.array_max("_d").alias("topic_weight")))
+    docs = cut_lineage(docs.select(id_col, tokens_col))
+    themes = F.array(*map(F.lit, _anchor_words(docs, tokens_col, k))).cast("array<string>")
+    hashed = cut_lineage(HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=features).transform(docs))
+    first = F.array_position(themes, F.get(F.array_intersect(themes, F.col(tokens_col)), F.lit(0)))
+    learn = hashed.select("_tf", (first - 1).cast("double").alias("label")).filter("label IS NOT NULL")
+    for _ in range(rounds):
+        model = NaiveBayes(featuresCol="_tf", smoothing=SMOOTHING).fit(learn)
+        shares = cut_lineage(model.transform(hashed).select(
+            id_col, tokens_col, "_tf", F.col("prediction").alias("label"),
+            F.array_max(vector_to_array("probability")).alias("topic_weight")))
+        learn = shares.select("_tf", "label")
+    labelled = shares.select(id_col, tokens_col, F.col("label").cast("int").alias("topic"), "topic_weight")
     counts = (labelled.select("topic", F.explode(tokens_col).alias("term"))
               .groupBy("topic", "term").agg(F.count("*").alias("_n")))
     weight = F.col("_n") * F.col("_n") / F.sum("_n").over(Window.partitionBy("term"))

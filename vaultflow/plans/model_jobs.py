@@ -89,4 +89,4 @@ def message_topics(spark: SparkSession, tables_dir: str, k: int = TOPICS) -> Dat
     msgs = src.unique_messages(src.dialogs(spark, tables_dir).filter(F.col("message").isNotNull()),
                                "message")
     docs = msgs.select("message_id", words("message").alias("tokens")).filter(F.size("tokens") > 0)
-    return models.lda_topics(docs, "message_id", "tokens", k)
+    return models.text_topics(docs, "message_id", "tokens", k)
