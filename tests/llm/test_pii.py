@@ -74,3 +74,16 @@ def test_learns_further_kinds_from_context(spark):
     right = [found[i] for i, w in enumerate(wanted) if w]
     assert sum(right) > 0.95 * len(right)
     assert not any(found[i] for i, w in enumerate(wanted) if not w)
+
+
+def test_long_keys_and_numbers_are_covered_whole(spark):
+    """Spans have no longest length; all values are invented for the test."""
+    long = ["k7" * 250, "q" * 50 + "12345", "4 " * 60 + "4", "j" * 70 + " [at] " + "d" * 70 + ".example"]
+    texts = [f'{mark}{value}" x' for mark, value in zip(['token = "', 'token = "', 'tel: "', 'mail: "'], long)]
+    texts += ['token = "' + "y" * 40, "a-b_" * 20_000, "1 " * 50_000 + "x", "(1" * 50_000, "7.x" * 40_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data(docs).collect()}
+    for i, value in enumerate(long):
+        start = texts[i].index(value)
+        assert spans[i] == f"other:{start}:{start + len(value)}"
+    assert spans[len(long)] == ""

@@ -28,10 +28,11 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # long numbers with separators, mixed keys of 16 and more characters, addresses spelt out
-    "other": r"(?<![A-Za-z0-9])(?:\(?[0-9][0-9().\x20/-]{5,38}[0-9](?![A-Za-z0-9])"
-             r"|(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{16,80}+"
-             r"|[A-Za-z0-9._-]{2,40}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,60}+)",
+    # addresses spelt out, mixed keys, and long numbers with separators, each as a whole
+    "other": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,}+"
+             r"|(?<![A-Za-z0-9_-])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+             r"|(?<![A-Za-z0-9])(?<![0-9][().\x20/-]{1,3})(?=\(?[0-9][0-9().\x20/-]{5})"
+             r"\(?[0-9]++(?![A-Za-z_])(?:[().\x20/-]{1,3}+[0-9]++(?![A-Za-z_]))*+",
 }
 CONTEXT_CHARS = 16
 CONFIRMED_BEFORE = (r"(?i)(?<![a-z])(?:tel|phone|fon|telefon|mobile|fax|call|e-?mail|mail|contact|account|iban|ssn|token|key|secret"
@@ -72,6 +73,11 @@ def _certain(kind: Column, hit: Column) -> Column:
             .when(kind == "phone", fits(8, 15)).otherwise(False))
 
 
+def _plausible(hit: Column) -> Column:
+    """Whether a match of the wide generator is long enough and has a digit where it needs one."""
+    return hit.rlike(r"[\[(]at[\])]") | (hit.rlike("[0-9]") & (F.length(hit) >= 7))
+
+
 def _label(hit: Column, before: Column, after: Column, certain: Column) -> Column:
     """1 for finds that a firm rule or their context confirms, 0 for refuted ones, else null."""
     digits = F.regexp_replace(hit, "[^0-9]", "")
@@ -153,7 +159,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .withColumn("next_start", F.min(F.when(F.col("certain"), F.col("start"))).over(later))
              .withColumn("free", (F.coalesce("last_end", F.lit(0)) <= F.col("start"))
                          & (F.coalesce("next_start", "end") >= F.col("end")))
-             .filter("certain or (kind = 'other' and free)"))
+             .filter(F.col("certain") | ((F.col("kind") == "other") & F.col("free") & _plausible(F.col("hit")))))
     label = _label(F.col("hit"), F.col("before"), F.col("after"), F.col("certain"))
     candidates = tables.save(finds.select("row", "kind", "start", "end", "certain", "hit", label.alias("label"),
                                           *(c.alias(n) for n, c in _features(F.col("hit")).items())))
