@@ -25,11 +25,6 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.floor(seconds).cast("bigint")
 
 
-def month_start(ts: Column | str) -> Column:
-    """First day of the month of a timestamp or date."""
-    return F.trunc(_col(ts).cast("date"), "month")
-
-
 def hour_start(ts: Column | str) -> Column:
     """The zone-free timestamp at the start of the calendar hour of ``ts``.
 

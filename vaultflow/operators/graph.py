@@ -246,9 +246,11 @@ def similar_sets(members: DataFrame, set_col: str, item_col: str, threshold: flo
     set with very many items is spread over several tasks.
     """
     m = members.select(F.col(set_col).alias("s"), F.col(item_col).alias("i")).distinct()
-    sizes = m.groupBy("s").agg(F.count("*").alias("size")).filter(F.col("size") >= min_size)
+    # stored, so that joins can split a set or an item with very many rows
+    m = cut_lineage(m)
+    sizes = cut_lineage(m.groupBy("s").agg(F.count("*").alias("size")).filter(F.col("size") >= min_size))
     m = cut_lineage(m.join(sizes, "s"))
-    freq = m.groupBy("i").agg(F.count("*").alias("freq"))
+    freq = cut_lineage(m.groupBy("i").agg(F.count("*").alias("freq")))
     ranked = rank_within(m.join(freq, "i"), "s", ["freq", "i"])
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
     prefix = ranked.filter(F.col("pos") <= prefix_len).select("s", "i", "size")

@@ -31,14 +31,17 @@ def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_message_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per group: posts, authors, first and last post, mean text length."""
-    posts = src.unique_messages(
-        src.dialogs(spark, tables_dir).filter(F.col("message_group").isNotNull()),
-        "message_group", "message_from", "message_ts", "message")
+    """Per group: posts, authors, first and last post, mean text length.
+
+    Texts are measured where they are read; only their lengths are shuffled.
+    """
+    measured = src.dialogs(spark, tables_dir).filter(F.col("message_group").isNotNull()).withColumn(
+        "chars", tx.char_length("message"))
+    posts = src.unique_messages(measured, "message_group", "message_from", "message_ts", "chars")
     return posts.groupBy("message_group").agg(
         F.count("*").alias("messages"), F.count_distinct("message_from").alias("authors"),
         F.min("message_ts").alias("first_ts"), F.max("message_ts").alias("last_ts"),
-        F.avg(tx.char_length("message")).alias("avg_chars"))
+        F.avg("chars").alias("avg_chars"))
 
 
 def dialog_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def approx_heavy_hitter_groups(spark: SparkSession, tables_dir: str,
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of message length in characters."""
-    texts = src.unique_messages(src.dialogs(spark, tables_dir).filter(F.col("message").isNotNull()),
-                                "message")
-    lengths = texts.select(tx.char_length("message").alias("n"))
+    measured = src.dialogs(spark, tables_dir).filter(F.col("message").isNotNull()).withColumn(
+        "n", tx.char_length("message"))
+    lengths = src.unique_messages(measured, "n")    # only lengths are shuffled
     return sk.quantiles(lengths, "n", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 

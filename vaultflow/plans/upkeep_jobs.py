@@ -115,12 +115,15 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
     old = {name: sinks.open_table(spark, f"{warehouse}/{name}") for name in names}
     kept = {name: old[name].join(gone_keys, "hk_user_id", "left_anti").select(old[name].columns) for name in names[1:]}
     gone_links = old["l_user_group_activity"].join(gone_keys, "hk_user_id", "left_semi")
-    history = vault.new_keys_only(old["s_auth_history"], gone_links, "hk_l_user_group_activity").join(
+    history = vault.new_keys_only(old["s_auth_history"], gone_links, "hk_l_user_group_activity")
+    # rows without an inviter need no lookup, and would all share one key in it
+    invited = history.filter("user_id_from IS NOT NULL").join(
         gone.select(F.col("user_id").alias("user_id_from"), F.lit(True).alias("_erased")), "user_id_from", "left")
-    kept["s_auth_history"] = history.withColumn(
-        "user_id_from", F.when(F.col("_erased").isNull(), F.col("user_id_from"))).select(old["s_auth_history"].columns)
+    kept["s_auth_history"] = invited.withColumn(
+        "user_id_from", F.when(F.col("_erased").isNull(), F.col("user_id_from"))).select(history.columns).unionByName(
+        history.filter("user_id_from IS NULL")).select(old["s_auth_history"].columns)
 
-    changed = history.filter("_erased").count()
+    changed = invited.filter("_erased").count()
     staged = {name: sinks.stage_table(kept[name], f"{warehouse}/{name}", _stored_by(old[name])) for name in names}
     held_path = f"{warehouse}/{HELD_TABLE}"
     held = _stage_held_without(spark, held_path, gone) if sinks.table_exists(spark, held_path) else None
