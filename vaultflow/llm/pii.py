@@ -29,10 +29,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # addresses spelt out, mixed keys, and long numbers with separators, each as a whole
-    "other": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,}+"
-             r"|(?<![A-Za-z0-9_-])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
-             r"|(?<![A-Za-z0-9])(?<![0-9][().\x20/-]{1,3})(?=\(?[0-9][0-9().\x20/-]{5})"
-             r"\(?[0-9]++(?![A-Za-z_])(?:[().\x20/-]{1,3}+[0-9]++(?![A-Za-z_]))*+",
+    "other": r"(?<![A-Za-z0-9])(?:(?<![._-])[A-Za-z0-9._-]{2,}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,}+"
+             r"|(?<![_-])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+             r"|(?<![0-9][().\x20/-]{1,3})(?=\(?[0-9][0-9().\x20/-]{5})"
+             r"\(?[0-9]++(?![A-Za-z_])(?:[().\x20/-]{1,3}+[0-9]++(?![A-Za-z_]))*+)",
 }
 CONTEXT_CHARS = 16
 CONFIRMED_BEFORE = (r"(?i)(?<![a-z])(?:tel|phone|fon|telefon|mobile|fax|call|e-?mail|mail|contact|account|iban|ssn|token|key|secret"
