@@ -23,18 +23,20 @@ from pyspark.sql import functions as F
 from vaultflow.session import WorkTables
 
 KINDS = ("email", "ip", "card", "phone")
+# addresses spelt out, mixed keys, and long numbers with separators, each as a whole
+SPELT_OUT = r"(?<![._-])[A-Za-z0-9._-]{2,}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,}+"
+KEY_OR_NUMBER = (r"(?<![_-])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+                 r"|(?<![0-9][().\x20/-]{1,3})(?=\(?[0-9][0-9().\x20/-]{5})"
+                 r"\(?[0-9]++(?![A-Za-z_])(?:[().\x20/-]{1,3}+[0-9]++(?![A-Za-z_]))*+")
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # addresses spelt out, mixed keys, and long numbers with separators, each as a whole
-    "other": r"(?<![A-Za-z0-9])(?:(?<![._-])[A-Za-z0-9._-]{2,}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{2,}+"
-             r"|(?<![_-])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
-             r"|(?<![0-9][().\x20/-]{1,3})(?=\(?[0-9][0-9().\x20/-]{5})"
-             r"\(?[0-9]++(?![A-Za-z_])(?:[().\x20/-]{1,3}+[0-9]++(?![A-Za-z_]))*+)",
+    "other": rf"(?<![A-Za-z0-9])(?:{SPELT_OUT}|{KEY_OR_NUMBER})",
 }
 CONTEXT_CHARS = 16
+MARK = "\x01"
 CONFIRMED_BEFORE = (r"(?i)(?<![a-z])(?:tel|phone|fon|telefon|mobile|fax|call|e-?mail|mail|contact|account|iban|ssn|token|key|secret"
                     r"|password|passwd|pwd)[\s:=\"'.]{1,4}$")
 REFUTED_BEFORE = (r"(?i)(?:[/$€£#]|(?<![a-z])(?:page|isbn|order|version|chapter|year|about|population|total|figure)[\s:=.]{1,4})$")
@@ -43,14 +45,27 @@ MAX_TRAINING_ROWS = 20_000
 PRECISION = 0.99
 
 
+def _marked(text: Column, kind: str) -> Column:
+    """``text`` with a mark on both sides of each match; texts that can't match are not searched."""
+    mark = lambda pattern: F.regexp_replace(text, pattern, f"{MARK}$0{MARK}")
+    if kind == "email":
+        return F.when(text.contains("@"), mark(PATTERNS[kind])).otherwise(text)
+    if kind == "other":
+        spelt_out = text.contains("(at") | text.contains("[at")
+        return F.when(spelt_out, mark(PATTERNS[kind])).otherwise(mark(f"(?<![A-Za-z0-9])(?:{KEY_OR_NUMBER})"))
+    return mark(PATTERNS[kind])
+
+
 def _finds(text: Column, kind: str) -> Column:
     """Matches of a kind, each with the text since the match before it and some after it."""
-    hits = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    gaps = F.split(text, PATTERNS[kind], -1)
-    return F.when(text.rlike(PATTERNS[kind]), F.transform(hits, lambda hit, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("n"), F.length(F.get(gaps, i)).alias("gap"), hit.alias("hit"),
-        F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)).alias("after")))).otherwise(F.array())
+    def listed(parts: Column) -> Column:  # gaps and matches take turns
+        return F.transform(F.filter(parts, lambda _, i: i % 2 == 1), lambda hit, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("n"), F.length(F.get(parts, 2 * i)).alias("gap"), hit.alias("hit"),
+            F.right(F.get(parts, 2 * i), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.get(parts, 2 * i + 2), F.lit(CONTEXT_CHARS)).alias("after")))
+    free_of_marks = F.replace(text, F.lit(MARK), F.lit("\x02"))
+    # as the only element of an array, the parts are computed once a text and not once a match
+    return F.flatten(F.transform(F.array(F.split(_marked(free_of_marks, kind), MARK, -1)), listed))
 
 
 def _luhn(digits: Column) -> Column:
