@@ -76,6 +76,22 @@ def test_membership_stream_survives_restart(spark, data_root, scratch):
                 membership_jobs.CURRENT_GROUP_MEMBERSHIP_SQL)
 
 
+def test_membership_changes_reach_the_sink_as_upserts_and_deletes(spark, scratch):
+    # made-up events: user 1 joins and leaves; then a leave that arrives late falls between user 2's two entries
+    at = "2024-05-0{} 10:00:00".format
+    batches = [[(7, 1, None, "add", at(1)), (7, 2, None, "add", at(1)), (7, 2, 9, "add", at(5))],
+               [(7, 1, None, "leave", at(2)), (7, 2, None, "leave", at(3))]]
+    for rows in batches:
+        (spark.createDataFrame(rows, "group_id long, user_id long, user_id_from long, event string, datetime string")
+         .withColumn("datetime", F.col("datetime").cast("timestamp_ntz")).select(*(F.col(f.name).cast(f.dataType) for f in GROUP_LOG_SCHEMA))
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/group_log.parquet"))
+        out = sj.stream_current_membership(spark, scratch, folder=f"{scratch}/run")
+    assert [(r.user_id, r.joined_at.day, r.invited_by) for r in out.collect()] == [(2, 5, 9)]
+    log = spark.read.parquet(f"{scratch}/run/sink")
+    assert sorted((r._batch, r.user_id, r._op) for r in log.collect()) == [
+        (0, 1, "upsert"), (0, 2, "upsert"), (1, 1, "delete"), (1, 2, "upsert")]
+
+
 def test_dedup_and_counts_survive_restart(spark, data_root, scratch):
     schema, files = _split_input(spark, data_root, scratch, "group_log", 5)
     sink = _restart_run(spark, scratch, schema, files, sj.start_dedup, "dedup")

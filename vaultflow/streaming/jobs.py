@@ -96,48 +96,35 @@ def start_dedup(events: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 # ---------------------------------------------------------------- membership
 
-def _stays(events: DataFrame) -> DataFrame:
-    """Per group and user the latest leave, and the enters after it with their inviters.
-
-    ``events`` has ``left_at`` and ``enters`` (an array) per row.  Enters up to the latest leave
-    no longer matter, whatever arrives afterwards, and are forgotten.
-    """
-    merged = events.groupBy("group_id", "user_id").agg(
-        F.max("left_at").alias("left_at"), F.array_distinct(F.flatten(F.collect_set("enters"))).alias("enters"))
-    return merged.withColumn("enters", F.filter(
-        "enters", lambda e: F.col("left_at").isNull() | (e["datetime"] > F.col("left_at"))))
-
-
 def start_current_membership(events: DataFrame, sink: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Note what each batch of events, in any order, says about memberships.
+    """Upsert and delete memberships in a changelog as events arrive, in any order.
 
-    A batch writes one row for each group and user it touches, and the stream keeps no state.
-    :func:`read_current_membership` puts the rows together.
+    A user is a member if some enter is later than the latest leave (a leave at the same
+    instant comes after the enter), since the earliest such enter.  The state holds the latest
+    leave and the distinct enters of each group and user, because a leave that arrives late
+    can fall between any two of them.
     """
-    relevant = events.filter(F.col("event").isin(*ENTER_EVENTS, LEAVE_EVENT))
+    leaves = F.col("event") == LEAVE_EVENT
+    state = events.filter(F.col("event").isin(*ENTER_EVENTS, LEAVE_EVENT)).groupBy("group_id", "user_id").agg(
+        F.max(F.when(leaves, F.col("datetime"))).alias("left_at"),
+        F.collect_set(F.when(~leaves, F.struct("datetime", "user_id_from"))).alias("enters"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enter = F.struct("datetime", "user_id_from")
-        rows = batch.select("group_id", "user_id",
-                            F.when(F.col("event") == LEAVE_EVENT, F.col("datetime")).alias("left_at"),
-                            F.when(F.col("event") != LEAVE_EVENT, F.array(enter)).alias("enters"))
-        sinks.write_batch(_stays(rows), sink, batch_id)
-    return _start(relevant, "append", handle, checkpoint, available_now)
+        stays = batch.withColumn("enters", F.filter(
+            "enters", lambda e: F.col("left_at").isNull() | (e["datetime"] > F.col("left_at"))))
+        first = F.array_min("enters")["datetime"]
+        same_time = F.filter("enters", lambda e: e["datetime"] == first)
+        sinks.write_batch(stays.select(
+            "group_id", "user_id", first.alias("joined_at"),
+            F.array_min(F.transform(same_time, lambda e: e["user_id_from"])).alias("invited_by"),
+            F.when(F.size("enters") > 0, sinks.UPSERT).otherwise(sinks.DELETE).alias(sinks.OP_COL)), sink, batch_id)
+    return _start(state, "update", handle, checkpoint, available_now)
 
 
 def read_current_membership(spark: SparkSession, sink: str) -> DataFrame:
-    """``(group_id, user_id, joined_at, invited_by)`` of all current members.
-
-    A user is a member if some enter is later than the latest leave (a leave at the same
-    instant comes after the enter), since the earliest such enter.
-    """
-    first = F.array_min("enters")  # the earliest enter
-    same_time = F.filter("enters", lambda e: e["datetime"] == first["datetime"])
-    return (_stays(sinks.read_appended(spark, sink, ["group_id", "user_id", "left_at", "enters"]))
-            .filter(F.size("enters") > 0)
-            .select("group_id", "user_id", first["datetime"].alias("joined_at"),
-                    F.array_min(F.transform(same_time, lambda e: e["user_id_from"])).alias("invited_by")))
+    """``(group_id, user_id, joined_at, invited_by)`` of all current members."""
+    return sinks.read_latest(spark, sink, ["group_id", "user_id"], ["group_id", "user_id", "joined_at", "invited_by"])
 
 
 # ---------------------------------------------------------------- vault links
