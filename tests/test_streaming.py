@@ -150,6 +150,21 @@ def test_landing_files_stream_into_staging_and_rejects(spark, scratch):
     assert len(sinks.batch_ids(spark, staging)) == 3
 
 
+def test_a_bad_byte_in_a_streamed_file_costs_one_line(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/landing")
+    # a made-up delivery file; the second line has a byte that is not UTF-8
+    with open(f"{scratch}/landing/dt=2024-05-02_a.csv", "wb") as f:
+        f.write("10,1,,añadir,2024-05-01 10:00:00\n".encode() + b"10,2,,a\xffd,2024-05-01 10:00:00\n"
+                + b"10,3,,add,2024-05-01 10:00:00\n")
+    sj.start_stage_lines(delivered_file_stream(spark, f"{scratch}/landing"), f"{scratch}/staging", f"{scratch}/rejects",
+                         f"{scratch}/ck").awaitTermination()
+    assert sorted((r.user_id, r.event) for r in spark.read.parquet(f"{scratch}/staging").collect()) == [
+        (1, "añadir"), (3, "add")]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").select("line_no", "reason").collect()] == [
+        (2, "malformed")]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_streams_go_on_where_they_ended(spark, data_root, scratch, job, sql):
     """The table is a folder of part files; half of them arrive after the first run."""

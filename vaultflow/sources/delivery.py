@@ -87,14 +87,18 @@ def delivery_date(file_name: Column | str = "file_name") -> Column:
 
 def split_file_lines(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """``(file_name, line_no, line)`` from whole files: split at LF, the empty piece after
-    a final LF is not a line."""
-    text = F.decode(F.col(content_col), "UTF-8")
+    a final LF is not a line.
+
+    Bytes that are not UTF-8 stay in their line, where :func:`parse_lines` rejects them.
+    """
+    text = F.decode(F.col(content_col), "ISO-8859-1")  # one character a byte, so any file can be split
     parts = files.select(F.col(path_col).alias("file_name"), F.split(text, "\n", -1).alias("parts"),
                          text.endswith("\n").alias("ends_lf"))
     numbered = parts.select("file_name", "ends_lf", F.size("parts").alias("n"),
                             F.posexplode("parts").alias("pos", "line"))
     kept = numbered.filter(~(F.col("ends_lf") & (F.col("pos") == F.col("n") - 1)))
-    return kept.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return kept.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                       F.encode("line", "ISO-8859-1").cast("string").alias("line"))
 
 
 def read_delivered_lines(spark: SparkSession, uri: str) -> DataFrame:
