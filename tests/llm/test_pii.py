@@ -13,7 +13,7 @@ PLAIN = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # invented; none of these belongs to a person
-PIECES = ["a", "b.c", "_", "%", "@", "@@", ".", "-", " ", "  ", "\n", "+", "+1", "(", ")", "7", "25", "255", "256", "007", "é",
+PIECES = ["a", "b.c", "_", "\x01", "%", "@", "@@", ".", "-", " ", "  ", "\n", "+", "+1", "(", ")", "7", "25", "255", "256", "007", "é",
           "🙂", "x@y.z", "1.2.3.4", "10.0.0.1.9.8.7.6", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-0199",
           "call (555) 010-0199", 'token = "0a1b2c3d4e5f60718293"', "joe [at] example.org", "00000000000000000"]
 
