@@ -1,7 +1,7 @@
 """CSV files whose quoted texts may hold commas, quotes and line breaks, read in splits.
 
 A line break belongs to a text if an odd number of quotes precedes it.  Spark reads the file
-in blocks of physical lines; one small row per block tells how many quotes and records come
+in splits, and each in blocks of physical lines; one small row per block tells how many quotes and records come
 before it, so the lines of each record can be numbered and joined without reading a file in
 one task.
 """
@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MALFORMED = "malformed"
+BLOCK_BITS = 16   # a block has at most 2 ** 16 lines
 
 
 def read_records(spark: SparkSession, uri: str) -> DataFrame:
     """``(file_name, record_no, record)``: the text of each record, numbered from 1 (the header)."""
     block = ["file_name", "block"]
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    at = F.monotonically_increasing_id()
     lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(uri).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).withColumn("quotes", quotes)
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        at.alias("at"), F.col("value").alias("line")).withColumns({
+            "quotes": quotes, "block": F.struct("split", F.shiftright("at", BLOCK_BITS).alias("part"))}).drop("split")
     above = Window.partitionBy(*block).orderBy("at")
     lines = lines.withColumn("open", (F.sum("quotes").over(above) - F.col("quotes")) % 2)
 
