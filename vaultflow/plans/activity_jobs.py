@@ -141,15 +141,17 @@ def duplicate_message_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and distinct messages of every lower-cased word in message texts.
 
-    Words are counted per message first (map-side), so a very common word costs one row
-    per message before the shuffle, then one partial row per task.
+    Each message hands over all its words and, apart from them, its distinct ones.  Both are
+    counted in one aggregate, so a task only keeps a row for each word, not for each word of
+    each message.
     """
     msgs = src.unique_messages(src.dialogs(spark, tables_dir).filter(F.col("message").isNotNull()),
                                "message")
-    per_msg = (msgs.select("message_id", F.explode(tx.words("message")).alias("word"))
-               .groupBy("message_id", "word").agg(F.count("*").alias("n")))
-    return per_msg.groupBy("word").agg(F.sum("n").cast("bigint").alias("occurrences"),
-                                       F.count("*").alias("messages"))
+    words = msgs.select(tx.words("message").alias("words"))
+    both = words.select(F.explode(F.array(F.struct(F.lit(False).alias("once"), "words"),
+                                          F.struct(F.lit(True).alias("once"), F.array_distinct("words").alias("words")))).alias("w"))
+    return both.select("w.once", F.explode("w.words").alias("word")).groupBy("word").agg(
+        F.count_if(~F.col("once")).alias("occurrences"), F.count_if("once").alias("messages"))
 
 
 def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
