@@ -1,10 +1,18 @@
 """Tasks that sort or aggregate hold a bounded number of rows, however well these compress."""
 import re
 
-from vaultflow.plans import activity_jobs
+import pytest
+
+from vaultflow import session
+from vaultflow.plans import activity_jobs, daily_jobs
 from vaultflow.sources import tables as src
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+
+
 def made_up_tables(spark, folder):
     """A hundred rows of each kind, made up for the test."""
     rows = {
@@ -21,6 +29,16 @@ def made_up_tables(spark, folder):
     return folder
 
 
+def dealt(df, keys: str, tasks: int) -> bool:
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
+    return f"hashpartitioning({keys}, {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_delivered_ids_are_dealt_out_by_their_number(spark, scratch, small_tasks):
+    trend = daily_jobs.orphan_trend_by_delivery_date(spark, made_up_tables(spark, scratch))
+    assert dealt(trend, "kind, id", 60)
+
+
 def test_words_are_counted_without_a_row_for_each_word_of_each_message(spark, scratch):
     counts = activity_jobs.message_word_counts(spark, made_up_tables(spark, scratch))
     plan = re.sub(r"#\d+L?", "", counts._jdf.queryExecution().executedPlan().toString())

@@ -16,7 +16,7 @@ from vaultflow.operators import conversion as conv
 from vaultflow.operators import vault
 from vaultflow.plans.ingest_jobs import _PARSED_CTE
 from vaultflow.plans.vault_jobs import HELD_AT, HELD_TABLE, LOAD_DATE, known_ids
-from vaultflow.session import WorkTables, work_dir
+from vaultflow.session import WorkTables, spread_by, work_dir
 from vaultflow.sources import delivery, sinks
 from vaultflow.sources import tables as src
 from vaultflow.sources.tables import GROUP_LOG_COLUMNS
@@ -29,22 +29,29 @@ def orphan_trend_by_delivery_date(spark: SparkSession, tables_dir: str) -> DataF
     """Distinct ids per delivery date, and per file, that the registries lack or only get later.
 
     An id is early if it was registered on a later calendar date than it was delivered.  Ids
-    are reduced to one row per file before they meet the registries.
+    are dealt out to tasks once, reduced there to one row per file, and then meet the registries.
     """
-    lines = delivery.parse_lines(src.group_log_lines(spark, tables_dir))
+    delivered = src.group_log_lines(spark, tables_dir).withColumn("delivery_date", delivery.delivery_date("file_name"))
+    lines = delivery.parse_lines(delivered)
     ids = F.array(*[F.struct(F.lit(kind).alias("kind"), F.when(F.col("reason").isNull(), F.col(c)).alias("id"))
                     for kind, c in (("user", "user_id"), ("user", "user_id_from"), ("group", "group_id"))])
-    sent = (lines.select(delivery.delivery_date("file_name").alias("delivery_date"), "file_name",
-                         F.explode(ids).alias("sent")).select("delivery_date", "file_name", "sent.*").distinct())
-    registry = src.chat_users(spark, tables_dir).select(F.lit("user").alias("kind"), "id", "registration_dt") \
-        .unionByName(src.chat_groups(spark, tables_dir).select(F.lit("group").alias("kind"), "id", "registration_dt")) \
-        .groupBy("kind", "id").agg(F.min("registration_dt").cast("date").alias("registered"),
-                                   F.lit(True).alias("known"))
-    status = (F.when(F.col("id").isNotNull() & F.col("known").isNull(), "unknown")
+    sent = (lines.select("delivery_date", "file_name", F.explode(ids).alias("sent"))
+            .select("delivery_date", "file_name", "sent.*").filter("id IS NOT NULL"))
+    rows = 3 * delivered.count()
+    sent = spread_by(sent, rows, "kind", "id").distinct()
+    known = src.chat_users(spark, tables_dir).select(F.lit("user").alias("kind"), "id", "registration_dt") \
+        .unionByName(src.chat_groups(spark, tables_dir).select(F.lit("group").alias("kind"), "id", "registration_dt"))
+    # dealt out like the ids, so that these stay where they are
+    registry = spread_by(known, rows, "kind", "id").groupBy("kind", "id").agg(
+        F.min("registration_dt").cast("date").alias("registered"), F.lit(True).alias("known"))
+    status = (F.when(F.col("known").isNull(), "unknown")
               .when(F.col("registered") > F.col("delivery_date"), "early"))
     judged = sent.join(registry, ["kind", "id"], "left").withColumn("status", status)
     per_date = judged.withColumn("file_name", F.lit(None).cast("string")).distinct()
-    return judged.unionByName(per_date).groupBy("delivery_date", "file_name").agg(*[
+    # files without any accepted id have a row as well
+    files = delivered.select("delivery_date", "file_name").distinct()
+    empty = files.unionByName(files.withColumn("file_name", F.lit(None).cast("string")))
+    return judged.unionByName(per_date).unionByName(empty, allowMissingColumns=True).groupBy("delivery_date", "file_name").agg(*[
         F.count_if((F.col("status") == found) & (F.col("kind") == kind)).alias(f"{found}_{kind}s")
         for found in ("unknown", "early") for kind in ("user", "group")])
 

@@ -7,11 +7,14 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 250_000
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -57,6 +60,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/vaultflow/{job}/{uuid.uuid4().hex}"
 
 
+def spread_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as ``rows`` need, at least one a core.
+
+    Adaptive execution merges shuffled partitions up to a size in compressed bytes.  Ids and times
+    compress so well that such a partition may hold many millions of rows, which then have to be
+    sorted or aggregated in the memory of one task.  The number given here is kept.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 class WorkTables:
     """Intermediate Parquet tables of one run, in a fresh folder under the shared
     checkpoint folder.
