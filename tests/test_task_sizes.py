@@ -4,6 +4,7 @@ import re
 import pytest
 
 from vaultflow import session
+from vaultflow.operators import models
 from vaultflow.plans import activity_jobs, daily_jobs
 from vaultflow.sources import tables as src
 
@@ -44,3 +45,9 @@ def test_words_are_counted_without_a_row_for_each_word_of_each_message(spark, sc
     plan = re.sub(r"#\d+L?", "", counts._jdf.queryExecution().executedPlan().toString())
     assert "keys=[word]" in plan and "keys=[message_id, word]" not in plan
     assert [tuple(r) for r in counts.collect()] == [("so", 200, 100)]
+
+
+def test_recommended_items_are_ranked_in_tasks_by_their_number(spark, small_tasks):
+    pairs = spark.range(100).selectExpr("id % 20 AS u", "id % 7 AS g")
+    found = models.recommend_items(pairs, "u", "g", 2, segments=2)
+    assert dealt(found, "u", 56)

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultflow.session import cut_lineage
+from vaultflow.session import cut_lineage, spread_by
 
 def bipartite_components(edges: DataFrame, left: str = "user_id", right: str = "group_id") -> DataFrame:
     """Component of every node of a bipartite graph, named by its smallest ``right`` id.
@@ -220,17 +220,18 @@ def rank_within(df: DataFrame, key: str, order: list[str], rank_col: str = "pos"
     A plain window would put a whole group in one task.  Here rows are range-partitioned
     by ``(key, *order)``, so a very large group spans several partitions; rows are
     numbered within each (partition, group) piece, and each piece's offset is the running
-    total of the earlier pieces of its group, taken over the small table of piece counts
-    (at most one row per partition per group).
+    total of the earlier pieces of its group.  Only the first group of a partition can have earlier
+    pieces, so there are at most as many offsets as partitions, and each task gets them all.  Rows without
+    a key have no position and are left out.
     """
-    ranged = df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.filter(F.col(key).isNotNull()).repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
     ranged = cut_lineage(ranged)
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
+    local = spread_by(ranged, ranged.count(), "_pid", key).withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
     pieces = ranged.groupBy(key, "_pid").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(key, "_pid", "_off")
-    return local.join(offsets, [key, "_pid"]).withColumn(
-        rank_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
+    offsets = pieces.withColumn("_off", F.sum("_n").over(before)).filter("_off > 0").select(key, "_pid", "_off")
+    return local.join(F.broadcast(offsets), [key, "_pid"], "left").withColumn(
+        rank_col, (F.coalesce("_off", F.lit(0)) + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
 
 
 def similar_sets(members: DataFrame, set_col: str, item_col: str, threshold: float,

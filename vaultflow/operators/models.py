@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultflow.operators.graph import rank_within
-from vaultflow.session import cut_lineage
+from vaultflow.session import cut_lineage, spread_by
 
 MAX_REFINE_ROUNDS = 500
 SMOOTHING = 0.001   # of word counts; larger values favour topics with many texts
@@ -114,10 +114,12 @@ def recommend_items(pairs: DataFrame, user: str, item: str, k: int, segments: in
     further = rank_within(seen, user, [item], "_have").select(user, (F.col("_have") + k).alias("place"))
     wanted = (first.unionByName(further).join(segment_of, user)
               .withColumn("segment", F.explode(F.array("segment", F.lit(EVERYONE)))))
-    scores = (wanted.join(places, ["segment", "place"]).groupBy(user, item).agg(F.max("score").alias("score"))
+    found = wanted.join(places, ["segment", "place"]).select(user, item, "score")
+    rows = 2 * (seen.count() + k * segment_of.count())
+    scores = (spread_by(found, rows, user, item).groupBy(user, item).agg(F.max("score").alias("score"))
               .join(seen, [user, item], "left_anti"))
     best_first = Window.partitionBy(user).orderBy(F.desc("score"), item)
-    return scores.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
+    return spread_by(scores, rows, user).withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
 
 
 def _anchor_words(docs: DataFrame, tokens_col: str, k: int) -> list[str]:
