@@ -5,7 +5,7 @@ import pytest
 
 from vaultflow import session
 from vaultflow.operators import models
-from vaultflow.plans import activity_jobs, daily_jobs
+from vaultflow.plans import activity_jobs, daily_jobs, upkeep_jobs
 from vaultflow.sources import tables as src
 
 
@@ -51,3 +51,10 @@ def test_recommended_items_are_ranked_in_tasks_by_their_number(spark, small_task
     pairs = spark.range(100).selectExpr("id % 20 AS u", "id % 7 AS g")
     found = models.recommend_items(pairs, "u", "g", 2, segments=2)
     assert dealt(found, "u", 56)
+
+
+def test_rows_of_two_loads_are_dealt_out_by_their_number(spark, small_tasks):
+    before, after = spark.range(100), spark.range(1, 101)
+    changes = upkeep_jobs.changed_counts(before, after, ("id",), rows=200)
+    assert dealt(changes, "id", 40)
+    assert sorted(map(tuple, changes.collect())) == [(0, 1, 0), (100, 0, 1)]

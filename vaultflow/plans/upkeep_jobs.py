@@ -13,7 +13,7 @@ from vaultflow.operators import vault
 from vaultflow.plans.ingest_jobs import (_PARSED_CTE, REDELIVERED_DAY, STAGING_PARTITION, overwrite_staging_day, parse_once,
                                          refresh_vault_tables)
 from vaultflow.plans.vault_jobs import _VAULT_CTES, DEFAULT_LOAD_DT, HELD_AT, HELD_TABLE, LOAD_DATE, known_ids
-from vaultflow.session import WorkTables, work_dir
+from vaultflow.session import WorkTables, spread_by, work_dir
 from vaultflow.sources import delivery, sinks
 from vaultflow.sources import tables as src
 from vaultflow.sources.tables import GROUP_LOG_COLUMNS
@@ -202,24 +202,24 @@ def withdraw_delivery(spark: SparkSession, tables_dir: str, warehouse: str | Non
 
 # ---------------------------------------------------------------- what a load changed
 
-def changed_counts(before: DataFrame, after: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def changed_counts(before: DataFrame, after: DataFrame, columns: tuple[str, ...], rows: int) -> DataFrame:
     """Distinct rows that two tables hold in different numbers, with both counts.
 
-    Both are counted in one aggregate, which treats NULL as a value and reduces repeated rows
-    before they are shuffled.
+    Both are counted in one aggregate, which treats NULL as a value.  ``rows`` is about how many
+    rows they have together, and sets the number of tasks.
     """
     sides = before.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
         after.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_a")))
-    return (sides.groupBy(*columns).agg(F.sum("_b").alias("count_before"), F.sum("_a").alias("count_after"))
+    return (spread_by(sides, rows, *columns).groupBy(*columns).agg(F.sum("_b").alias("count_before"), F.sum("_a").alias("count_after"))
             .filter("count_before <> count_after"))
 
 
 def vault_changes_between_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership-history rows that come, go or change in number when a redelivered day is loaded."""
     users, groups = known_ids(spark, tables_dir)
-    loads = [vault.load_satellite_auth_history(log, users, groups)
-             for log in (src.group_log(spark, tables_dir), overwrite_staging_day(spark, tables_dir))]
-    return changed_counts(*loads, HISTORY_COLUMNS)
+    logs = src.group_log(spark, tables_dir), overwrite_staging_day(spark, tables_dir)
+    loads = [vault.load_satellite_auth_history(log, users, groups) for log in logs]
+    return changed_counts(*loads, HISTORY_COLUMNS, rows=sum(log.count() for log in logs))
 
 
 # ---------------------------------------------------------------- user profiles
