@@ -4,7 +4,7 @@ import re
 import pytest
 
 from vaultflow import session
-from vaultflow.operators import models
+from vaultflow.operators import models, vault
 from vaultflow.plans import activity_jobs, daily_jobs, upkeep_jobs
 from vaultflow.sources import tables as src
 
@@ -58,3 +58,8 @@ def test_rows_of_two_loads_are_dealt_out_by_their_number(spark, small_tasks):
     changes = upkeep_jobs.changed_counts(before, after, ("id",), rows=200)
     assert dealt(changes, "id", 40)
     assert sorted(map(tuple, changes.collect())) == [(0, 1, 0), (100, 0, 1)]
+
+
+def test_pairs_of_the_log_are_dealt_out_by_their_number(spark, small_tasks):
+    log = spark.range(100).selectExpr("id AS user_id", "id % 9 AS group_id")
+    assert dealt(vault.distinct_pairs(log), "user_id, group_id", 20)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key
+from vaultflow.session import spread_by
 
 LOAD_SRC = "s3"
 
@@ -134,8 +135,8 @@ def link_key(hk_user: Column | str = "hk_user_id", hk_group: Column | str = "hk_
 
 
 def distinct_pairs(df: DataFrame, keys: tuple[str, ...] = ("user_id", "group_id")) -> DataFrame:
-    """Unique key combinations (map-side partial aggregation before the shuffle)."""
-    return df.select(*keys).distinct()
+    """Unique key combinations, found in tasks of bounded size."""
+    return spread_by(df.select(*keys), df.count(), *keys).distinct()
 
 
 # ---------------------------------------------------------------- link and satellite
