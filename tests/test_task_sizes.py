@@ -63,3 +63,7 @@ def test_rows_of_two_loads_are_dealt_out_by_their_number(spark, small_tasks):
 def test_pairs_of_the_log_are_dealt_out_by_their_number(spark, small_tasks):
     log = spark.range(100).selectExpr("id AS user_id", "id % 9 AS group_id")
     assert dealt(vault.distinct_pairs(log), "user_id, group_id", 20)
+
+
+def test_activity_slots_are_dealt_out_by_their_number(spark, scratch, small_tasks):
+    assert dealt(activity_jobs.user_sessions(spark, made_up_tables(spark, scratch)), "user_id", 40)

@@ -13,7 +13,7 @@ from vaultflow.functions import text as tx
 from vaultflow.operators import membership as ms
 from vaultflow.operators.quality import is_enter, is_leave
 from vaultflow.plans.membership_jobs import _SPELLS_CTE
-from vaultflow.session import WorkTables
+from vaultflow.session import WorkTables, spread_by
 from vaultflow.sources import tables as src
 
 INACTIVITY_AS_OF = "2024-07-01 00:00:00"
@@ -156,7 +156,8 @@ def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(user_id, ts, event, message)``: log rows and messages, repeats once."""
-    log = src.group_log(spark, tables_dir).distinct().select(
+    log = src.group_log(spark, tables_dir)
+    log = spread_by(log, log.count(), *log.columns).distinct().select(
         "user_id", F.col("datetime").alias("ts"), F.lit(1).alias("event"), F.lit(0).alias("message"))
     sent = src.unique_messages(src.dialogs(spark, tables_dir), "message_from", "message_ts").select(
         F.col("message_from").alias("user_id"), F.col("message_ts").alias("ts"), F.lit(0).alias("event"), F.lit(1).alias("message"))
@@ -173,6 +174,8 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = SESSI
     slots = (_actions(spark, tables_dir).groupBy("user_id", F.window("ts", f"{gap_minutes} minutes").alias("slot"))
              .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.sum("event").alias("events"),
                   F.sum("message").alias("messages")))
+    actions = src.group_log(spark, tables_dir).count() + src.dialogs(spark, tables_dir).count()
+    slots = spread_by(slots, actions, "user_id")
     in_order = Window.partitionBy("user_id").orderBy("first")
     starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True)).cast("int")
     return (slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
