@@ -5,7 +5,7 @@ import pytest
 
 from vaultflow import session
 from vaultflow.operators import models, vault
-from vaultflow.plans import activity_jobs, daily_jobs, upkeep_jobs
+from vaultflow.plans import activity_jobs, daily_jobs, model_jobs, upkeep_jobs
 from vaultflow.sources import tables as src
 
 
@@ -67,3 +67,8 @@ def test_pairs_of_the_log_are_dealt_out_by_their_number(spark, small_tasks):
 
 def test_activity_slots_are_dealt_out_by_their_number(spark, scratch, small_tasks):
     assert dealt(activity_jobs.user_sessions(spark, made_up_tables(spark, scratch)), "user_id", 40)
+
+
+def test_spells_are_found_once_for_fitting_and_scoring(spark, data_root):
+    scores = model_jobs.predict_member_leave(spark, f"{data_root}/sf0.001")
+    assert "group_log.parquet" not in scores._jdf.queryExecution().executedPlan().toString()

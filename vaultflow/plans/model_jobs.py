@@ -12,6 +12,7 @@ from vaultflow.functions.text import words
 from vaultflow.operators import membership as ms
 from vaultflow.operators import models
 from vaultflow.operators.quality import is_enter
+from vaultflow.session import WorkTables
 from vaultflow.sources import tables as src
 
 CLUSTERS = 8
@@ -64,8 +65,11 @@ def spell_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_member_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chance that each open membership ends within 30 days, from past spells."""
-    spells = spell_features(spark, tables_dir)
+    """Chance that each open membership ends within 30 days, from past spells.
+
+    The spells are stored, as the model is fitted on some and then scores others.
+    """
+    spells = WorkTables(spark, "member-leave").save(spell_features(spark, tables_dir))
     cutoff = F.lit(LEAVE_TRAIN_BEFORE).cast("timestamp_ntz")
     window_end = F.col("start_dt") + F.make_dt_interval(F.lit(LEAVE_WINDOW_DAYS))
     train = spells.filter(F.col("start_dt") < cutoff).withColumn(
