@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from vaultflow.operators.near_duplicates import near_duplicate_clusters
+from vaultflow.operators.near_duplicates import near_duplicate_clusters, sets_with_shared_members
 from vaultflow.plans import text_jobs as tj
 from tests.sql_compare import duck
 
@@ -96,3 +96,10 @@ def test_templated_texts_with_few_slot_words(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
     got = {r.id: r.cluster_id for r in near_duplicate_clusters(docs, "id", "text").collect()}
     assert got == {i: c for i, c in enumerate(label.tolist()) if counts[c] > 1}
+
+
+def test_texts_with_too_few_shared_shingles_are_left_out(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4, 5]), (2, [2, 3, 4, 5, 6]), (3, [1, 7, 8, 9, 10]), (4, [11, 12])],
+                                 "id long, hashes array<long>")
+    found = {r.id: [(s.texts, s.item) for s in r.shared] for r in sets_with_shared_members(sets, "id", 0.8).collect()}
+    assert found == {1: [(2, 1), (2, 2), (2, 3), (2, 4), (2, 5)], 2: [(2, 2), (2, 3), (2, 4), (2, 5)]}

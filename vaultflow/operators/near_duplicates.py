@@ -6,7 +6,8 @@ pipeline, all in built-in expressions:
 1. Texts with identical shingle sets are collapsed onto one representative (the
    smallest id) and linked to it as a star, so a spam text repeated thousands of times
    yields thousands of edges, never millions of pairs.
-2. Each representative gets a MinHash signature of ``bands * rows`` values; signatures
+2. A representative with too few shingles that other texts have too is similar to none and is
+   left out.  Each other one gets a MinHash signature of ``bands * rows`` values; signatures
    are cut into bands and texts sharing a band value land in the same bucket.
 3. Inside a bucket, texts are chained (each is paired with the next one), which keeps
    candidate edges linear in the bucket size.  One chain follows the rarest shingle that a
@@ -41,11 +42,12 @@ ROUNDING = 1e-9
 
 def shingle_hashes(texts: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``(id, hashes)``: 64-bit hashes of the distinct 3-word shingles of each text."""
-    w = texts.select(id_col, words(text_col).alias("w")).filter(F.size("w") >= min_words)
+    # one array exploded to one row: a filter on it can't make Spark look for the words a second time
+    w = texts.select(id_col, F.explode(F.array(words(text_col))).alias("w")).filter(F.size("w") >= min_words)
     shingles = F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS),
         lambda i: F.concat_ws(" ", *[F.get(F.col("w"), i + k) for k in range(SHINGLE_WORDS)])))
-    return w.select(id_col, F.array_sort(F.transform(shingles, lambda s: F.xxhash64(s))).alias("hashes"))
+    return w.select(id_col, F.sort_array(F.transform(shingles, lambda s: F.xxhash64(s))).alias("hashes"))
 
 
 def minhash_signature(hashes: str, n: int) -> F.Column:
@@ -70,6 +72,20 @@ def _parity_sketch(hashes: str) -> list[F.Column]:
             for k in range(SKETCH_WORDS)]
 
 
+def sets_with_shared_members(sets: DataFrame, id_col: str, threshold: float) -> DataFrame:
+    """The ``(id, hashes)`` rows that can reach ``threshold`` with another set, with ``shared``.
+
+    ``shared`` holds those members that other sets have too, as ``(texts, item)`` from rare to
+    common.  Similar sets have at least ``threshold`` of the members of each in common, so a set
+    with fewer shared members is similar to none.
+    """
+    items = sets.select(id_col, F.explode("hashes").alias("item"))
+    common = items.groupBy("item").agg(F.count("*").alias("texts")).filter("texts > 1")
+    ordered = items.join(common, "item").groupBy(id_col).agg(
+        F.sort_array(F.collect_list(F.struct("texts", "item"))).alias("shared"))
+    return sets.join(ordered, id_col).filter(F.size("shared") >= F.size("hashes") * threshold - ROUNDING)
+
+
 def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """Candidates ``(src, dst)`` with every pair of sets in different groups that reaches ``threshold``.
 
@@ -112,27 +128,23 @@ def near_duplicate_clusters(texts: DataFrame, id_col: str, text_col: str, thresh
                             min_words: int = 5, bands: int = BANDS,
                             rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """``(id, cluster_id)`` for texts in a near-duplicate cluster of two or more."""
-    sh = cut_lineage(shingle_hashes(texts, id_col, text_col, min_words))
     set_key = F.sha2(F.concat_ws(SET_SEPARATOR, F.col("hashes").cast("array<string>")), 256)
-    keyed = sh.withColumn("set_key", set_key)
+    keyed = cut_lineage(shingle_hashes(texts, id_col, text_col, min_words).withColumn("set_key", set_key))
     reps = keyed.groupBy("set_key").agg(F.min(id_col).alias("rep"))
-    star = (keyed.join(reps, "set_key").filter(F.col(id_col) != F.col("rep"))
-            .select(F.col(id_col).alias("src"), F.col("rep").alias("dst")))
-    rep_sets = cut_lineage(keyed.join(reps.withColumnRenamed("rep", id_col), ["set_key", id_col])
-                           .select(id_col, "hashes"))
+    grouped = cut_lineage(keyed.join(reps, "set_key").select(
+        id_col, "rep", F.when(F.col(id_col) == F.col("rep"), F.col("hashes")).alias("hashes")))
+    star = grouped.filter(F.col(id_col) != F.col("rep")).select(F.col(id_col).alias("src"), F.col("rep").alias("dst"))
+    rep_sets = grouped.filter(F.col(id_col) == F.col("rep")).select(id_col, "hashes")
+    rep_sets = cut_lineage(sets_with_shared_members(rep_sets, id_col, threshold))
     n = bands * rows_per_band
-    sig = rep_sets.select(id_col, minhash_signature("hashes", n).alias("sig"))
-    banded = sig.select(id_col, F.posexplode(F.transform(
+    rarest = F.xxhash64(F.col("shared")[0]["texts"], F.col("shared")[0]["item"])
+    sig = rep_sets.select(id_col, rarest.alias("rarest"), minhash_signature("hashes", n).alias("sig"))
+    banded = cut_lineage(sig.select(id_col, "rarest", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    items = rep_sets.select(id_col, F.explode("hashes").alias("item"))
-    shared = items.groupBy("item").agg(F.count("*").alias("texts")).filter("texts > 1")
-    ordered = cut_lineage(items.join(shared, "item").groupBy(id_col)
-                          .agg(F.sort_array(F.collect_list(F.struct("texts", "item"))).alias("shared")))
-    rarest = ordered.select(id_col, F.xxhash64(F.col("shared")[0]["texts"], F.col("shared")[0]["item"]).alias("rarest"))
+        lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket")))
     orders = F.array(F.struct(F.lit(0).alias("o"), F.xxhash64(F.col(id_col), F.col("band")).alias("shuffle_key")),
-                     F.struct(F.lit(1).alias("o"), F.coalesce("rarest", F.lit(0)).alias("shuffle_key")))
-    bucketed = (banded.join(rarest, id_col, "left").select(id_col, "band", "bucket", F.inline(orders))
+                     F.struct(F.lit(1).alias("o"), F.col("rarest").alias("shuffle_key")))
+    bucketed = (banded.select(id_col, "band", "bucket", F.inline(orders))
                 .select(id_col, F.xxhash64("o", "band", "bucket").alias("bk"), "shuffle_key"))
     placed = rank_within(bucketed, "bk", ["shuffle_key", id_col])
     nxt = placed.select("bk", (F.col("pos") - 1).alias("pos"), F.col(id_col).alias("next"))
@@ -148,7 +160,7 @@ def near_duplicate_clusters(texts: DataFrame, id_col: str, text_col: str, thresh
 
     chains = verified(cand)
     groups = min_label_components(chains).withColumnRenamed("node", id_col)
-    sets = rep_sets.join(ordered, id_col).join(groups, id_col, "left").select(
+    sets = rep_sets.join(groups, id_col, "left").select(
         F.col(id_col).alias("id"), F.coalesce("component", id_col).alias("group"), "hashes", "shared")
     rest = verified(links_between_groups(sets, threshold))
     comps = min_label_components(chains.unionByName(rest).unionByName(star), "src", "dst")
