@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sql_compare import assert_same, duck
+from vaultflow.operators import vault
 from vaultflow.plans import daily_jobs as dj
 from vaultflow.plans import upkeep_jobs as uj
 from vaultflow.plans import vault_jobs as vj
@@ -88,3 +89,31 @@ def test_daily_loads_go_on_after_an_erasure(spark, data_root, scratch):
         keys = [spark.read.parquet(f"{at}/{table}").select("hk_l_user_group_activity", "load_date")
                 for at in (scratch, f"{scratch}/once")]
         assert sorted(keys[0].collect()) == sorted(keys[1].collect()) != []
+
+
+def test_events_are_split_by_their_ids_without_a_shuffle(spark, scratch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.range(20_000).selectExpr("id * 2 AS user_id").write.parquet(f"{scratch}/users")
+    spark.range(20_000).selectExpr("id * 3 AS group_id").write.parquet(f"{scratch}/groups")
+    spark.range(50).selectExpr("nullif(id, 6) AS user_id", "nullif(id, 12) AS group_id").write.parquet(f"{scratch}/log")
+    log, users, groups = (spark.read.parquet(f"{scratch}/{name}") for name in ("log", "users", "groups"))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+        known, held = vault.split_events(log, users, groups)
+        for got, want in ((known, vault.resolve_known(log, users, groups)), (held, vault.unresolved_events(log, users, groups))):
+            assert sorted(got.collect(), key=str) == sorted(want.select(log.columns).collect(), key=str) != []
+            assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_an_erasure_writes_rows_of_one_load_where_they_are(spark, data_root, scratch, monkeypatch):
+    folder = f"{data_root}/odd"
+    vj.load_hub_users(spark, folder, scratch)
+    vj.load_satellite_auth_history(spark, folder, scratch)
+    vj.load_link_user_message(spark, folder, scratch)
+    clustered, write = [], uj.sinks.write_new_table
+    monkeypatch.setattr(uj.sinks, "write_new_table", lambda df, path, by=None, *rest: (
+        clustered.append(path) if by else None, write(df, path, by, *rest)))
+    uj.erase_users(spark, scratch, src.chat_users(spark, folder).selectExpr("id AS user_id").limit(3))
+    assert [path for path in clustered if "group_log_held" not in path] == []

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key
-from vaultflow.session import spread_by
+from vaultflow.session import WorkTables, spread_by
 
 LOAD_SRC = "s3"
 
@@ -112,6 +112,21 @@ def resolve_known(events: DataFrame, h_users: DataFrame, h_groups: DataFrame,
             .join(known_groups, on=group_col, how="left_semi"))
 
 
+def split_events(events: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events that :func:`resolve_known` keeps, and those that :func:`unresolved_events` gives.
+
+    Each id of the log is looked up once, and those that the hubs lack are stored.  They are
+    mostly few, so the events are marked with them without being shuffled.
+    """
+    work = WorkTables(events.sparkSession, "unknown-ids")
+    marked, known = events, F.lit(True)
+    for key, hub in (("user_id", h_users), ("group_id", h_groups)):
+        unknown = work.save(new_keys_only(events.select(key).filter(F.col(key).isNotNull()).distinct(), hub, key))
+        marked = marked.join(unknown.withColumn(f"_no_{key}", F.lit(True)), key, "left")
+        known = known & F.col(key).isNotNull() & F.col(f"_no_{key}").isNull()
+    return marked.filter(known).select(events.columns), marked.filter(~known).select(events.columns)
+
+
 def unresolved_events(events: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
     """Events that :func:`resolve_known` drops, as their user or group is not in the hubs."""
     by_user = h_users.select("user_id")
@@ -148,19 +163,25 @@ def load_link_user_group_activity(group_log: DataFrame, h_users: DataFrame, h_gr
     With ``existing`` the result holds only the pairs that table does not contain yet
     (the incremental load); without it the result is the whole table (a full refresh).
     """
-    pairs = distinct_pairs(group_log)
-    resolved = resolve_hub_keys(pairs, h_users, h_groups)
-    link = resolved.withColumn("hk_l_user_group_activity", link_key())
-    if existing is not None:
-        link = new_keys_only(link, existing, "hk_l_user_group_activity")
-    return stamp_load(link, load_dt).select(*LINK_COLUMNS)
+    link = link_rows(resolve_known(distinct_pairs(group_log), h_users, h_groups), load_dt)
+    return link if existing is None else new_keys_only(link, existing, "hk_l_user_group_activity").select(*LINK_COLUMNS)
+
+
+def link_rows(pairs: DataFrame, load_dt=None) -> DataFrame:
+    """User-group link rows of distinct pairs whose user and group are known."""
+    keyed = pairs.withColumns({"hk_user_id": hash_key("user_id"), "hk_group_id": hash_key("group_id")})
+    return stamp_load(keyed.withColumn("hk_l_user_group_activity", link_key()), load_dt).select(*LINK_COLUMNS)
 
 
 def load_satellite_auth_history(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame,
                                 load_dt=None) -> DataFrame:
     """Membership-history satellite: one row per resolved event, exact repeats kept."""
-    resolved = resolve_known(group_log, h_users, h_groups)
-    keyed = resolved.withColumn(
+    return satellite_rows(resolve_known(group_log, h_users, h_groups), load_dt)
+
+
+def satellite_rows(events: DataFrame, load_dt=None) -> DataFrame:
+    """Satellite rows of events whose user and group are known."""
+    keyed = events.withColumn(
         "hk_l_user_group_activity", link_key(hash_key("user_id"), hash_key("group_id")))
     payload = project_payload(keyed, {
         "hk_l_user_group_activity": "hk_l_user_group_activity",

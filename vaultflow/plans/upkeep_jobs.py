@@ -81,6 +81,14 @@ def _stored_by(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c == LOAD_DATE]
 
 
+def _stage_kept(spark: SparkSession, path: str, kept: DataFrame) -> str:
+    """Stage what is kept of a vault table; rows of a single load date are written where they are."""
+    days = sinks.partition_values(spark, path, LOAD_DATE)
+    if len(days) == 1:
+        return sinks.stage_table(kept.drop(LOAD_DATE), path, partition=f"{LOAD_DATE}={days[0]}")
+    return sinks.stage_table(kept, path, _stored_by(kept))
+
+
 def _stage_held(spark: SparkSession, path: str, kept: DataFrame) -> str:
     """Stage what is kept of the held-back events, with the days that become empty."""
     staged = sinks.stage_table(kept, path, [HELD_AT])
@@ -109,12 +117,15 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
     The replaced versions lie in ``_replaced/`` and still hold the users: the owner of the
     warehouse must delete them to complete an erasure.
     """
-    gone = requests.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    # stored, so that their size is known and the tables need no shuffle to be compared with few of them
+    work = WorkTables(spark, "erase-users")
+    gone = work.save(requests.select("user_id").filter(F.col("user_id").isNotNull()).distinct())
     gone_keys = gone.select(hash_key("user_id").alias("hk_user_id"))
     names = ("s_auth_history", "l_user_group_activity", "l_user_message", "h_users")
     old = {name: sinks.open_table(spark, f"{warehouse}/{name}") for name in names}
     kept = {name: old[name].join(gone_keys, "hk_user_id", "left_anti").select(old[name].columns) for name in names[1:]}
-    gone_links = old["l_user_group_activity"].join(gone_keys, "hk_user_id", "left_semi")
+    gone_links = work.save(old["l_user_group_activity"].join(gone_keys, "hk_user_id", "left_semi")
+                           .select("hk_l_user_group_activity"))
     history = vault.new_keys_only(old["s_auth_history"], gone_links, "hk_l_user_group_activity")
     # rows without an inviter need no lookup, and would all share one key in it
     invited = history.filter("user_id_from IS NOT NULL").join(
@@ -124,7 +135,7 @@ def erase_users(spark: SparkSession, warehouse: str, requests: DataFrame) -> Dat
         history.filter("user_id_from IS NULL")).select(old["s_auth_history"].columns)
 
     changed = invited.filter("_erased").count()
-    staged = {name: sinks.stage_table(kept[name], f"{warehouse}/{name}", _stored_by(old[name])) for name in names}
+    staged = {name: _stage_kept(spark, f"{warehouse}/{name}", kept[name]) for name in names}
     held_path = f"{warehouse}/{HELD_TABLE}"
     held = _stage_held_without(spark, held_path, gone) if sinks.table_exists(spark, held_path) else None
     report = []

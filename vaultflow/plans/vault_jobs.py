@@ -165,11 +165,11 @@ def load_link_user_group_activity_incremental(spark: SparkSession, tables_dir: s
 def load_satellite_auth_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                                 load_dt=DEFAULT_LOAD_DT) -> DataFrame:
     """Rebuild the link, then ``s_auth_history`` (full refresh), and return the satellite."""
-    v = build_vault(spark, tables_dir, load_dt)
     wh = _warehouse(spark, warehouse)
-    held = vault.unresolved_events(src.group_log(spark, tables_dir), *known_ids(spark, tables_dir))
-    store_full_load(v.link, v.satellite, held, wh, load_dt)
-    return spark.read.schema(v.satellite.schema).parquet(f"{wh}/s_auth_history").select(v.satellite.columns)
+    known, held = vault.split_events(src.group_log(spark, tables_dir), *known_ids(spark, tables_dir))
+    satellite = vault.satellite_rows(known, load_dt)
+    store_full_load(vault.link_rows(vault.distinct_pairs(known), load_dt), satellite, held, wh, load_dt)
+    return spark.read.schema(satellite.schema).parquet(f"{wh}/s_auth_history").select(satellite.columns)
 
 
 def load_link_user_message(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
