@@ -153,3 +153,15 @@ def test_core_levels_match_peeling(spark):
             left[other].discard(node)
     got = graph.core_levels(spark.createDataFrame(edges, "src long, dst long"))
     assert {r.node: (r.links, r.core_level) for r in got.collect()} == {n: (links[n], c) for n, c in want.items()}
+
+
+def test_only_sets_that_can_be_similar_are_compared_in_full(spark, monkeypatch):
+    """Large sets that share one rare item are told apart by their first items."""
+    stored, store = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: stored.append(store(df)) or stored[-1])
+    rows = [(s, s * 1000 + i) for s in range(20) for i in range(60)] + [(s, 1_000_000 + s // 2) for s in range(20)]
+    rows += [(s, i) for s in (100, 101) for i in range(2_000_000, 2_000_010)]
+    found = graph.similar_sets(spark.createDataFrame(rows, "s long, i long"), "s", "i", 0.5).collect()
+    assert [tuple(r) for r in found] == [(100, 101, 10, 1.0)]
+    pairs = [df for df in stored if {"set_a", "set_b"} <= set(df.columns)]
+    assert [df.count() for df in pairs] == [1]

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from vaultflow.session import cut_lineage, spread_by
 
+ROUNDING = 1e-9
+
+
 def bipartite_components(edges: DataFrame, left: str = "user_id", right: str = "group_id") -> DataFrame:
     """Component of every node of a bipartite graph, named by its smallest ``right`` id.
 
@@ -243,7 +246,9 @@ def similar_sets(members: DataFrame, set_col: str, item_col: str, threshold: flo
     items of each.  Candidates are pairs of sets sharing such a prefix item and passing
     the size filter ``t*|a| <= |b| <= |a|/t``; their overlap is then counted exactly.
     Common items sit at the end of every order, so the most widely shared items never
-    generate candidate pairs.  Positions inside a set come from :func:`rank_within`, so a
+    generate candidate pairs.  A pair's shared prefix items are counted as well: they and the items after the
+    prefix that ends first are the most that the pair can share, which removes nearly all pairs of
+    large sets before their members are compared.  Positions inside a set come from :func:`rank_within`, so a
     set with very many items is spread over several tasks.
     """
     m = members.select(F.col(set_col).alias("s"), F.col(item_col).alias("i")).distinct()
@@ -254,14 +259,20 @@ def similar_sets(members: DataFrame, set_col: str, item_col: str, threshold: flo
     freq = cut_lineage(m.groupBy("i").agg(F.count("*").alias("freq")))
     ranked = rank_within(m.join(freq, "i"), "s", ["freq", "i"])
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.filter(F.col("pos") <= prefix_len).select("s", "i", "size")
+    prefix = cut_lineage(ranked.filter(F.col("pos") <= prefix_len).select("s", "i", "size", "freq"))
+    ends = cut_lineage(prefix.groupBy("s").agg(F.max(F.struct("freq", "i")).alias("end"), F.first(F.col("size") - prefix_len).alias("rest")))
     a = prefix.select(F.col("s").alias("set_a"), "i", F.col("size").alias("size_a"))
     b = prefix.select(F.col("s").alias("set_b"), "i", F.col("size").alias("size_b"))
     cand = (a.join(b, "i").filter(F.col("set_a") < F.col("set_b"))
             .filter((F.col("size_b") >= F.col("size_a") * threshold)
                     & (F.col("size_a") >= F.col("size_b") * threshold))
-            .select("set_a", "set_b", "size_a", "size_b").distinct())
-    cand = cut_lineage(cand)
+            .groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count("*").alias("first")))
+    for side in ("a", "b"):
+        cand = cand.join(ends.select(*(F.col(c).alias(f"{n}_{side}") for c, n in (("s", "set"), ("end", "end"), ("rest", "rest")))),
+                         f"set_{side}")
+    most = F.col("first") + F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
+    cand = cut_lineage(cand.filter(most * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - ROUNDING)
+                       .select("set_a", "set_b", "size_a", "size_b"))
     ma = m.select(F.col("s").alias("set_a"), "i")
     mb = m.select(F.col("s").alias("set_b"), "i")
     shared = (cand.join(ma, "set_a").join(mb, ["set_b", "i"])
