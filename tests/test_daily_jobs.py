@@ -2,6 +2,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.sql_compare import assert_same, duck
 from vaultflow.plans import daily_jobs as dj
@@ -68,3 +69,34 @@ def test_daily_loads_go_on_after_a_refresh(spark, scratch):
     history = spark.read.parquet(f"{scratch}/s_auth_history").groupBy("load_date").count()
     assert sorted(map(tuple, history.collect())) == [(dt.date(2024, 5, 2), 1), (dt.date(2024, 5, 3), 2)]
     assert spark.read.parquet(f"{scratch}/l_user_group_activity").count() == 2
+
+
+def made_up_history(spark):
+    """Events, users and groups made up for the test, with NULLs and rows that come twice."""
+    at = dt.datetime(2024, 5, 1, 1)
+    events = [(10, 1, None, "add", at), (10, 1, None, "add", at), (10, 1, 2, None, None), (10, 2, 1, "add", at),
+              (None, 1, None, "add", at), (10, None, None, "add", at), (20, 2, None, "leave", at)]
+    schema = "id bigint, registration_dt timestamp_ntz"
+    users = [(1, None), (2, dt.datetime(2025, 1, 1)), (2, dt.datetime(2024, 1, 1)), (None, None)]
+    return (spark.createDataFrame(events, src.GROUP_LOG_SCHEMA), spark.createDataFrame(users, schema),
+            spark.createDataFrame([(10, None), (None, None)], schema))
+
+
+def test_a_history_keeps_repeats_and_holds_back_events_without_an_id(spark, scratch):
+    for _ in range(2):
+        dj.load_history(*made_up_history(spark), scratch, dt.date(2024, 5, 2))
+        link, history = (spark.read.parquet(f"{scratch}/{t}") for t in ("l_user_group_activity", "s_auth_history"))
+        assert link.count() == 2 and link.join(history, "hk_l_user_group_activity").count() == history.count() == 4
+        assert {r.load_date for r in link.collect()} == {dt.date(2024, 5, 2)}
+        held = spark.read.parquet(f"{scratch}/group_log_held").collect()
+        assert sorted((r.group_id or 0, r.user_id or 0) for r in held) == [(0, 1), (10, 0), (20, 2)]
+
+
+def test_rows_of_one_load_are_written_without_a_shuffle_or_a_second_copy(spark, scratch, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *rest: (
+        plans.update({path: self._df._jdf.queryExecution().executedPlan().toString()}), write(self, path, *rest)))
+    dj.load_history(*made_up_history(spark), scratch, dt.date(2024, 5, 2))
+    assert "Exchange" not in plans[f"{scratch}/s_auth_history"]
+    assert [path for path, plan in plans.items() if "hk_l_user_group_activity" in plan] == [
+        f"{scratch}/l_user_group_activity", f"{scratch}/s_auth_history"]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultflow.functions.keys import hash_key, hash_key_sql
@@ -110,15 +110,16 @@ def load_deliveries(lines: DataFrame, users: DataFrame, groups: DataFrame, wareh
     once gives the same tables, and repeating a run changes nothing.  A run can't start
     within the dates of an earlier run, as no state was kept there: that raises ValueError.
     """
-    dated = lines.withColumn("ready", delivery.delivery_date("file_name"))
+    ready = delivery.delivery_date("file_name")
     in_run = F.col("ready").isNotNull()
     if first is not None:
         in_run &= F.col("ready") >= F.lit(first)
     if last is not None:
         in_run &= F.col("ready") <= F.lit(last)
-    dated = dated.filter(in_run)
-    loads = sorted(r.ready for r in dated.select("ready").distinct().collect())   # at most one per calendar day
+    files = lines.select("file_name").distinct().withColumn("ready", ready).filter(in_run)
+    loads = sorted(r.ready for r in files.select("ready").distinct().collect())   # at most one per calendar day
     if loads:
+        dated = lines.withColumn("ready", ready).filter(in_run)
         events = delivery.parse_lines(dated).filter(F.col("reason").isNull()).select(*GROUP_LOG_COLUMNS, "ready")
         _load_events(events, loads, users, groups, warehouse)
 
@@ -154,27 +155,44 @@ def _load_events(events: DataFrame, loads: list[dt.date], users: DataFrame, grou
     ready = F.when(F.col("user_id_since").isNotNull() & F.col("group_id_since").isNotNull(),
                    F.greatest("ready", "user_id_since", "group_id_since"))
     enters = F.array_min(F.filter(F.array(*map(F.lit, loads)), lambda day: day >= F.col("enters_from")))
+    counted = Observation()
     judged = tables.save(known.withColumn("enters_from", ready).withColumn(LOAD_DATE, enters)
-                         .select(*GROUP_LOG_COLUMNS, "ready", LOAD_DATE))
-    entered = judged.filter(F.col(LOAD_DATE).isNotNull()).withColumns({
-        "hk_user_id": hash_key("user_id"), "hk_group_id": hash_key("group_id")}).withColumn(
-        "hk_l_user_group_activity", vault.link_key())
-
-    satellite = vault.stamp_load(entered.withColumnRenamed("datetime", "event_dt"), F.col(LOAD_DATE))
-    link = entered.groupBy(*vault.LINK_COLUMNS[:3]).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
+                         .select(*GROUP_LOG_COLUMNS, "ready", LOAD_DATE).observe(counted, F.count(F.lit(1)).alias("rows")))
+    entered = judged.filter(F.col(LOAD_DATE).isNotNull())
+    # keys are computed once a pair, and the pairs are found in tasks of bounded size
+    pairs = spread_by(entered.select("user_id", "group_id", LOAD_DATE), counted.get["rows"], "user_id", "group_id")
+    link = _with_keys(pairs.groupBy("user_id", "group_id").agg(F.min(LOAD_DATE).alias(LOAD_DATE)))
     if sinks.table_exists(spark, link_path):
         earlier = spark.read.parquet(link_path).filter(F.col(LOAD_DATE) < F.lit(loads[0]))
         link = vault.new_keys_only(link, earlier, "hk_l_user_group_activity")
-    link = tables.save(vault.stamp_load(link, F.col(LOAD_DATE)))    # read in full before its table changes
+    satellite = _with_keys(entered.withColumnRenamed("datetime", "event_dt"))
     for rows, columns, path in ((link, vault.LINK_COLUMNS, link_path), (satellite, vault.SATELLITE_COLUMNS, sat_path)):
-        (rows.select(*columns, LOAD_DATE).hint("rebalance", LOAD_DATE).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_DATE).parquet(path))
+        _write_loads(vault.stamp_load(rows, F.col(LOAD_DATE)).select(*columns, LOAD_DATE), path, loads)
     (judged.filter(F.col(LOAD_DATE).isNull()).drop(LOAD_DATE)
      .write.mode("overwrite").parquet(f"{held_path}/{HELD_AT}={loads[-1]}"))
-    for table in (link, judged, *registered):
+    for table in (judged, *registered):
         tables.drop(table)
 
 
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Adds the hash keys of user, group and link."""
+    return rows.withColumns({"hk_user_id": hash_key("user_id"), "hk_group_id": hash_key("group_id")}).withColumn(
+        "hk_l_user_group_activity", vault.link_key())
+
+
+def _write_loads(rows: DataFrame, path: str, loads: list[dt.date]) -> None:
+    """Replace the partitions of ``loads`` that ``rows`` has, once all rows are written.
+
+    So ``rows`` may be computed from the partitions of earlier loads.
+    """
+    if len(loads) == 1:
+        # as a constant, the date costs no shuffle and no sort
+        rows = rows.withColumn(LOAD_DATE, F.lit(loads[0]))
+    else:
+        rows = rows.hint("rebalance", LOAD_DATE)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_DATE).parquet(path)
+
+
 def _history_with_link_loads(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored satellite with the load time of each row's link."""
     link = spark.read.parquet(f"{warehouse}/l_user_group_activity").select(
