@@ -5,7 +5,7 @@ import pytest
 
 from vaultflow import session
 from vaultflow.operators import models, vault
-from vaultflow.plans import activity_jobs, daily_jobs, model_jobs, upkeep_jobs
+from vaultflow.plans import activity_jobs, daily_jobs, model_jobs, upkeep_jobs, vault_jobs
 from vaultflow.sources import tables as src
 
 
@@ -69,6 +69,11 @@ def test_activity_slots_are_dealt_out_by_their_number(spark, scratch, small_task
     assert dealt(activity_jobs.user_sessions(spark, made_up_tables(spark, scratch)), "user_id", 40)
 
 
+def test_satellite_rows_are_dealt_out_once_for_their_intervals(spark, scratch, small_tasks):
+    history = vault_jobs.satellite_end_dating(spark, made_up_tables(spark, scratch))
+    assert dealt(history, "hk_l_user_group_activity, valid_from", 20)
+
+
 def test_spells_are_found_once_for_fitting_and_scoring(spark, data_root):
     scores = model_jobs.predict_member_leave(spark, f"{data_root}/sf0.001")
     assert "group_log.parquet" not in scores._jdf.queryExecution().executedPlan().toString()

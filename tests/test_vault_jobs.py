@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.keys import hash_key
 from vaultflow.operators import conversion
 from vaultflow.plans import vault_jobs as vj
+from vaultflow.sources import tables as src
 from tests.sql_compare import assert_same, duck
 
 CASES = [
@@ -54,7 +55,6 @@ def test_incremental_link_rerun_appends_nothing(spark, data_root, scratch):
     full = vj.load_link_user_group_activity(spark, folder, warehouse=f"{scratch}/full")
     assert table.select("hk_l_user_group_activity").distinct().count() == table.count() == full.count()
     from vaultflow.operators import vault
-    from vaultflow.sources import tables as src
     h_u = vault.load_hub_users(src.chat_users(spark, folder))
     h_g = vault.load_hub_groups(src.chat_groups(spark, folder))
     again = vault.load_link_user_group_activity(src.group_log(spark, folder), h_u, h_g, existing=table)
@@ -79,3 +79,18 @@ def test_hash_key_agrees_with_duckdb_form(spark):
     want = con.sql(f"SELECT a, b, {hash_key_sql('a')}, {hash_key_sql('a', 'b')} FROM t").fetchall()
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert all(0 <= k < 2**60 for _, _, k1, k2 in got for k in (k1, k2))
+
+
+def test_intervals_of_rows_with_equal_or_missing_times(spark, scratch):
+    # made-up events of a known and an unknown user
+    rows = [(10, 1, None, "add", 1), (10, 1, None, "add", 1), (10, 1, 2, None, 1), (10, 1, None, "leave", 3), (10, 1, None, "x", None),
+            (10, None, None, "add", 2), (None, 1, None, "add", 2), (10, 9, None, "add", 2)]
+    spark.createDataFrame(rows, "group_id bigint, user_id bigint, user_id_from bigint, event string, day int").selectExpr(
+        "group_id", "user_id", "user_id_from", "event", "make_timestamp_ntz(2024, 5, day, 0, 0, 0) AS datetime").write.parquet(
+        f"{scratch}/group_log.parquet")
+    for name, ids in (("chat_users", [1, 1, None]), ("chat_groups", [10, None])):
+        spark.createDataFrame([(i,) for i in ids], "id bigint").write.parquet(f"{scratch}/{name}.parquet")
+    spark.createDataFrame([], src.DIALOGS_SCHEMA).write.parquet(f"{scratch}/dialogs.parquet")
+    got = [(r.user_id_from, r.event, r.valid_from.day, r.valid_to and r.valid_to.day)
+           for r in vj.satellite_end_dating(spark, scratch).collect()]
+    assert sorted(got, key=str) == [(2, None, 1, 3), (None, "add", 1, 3), (None, "leave", 3, None)]

satellite_end_dating: deal the rows out once, and look up only times that have a later one

Symptom: The query shuffled ten times as much as it read, and joined the log with the users twice.
Evidence: With 3 million log rows, the profiler counted 393 MB shuffled in 10 exchanges. The rows were shuffled for dropping repeats and again for the join, and the times three times before the same join.
Fix: Rows are dealt out by key and time, which serves both steps. The next times come from the log without a lookup of its ids, and only those that exist are joined.
Effect: at 1 GB of input CPU 1025 -> 796 s, shuffle 4.01 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 659 -> 357 MB; at 6 GB of input CPU 5581 -> 3370 s, shuffle 30.05 -> 15.70 GB, spill 0.54 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 145 -> 39 s, peak JVM execution memory of a task 1275 -> 973 MB; with hot keys, at 1 GB of input CPU 1272 -> 714 s, shuffle 3.95 -> 2.05 GB, spill 0.07 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 1255 -> 651 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vaultflow.functions.keys import hash_key_sql
 from vaultflow.operators import conversion as conv
 from vaultflow.operators import vault
-from vaultflow.session import WorkTables, work_dir
+from vaultflow.session import WorkTables, spread_by, work_dir
 from vaultflow.sources import sinks
 from vaultflow.sources import tables as src
 
@@ -185,12 +185,18 @@ def satellite_end_dating(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``valid_to`` is the next later event time of the key, excluded, and NULL for the latest.
     Rows of a key at the same instant share one interval.
     """
-    rows = build_vault(spark, tables_dir).satellite.select(
-        "hk_l_user_group_activity", "user_id_from", "event", F.col("event_dt").alias("valid_from")).distinct()
-    times = rows.select("hk_l_user_group_activity", "valid_from").distinct().withColumn(
-        "valid_to", F.lead("valid_from").over(Window.partitionBy("hk_l_user_group_activity").orderBy("valid_from")))
-    return rows.join(times, ["hk_l_user_group_activity", "valid_from"]).select(
-        "hk_l_user_group_activity", "user_id_from", "event", "valid_from", "valid_to")
+    key = "hk_l_user_group_activity"
+    log = src.group_log(spark, tables_dir)
+    rows = build_vault(spark, tables_dir).satellite.filter("event_dt IS NOT NULL").select(
+        key, "user_id_from", "event", F.col("event_dt").alias("valid_from"))
+    # dealt out once, for dropping repeats and for the join
+    rows = spread_by(rows, log.count(), key, "valid_from").distinct()
+    # times of unknown pairs meet no row, so they need no lookup; of equal times only the last has a later one next
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    later = (vault.satellite_rows(log.filter("user_id IS NOT NULL AND group_id IS NOT NULL"))
+             .select(key, F.col("event_dt").alias("valid_from"))
+             .withColumn("valid_to", F.lead("valid_from").over(in_order)).filter("valid_to > valid_from"))
+    return rows.join(later, [key, "valid_from"], "left").select(key, "user_id_from", "event", "valid_from", "valid_to")
 
 
 # ---------------------------------------------------------------- reports
