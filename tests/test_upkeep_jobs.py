@@ -46,6 +46,45 @@ def test_wide_keys_keep_every_satellite_row(spark, data_root, scratch):
     assert wide.count() == narrow.count() and dict(wide.dtypes)["hk_l_user_group_activity"] == "string"
 
 
+KEYS = {"h_users": "hk_user_id", "h_groups": "hk_group_id", "l_user_group_activity": "hk_l_user_group_activity",
+        "l_user_message": "hk_l_user_message"}
+
+
+def small_vault(spark, folder, **more):
+    """A vault with made-up keys; ``more`` has rows to add to its tables."""
+    rows = {"h_users": ["u1", "u2"], "h_groups": ["g1"], "l_user_group_activity": ["l1 u1 g1", "l2 u2 g1"],
+            "l_user_message": ["m1 u1"], "s_auth_history": ["l1", "l1", "l2"]}
+    columns = {"h_users": ["hk_user_id"], "h_groups": ["hk_group_id"], "s_auth_history": ["hk_l_user_group_activity"],
+               "l_user_group_activity": ["hk_l_user_group_activity", "hk_user_id", "hk_group_id"],
+               "l_user_message": ["hk_l_user_message", "hk_user_id"]}
+    for name in rows:
+        spark.createDataFrame([r.split() for r in rows[name] + more.get(name, [])], columns[name]).write.parquet(f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in rows}
+
+
+@pytest.mark.parametrize("table,row,message", [
+    ("h_users", "u1", "h_users holds a hk_user_id twice"),
+    ("l_user_group_activity", "l1 u1 g1", "l_user_group_activity holds a hk_l_user_group_activity twice"),
+    ("l_user_message", "m1 u1", "l_user_message holds a hk_l_user_message twice"),
+    ("s_auth_history", "l9", "s_auth_history holds a hk_l_user_group_activity that l_user_group_activity lacks"),
+    ("l_user_group_activity", "l3 u9 g1", "l_user_group_activity holds a hk_user_id that h_users lacks"),
+    ("l_user_group_activity", "l3 u1 u1", "l_user_group_activity holds a hk_group_id that h_groups lacks"),
+    ("l_user_message", "m2 u9", "l_user_message holds a hk_user_id that h_users lacks")])
+def test_broken_keys_are_rejected(spark, scratch, table, row, message):
+    with pytest.raises(ValueError, match=message):
+        uj._reject_broken_keys(small_vault(spark, scratch, **{table: [row]}), KEYS)
+
+
+def test_key_checks_read_the_link_twice_and_the_satellite_once(spark, scratch, monkeypatch):
+    tables, read = small_vault(spark, scratch), []
+    frame = type(tables["h_users"])
+    is_empty = frame.isEmpty
+    monkeypatch.setattr(frame, "isEmpty", lambda self: (
+        read.extend({path.split("/")[-2] for path in self.inputFiles()}), is_empty(self))[1])
+    uj._reject_broken_keys(tables, KEYS)
+    assert (read.count("l_user_group_activity"), read.count("s_auth_history")) == (2, 1)
+
+
 def test_erased_users_leave_no_trace_and_a_rerun_changes_nothing(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     vj.load_hub_users(spark, folder, scratch)

@@ -23,17 +23,32 @@ HISTORY_COLUMNS = ("hk_l_user_group_activity", "user_id_from", "event", "event_d
 WITHDRAWN_DATE = "2024-06-15"
 
 
+def _keys_of(table: DataFrame, parents: dict[str, str]) -> DataFrame:
+    """The distinct keys by which ``table`` refers to ``parents`` (table -> key), read in one scan."""
+    return table.select(F.explode(F.array(*[
+        F.struct(F.lit(parent).alias("parent"), F.col(key).alias("key")) for parent, key in parents.items()])).alias("k")) \
+        .select("k.*").distinct()
+
+
 def _reject_broken_keys(tables: dict[str, DataFrame], keys: dict[str, str]) -> None:
     """Raise ValueError if a new key is repeated or refers to no row of its parent table."""
     for name, key in keys.items():
-        if not tables[name].groupBy(key).count().filter("count > 1").isEmpty():
-            raise ValueError(f"{name} holds a {key} twice")
-    for child, parent, key in (("l_user_group_activity", "h_users", "hk_user_id"),
-                               ("l_user_group_activity", "h_groups", "hk_group_id"),
-                               ("l_user_message", "h_users", "hk_user_id"),
-                               ("s_auth_history", "l_user_group_activity", "hk_l_user_group_activity")):
-        if not vault.new_keys_only(tables[child], tables[parent], key).isEmpty():
-            raise ValueError(f"{child} holds a {key} that {parent} lacks")
+        rows = tables[name].select(key, F.lit(1).alias("own"))
+        if name == "l_user_group_activity":
+            # the satellite is about as large, so its keys are counted along with those of their links
+            rows = rows.unionByName(tables["s_auth_history"].select(key, F.lit(0).alias("own")))
+        broken = rows.groupBy(key).agg(F.sum("own").alias("rows")).filter("rows <> 1")
+        if not broken.isEmpty():
+            raise ValueError(f"{name} holds a {key} twice" if broken.first().rows else
+                             f"s_auth_history holds a {key} that {name} lacks")
+    hubs = {name: keys[name] for name in ("h_users", "h_groups")}
+    known = reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("parent"), F.col(key).alias("key")) for name, key in hubs.items()])
+    for child, parents in (("l_user_group_activity", hubs), ("l_user_message", {"h_users": keys["h_users"]})):
+        lost = vault.new_keys_only(_keys_of(tables[child], parents), known, ["parent", "key"])
+        if not lost.isEmpty():
+            parent = lost.first().parent
+            raise ValueError(f"{child} holds a {keys[parent]} that {parent} lacks")
 
 
 def widen_vault_keys(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
